@@ -43,7 +43,8 @@ def month_key(day) -> Column:
     return (F.year(d) * 100 + F.month(d)).cast("int")
 
 
-_EPOCH = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
+def _epoch() -> Column:
+    return F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
 
 
 def text_to_epoch(text) -> Column:
@@ -53,12 +54,12 @@ def text_to_epoch(text) -> Column:
     result is whole seconds. Text that is not such a time gives NULL.
     """
     ts = as_col(text).try_cast("timestamp_ntz")
-    return F.timestamp_diff("SECOND", _EPOCH, ts).cast("bigint")
+    return F.timestamp_diff("SECOND", _epoch(), ts).cast("bigint")
 
 
 def epoch_seconds(ts) -> Column:
     """Seconds since the epoch of a zone-free timestamp."""
-    return F.timestamp_diff("SECOND", _EPOCH, as_col(ts)).cast("bigint")
+    return F.timestamp_diff("SECOND", _epoch(), as_col(ts)).cast("bigint")
 
 
 def date_from_epoch(seconds) -> Column:
@@ -68,5 +69,5 @@ def date_from_epoch(seconds) -> Column:
 
 def epoch_to_text(seconds, fmt: str = "yyyy-MM-dd HH:mm:ss") -> Column:
     """Epoch seconds formatted as UTC text."""
-    ts = F.timestamp_add("SECOND", as_col(seconds), _EPOCH)
+    ts = F.timestamp_add("SECOND", as_col(seconds), _epoch())
     return F.date_format(ts, fmt)

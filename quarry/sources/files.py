@@ -32,12 +32,18 @@ CODECS = {
 
 def read_delimited(spark: SparkSession, path: str, schema: StructType | str | None = None,
                    sep: str = ",", header: bool = False, quote: str | None = '"',
-                   escape: str | None = '"', names: Sequence[str] | None = None) -> DataFrame:
+                   escape: str | None = '"', names: Sequence[str] | None = None,
+                   null_value: str | None = None) -> DataFrame:
     """Delimited text. With ``schema`` values are typed on read (a malformed
     value becomes NULL); without it columns are strings named ``_c0``... or
     ``names``. Quoted fields may hold the delimiter. ``header`` skips the
-    first line of each file and, without a schema, takes names from it."""
+    first line of each file and, without a schema, takes names from it.
+    ``null_value`` is the text that stands for NULL (default: an empty
+    field, which also turns a quoted empty string into NULL); with another
+    marker such as ``\\N`` an empty string reads back as an empty string."""
     reader = spark.read.option("sep", sep).option("header", header).option("mode", "PERMISSIVE")
+    if null_value is not None:
+        reader = reader.option("nullValue", null_value)
     if quote is None:
         reader = reader.option("quote", "\u0000")
     else:
@@ -103,7 +109,7 @@ def write_format(df: DataFrame, path: str, fmt: str, *, codec: str | None = None
                  order: Sequence[Column] | None = None, sep: str | None = None,
                  header: bool = False, root_tag: str | None = None,
                  row_tag: str | None = None, partition_by: Sequence[str] | None = None,
-                 quote_all: bool = False) -> None:
+                 quote_all: bool = False, null_value: str | None = None) -> None:
     """Write ``df`` as ``fmt`` with a codec, file count and save mode.
 
     ``fmt`` is csv, tsv, text, json, parquet, avro, orc or xml. ``mode`` is
@@ -123,6 +129,8 @@ def write_format(df: DataFrame, path: str, fmt: str, *, codec: str | None = None
                   .option("ignoreTrailingWhiteSpace", False))
         if quote_all:
             writer = writer.option("quoteAll", True)
+        if null_value is not None:
+            writer = writer.option("nullValue", null_value)
         writer.csv(path)
     elif fmt == "text":
         writer.text(path)

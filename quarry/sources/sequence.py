@@ -14,10 +14,10 @@ from pyspark.sql import functions as F
 
 def write_sequence_file(df: DataFrame, path: str, key: str, value: str,
                         codec: str | None = None) -> None:
-    """Write ``key`` (an integer column, stored as LongWritable) and ``value``
-    (text, stored as Text; NULL is written as an empty text) uncompressed
-    unless ``codec`` names a Hadoop codec class."""
-    pairs = df.select(F.col(key).cast("bigint").alias("k"),
+    """Write ``key`` (an integer column is stored as an integer writable, text
+    as Text) and ``value`` (text; NULL is written as an empty text)
+    uncompressed unless ``codec`` names a Hadoop codec class."""
+    pairs = df.select(F.col(key).alias("k"),
                       F.coalesce(F.col(value).cast("string"), F.lit("")).alias("v"))
     pairs.rdd.map(tuple).saveAsSequenceFile(path, compressionCodecClass=codec)
 
