@@ -32,27 +32,33 @@ KNOWN_STATUSES = ("COMPLETE", "CLOSED", "PENDING_PAYMENT", "PENDING", "PROCESSIN
                   "ON_HOLD", "SUSPECTED_FRAUD", "CANCELED", "PAYMENT_REVIEW")
 
 
-def distinct_orders(orders: DataFrame) -> DataFrame:
-    """Orders with exact repeats removed. Rows equal in ``order_id`` are
-    copies, so the shuffle is keyed on ``order_id`` alone, which is also the
-    key the orders are joined on."""
-    return orders.dropDuplicates(["order_id"])
+def distinct_orders(orders: DataFrame, cols=ORDER_COLUMNS) -> DataFrame:
+    """Orders with exact repeats removed, keeping ``cols`` (which must hold
+    ``order_id``).
+
+    Rows equal in ``order_id`` are copies, so removing repeats over any
+    projection that keeps the id gives the same orders: the scan reads only
+    ``cols``, the rows are hashed on ``order_id`` alone (the key orders are
+    joined on), and the repeats go in a hash aggregate.
+    """
+    return orders.select(*cols).repartition("order_id").dropDuplicates()
 
 
-def distinct_customers(customers: DataFrame) -> DataFrame:
-    """Customers with exact repeats removed (rows equal in id are copies)."""
-    return customers.dropDuplicates(["customer_id"])
+def distinct_customers(customers: DataFrame, cols=CUSTOMER_COLUMNS) -> DataFrame:
+    """Customers with exact repeats removed (rows equal in id are copies),
+    keeping ``cols`` (which must hold ``customer_id``)."""
+    return customers.select(*cols).repartition("customer_id").dropDuplicates()
 
 
-def distinct_lines(items: DataFrame) -> DataFrame:
+def distinct_lines(items: DataFrame, cols=ITEM_COLUMNS) -> DataFrame:
     """Order lines with exact repeats removed, clustered by their order.
 
-    Rows equal in ``order_item_id`` are copies, and copies share their order,
-    so hashing on the order id and removing repeats per (order, line) leaves
-    the lines partitioned the way the join with their orders needs.
+    Rows equal in ``order_item_id`` are copies, and copies share their
+    order, so hashing on the order id and removing repeats over the projected
+    columns leaves the lines partitioned the way the join with their orders
+    needs.
     """
-    return (items.repartition("order_item_order_id")
-            .dropDuplicates(["order_item_order_id", "order_item_id"]))
+    return items.select(*cols).repartition("order_item_order_id").dropDuplicates()
 
 
 def with_amount(lines: DataFrame, name: str = "amount") -> DataFrame:

@@ -36,14 +36,16 @@ def _tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:
 def _lines_of_orders(orders: DataFrame, items: DataFrame) -> DataFrame:
     """Distinct lines joined to their distinct orders (unknown orders dropped),
     with amount and order day."""
-    lines = with_amount(distinct_lines(items))
-    return lines.join(with_day(distinct_orders(orders)),
+    lines = with_amount(distinct_lines(items, ["order_item_id", "order_item_order_id",
+                                               "order_item_product_id", "order_item_subtotal"]))
+    return lines.join(with_day(distinct_orders(orders, ["order_id", "order_date"])),
                       lines.order_item_order_id == F.col("order_id"))
 
 
 def _order_totals(items: DataFrame) -> DataFrame:
     """Sum of the rounded amounts of each order's distinct lines."""
-    return (with_amount(distinct_lines(items))
+    lines = distinct_lines(items, ["order_item_id", "order_item_order_id", "order_item_subtotal"])
+    return (with_amount(lines)
             .groupBy("order_item_order_id")
             .agg(money_sum("amount").alias("total")))
 
@@ -103,7 +105,8 @@ def product_share_in_category(items: DataFrame, products: DataFrame) -> DataFram
     """Each product's revenue (any order or status) and its share of its
     category's revenue. Lines are summed per product before the (broadcast)
     product join, so the category window sees one row per product."""
-    per_product = (with_amount(items.dropDuplicates(["order_item_id"]))
+    lines = items.select("order_item_id", "order_item_product_id", "order_item_subtotal")
+    per_product = (with_amount(lines.dropDuplicates())
                    .groupBy("order_item_product_id")
                    .agg(money_sum("amount").alias("revenue")))
     prods = bounded_broadcast(products.select("product_id", "product_category_id"))
@@ -116,7 +119,8 @@ def product_share_in_category(items: DataFrame, products: DataFrame) -> DataFram
 def top_products_by_revenue(items: DataFrame, products: DataFrame, k: int = 10) -> DataFrame:
     """The ``k`` known products with the highest revenue over all lines, ties
     broken by product id."""
-    per_product = (with_amount(items.dropDuplicates(["order_item_id"]))
+    lines = items.select("order_item_id", "order_item_product_id", "order_item_subtotal")
+    per_product = (with_amount(lines.dropDuplicates())
                    .groupBy(F.col("order_item_product_id").alias("product_id"))
                    .agg(money_sum("amount").alias("revenue")))
     known = semi_join(per_product, bounded_broadcast(products.select("product_id")),
@@ -152,7 +156,7 @@ def subtotal_mismatches(items: DataFrame) -> DataFrame:
 def closed_order_items(orders: DataFrame, items: DataFrame,
                        statuses: Sequence[str] = CLOSED_STATUSES) -> DataFrame:
     lines = distinct_lines(items)
-    picked = distinct_orders(with_status(orders, statuses)).select("order_id", "order_status")
+    picked = distinct_orders(with_status(orders, statuses), ["order_id", "order_status"])
     return (lines.join(picked, lines.order_item_order_id == picked.order_id)
             .select(*ITEM_COLUMNS, "order_id", "order_status"))
 
@@ -168,7 +172,7 @@ def orphan_items(orders: DataFrame, items: DataFrame) -> DataFrame:
 
 
 def orders_per_status(orders: DataFrame) -> DataFrame:
-    return (distinct_orders(orders).groupBy("order_status")
+    return (distinct_orders(orders, ["order_id", "order_status"]).groupBy("order_status")
             .agg(F.count(F.lit(1)).alias("status_count")))
 
 
@@ -185,7 +189,8 @@ def order_status_by_month(orders: DataFrame) -> DataFrame:
     """Distinct orders per month and status, one column per known status and
     ``other_status`` for NULL or anything else. Conditional counts in one
     aggregation, so no pivot job is needed to find the values."""
-    dated = with_month(distinct_orders(orders)).filter(F.col("month").isNotNull())
+    dated = (with_month(distinct_orders(orders, ["order_id", "order_date", "order_status"]))
+             .filter(F.col("month").isNotNull()))
     status = F.col("order_status")
     counts = [F.count_if(status == s).alias(s) for s in KNOWN_STATUSES]
     other = F.count_if(status.isNull() | ~status.isin(list(KNOWN_STATUSES))).alias("other_status")
@@ -199,7 +204,8 @@ def customer_order_gaps(orders: DataFrame) -> DataFrame:
     A busy customer's orders are split by day, so no single task holds all
     of one customer's orders (see :func:`split_lag`).
     """
-    dated = with_day(distinct_orders(orders)).select("order_id", "order_customer_id", "day")
+    dated = (with_day(distinct_orders(orders, ["order_id", "order_customer_id", "order_date"]))
+             .select("order_id", "order_customer_id", "day"))
     lagged = split_lag(dated, ["order_customer_id"], ["day", "order_id"], ["day"],
                        "day", "previous_order_date")
     return lagged.select("order_id", "order_customer_id", F.col("day").alias("order_date"),
@@ -209,8 +215,8 @@ def customer_order_gaps(orders: DataFrame) -> DataFrame:
 
 def customer_order_reconciliation(customers: DataFrame, orders: DataFrame) -> DataFrame:
     """Full outer match of distinct customers and distinct orders."""
-    c = distinct_customers(customers).select("customer_id")
-    o = distinct_orders(orders).select("order_id", "order_customer_id")
+    c = distinct_customers(customers, ["customer_id"])
+    o = distinct_orders(orders, ["order_id", "order_customer_id"])
     return (c.join(o, c.customer_id == o.order_customer_id, "full")
             .select("customer_id", "order_id", "order_customer_id"))
 
@@ -240,10 +246,10 @@ def frequent_customers(orders: DataFrame, customers: DataFrame, status: str = "C
                        threshold: int = 4) -> DataFrame:
     """Known customers with more than ``threshold`` distinct orders of ``status``.
     Counting happens before the join, so only qualifying customers shuffle."""
-    counts = (distinct_orders(with_status(orders, [status]))
+    counts = (distinct_orders(with_status(orders, [status]), ["order_id", "order_customer_id"])
               .groupBy("order_customer_id").agg(F.count(F.lit(1)).alias("count"))
               .filter(F.col("count") > threshold))
-    cust = distinct_customers(customers).select("customer_id", "customer_fname")
+    cust = distinct_customers(customers, ["customer_id", "customer_fname"])
     return (counts.join(cust, counts.order_customer_id == cust.customer_id)
             .select("customer_id", "customer_fname", "count")
             .orderBy("count"))
@@ -251,9 +257,11 @@ def frequent_customers(orders: DataFrame, customers: DataFrame, status: str = "C
 
 def customer_orders_in_year(orders: DataFrame, customers: DataFrame, status: str = "COMPLETE",
                             year: int = 2013) -> DataFrame:
-    counts = (distinct_orders(dated_in_year(with_status(orders, [status]), year))
+    counts = (distinct_orders(dated_in_year(with_status(orders, [status]), year),
+                              ["order_id", "order_customer_id"])
               .groupBy("order_customer_id").agg(F.count(F.lit(1)).alias("orders_count")))
-    cust = distinct_customers(customers)
+    cust = distinct_customers(customers, ["customer_id", "customer_fname", "customer_lname",
+                                          "customer_state"])
     return (counts.join(cust, counts.order_customer_id == cust.customer_id)
             .select("customer_fname", "customer_lname", "customer_state", "orders_count"))
 
@@ -263,9 +271,10 @@ def large_orders(orders: DataFrame, items: DataFrame, customers: DataFrame,
     """Orders whose distinct lines total more than ``amount``, with the
     customer's names and city. Totals are computed per order before any join."""
     totals = _order_totals(items).filter(F.col("total") > F.lit(amount).cast("decimal(18,2)"))
-    o = distinct_orders(orders).select("order_id", "order_customer_id")
+    o = distinct_orders(orders, ["order_id", "order_customer_id"])
     big = totals.join(o, totals.order_item_order_id == o.order_id)
-    cust = distinct_customers(customers)
+    cust = distinct_customers(customers, ["customer_id", "customer_fname", "customer_lname",
+                                          "customer_city"])
     return (big.join(cust, big.order_customer_id == cust.customer_id)
             .select(F.col("customer_fname").alias("fname"), F.col("customer_lname").alias("lname"),
                     F.col("customer_city").alias("city"), F.col("total").alias("price")))
@@ -293,7 +302,9 @@ def customers_idle_in_month(customers: DataFrame, orders: DataFrame,
                             month: str = "2014-03") -> DataFrame:
     """Distinct customers with no order of any status dated in ``month``."""
     active = dated_in_month(orders, month).select(F.col("order_customer_id").alias("customer_id"))
-    idle = anti_join(distinct_customers(customers), active, "customer_id")
+    cust = distinct_customers(customers, ["customer_id", "customer_fname", "customer_lname",
+                                          "customer_city", "customer_state"])
+    idle = anti_join(cust, active, "customer_id")
     return idle.select(join_strict("customer_fname", F.lit(":"), "customer_lname").alias("name"),
                        join_strict("customer_city", F.lit(":"), "customer_state").alias("place"))
 
@@ -303,13 +314,13 @@ def big_spenders_per_city(orders: DataFrame, items: DataFrame, customers: DataFr
     """Per city (NULL being one group), distinct known customers with an order
     above ``amount`` whose status does not contain ``excluded``."""
     totals = _order_totals(items).filter(F.col("total") > F.lit(amount).cast("decimal(18,2)"))
-    o = (distinct_orders(orders)
+    o = (distinct_orders(orders, ["order_id", "order_customer_id", "order_status"])
          .filter(F.col("order_status").isNotNull()
                  & ~F.contains(F.col("order_status"), F.lit(excluded)))
          .select("order_id", "order_customer_id"))
     spenders = (totals.join(o, totals.order_item_order_id == o.order_id)
                 .select(F.col("order_customer_id").alias("customer_id")).distinct())
-    cust = distinct_customers(customers).select("customer_id", "customer_city")
+    cust = distinct_customers(customers, ["customer_id", "customer_city"])
     return (spenders.join(cust, "customer_id")
             .groupBy("customer_city").agg(F.count(F.lit(1)).alias("customers")))
 
@@ -317,7 +328,8 @@ def big_spenders_per_city(orders: DataFrame, items: DataFrame, customers: DataFr
 def inactive_customers(customers: DataFrame, orders: DataFrame) -> DataFrame:
     """Distinct customers with no order at all, by last then first name."""
     placed = orders.select(F.col("order_customer_id").alias("customer_id"))
-    idle = anti_join(distinct_customers(customers), placed, "customer_id")
+    cust = distinct_customers(customers, ["customer_id", "customer_lname", "customer_fname"])
+    idle = anti_join(cust, placed, "customer_id")
     return (idle.select("customer_lname", "customer_fname")
             .orderBy(F.col("customer_lname").asc_nulls_first(),
                      F.col("customer_fname").asc_nulls_first()))
@@ -333,7 +345,8 @@ def top_customers_per_month(orders: DataFrame, items: DataFrame, customers: Data
     keep at most about k rows per month and task before the shuffle.
     """
     totals = _order_totals(items)
-    o = with_month(distinct_orders(orders)).filter(F.col("month").isNotNull())
+    o = (with_month(distinct_orders(orders, ["order_id", "order_customer_id", "order_date"]))
+         .filter(F.col("month").isNotNull()))
     cust = distinct_customers(customers)
     monthly = (totals.join(o, totals.order_item_order_id == o.order_id)
                .groupBy("order_customer_id", "month")
@@ -351,8 +364,9 @@ def customer_lifetime_revenue(orders: DataFrame, items: DataFrame, customers: Da
     """Per known customer with an order of a listed status: order count,
     revenue (0.00 without lines), first and last order dates and the revenue
     rank over all customers, computed without a single-task window."""
-    o = with_day(distinct_orders(with_status(orders, statuses)))
-    o = semi_join(o, distinct_customers(customers).select(
+    o = with_day(distinct_orders(with_status(orders, statuses),
+                                 ["order_id", "order_customer_id", "order_date"]))
+    o = semi_join(o, distinct_customers(customers, ["customer_id"]).select(
         F.col("customer_id").alias("order_customer_id")), "order_customer_id")
     totals = _order_totals(items)
     per_order = o.join(totals, o.order_id == totals.order_item_order_id, "left")
@@ -418,7 +432,7 @@ def department_salary_profile(customers: DataFrame) -> DataFrame:
     Per employee: department total, min, max, mean, share, neighbours, first
     and last salary, rank, dense rank and row number, ordered by salary
     descending then employee id."""
-    staff = (distinct_customers(customers)
+    staff = (distinct_customers(customers, ["customer_id", "customer_zipcode"])
              .select(F.col("customer_id").alias("employee_id"),
                      F.pmod(F.col("customer_id"), F.lit(10)).cast("int").alias("department_id"),
                      (F.pmod(F.trim("customer_zipcode").try_cast("bigint"), F.lit(40)) * 500
@@ -485,7 +499,7 @@ def pending_orders_per_day(epoch_orders: DataFrame, status: str = "PENDING_PAYME
     hi_s = F.unix_date(F.lit(hi).cast("date")).cast("bigint") * 86400
     picked = (epoch_orders.filter((F.col("order_status") == status)
                                   & (F.col("order_date") >= lo_s) & (F.col("order_date") < hi_s))
-              .dropDuplicates(["order_id"]))
+              .select("order_id", "order_date").dropDuplicates())
     return (picked.groupBy(date_from_epoch("order_date").alias("order_date"))
             .agg(F.count(F.lit(1)).alias("pending_orders"))
             .orderBy("order_date"))

@@ -18,7 +18,8 @@ def line_revenue_updates(lines: DataFrame, orders: DataFrame,
     """Streaming revenue per order date and product of distinct lines whose
     order exists with a listed status. Lines are de-duplicated on their id
     (copies share it) before they meet the static orders table."""
-    static_orders = (with_day(distinct_orders(with_status(orders, statuses)))
+    static_orders = (with_day(distinct_orders(with_status(orders, statuses),
+                                              ["order_id", "order_date"]))
                      .filter(F.col("day").isNotNull()).select("order_id", "day"))
     distinct = with_amount(lines.dropDuplicates(["order_item_id"]))
     joined = distinct.join(static_orders, distinct.order_item_order_id == static_orders.order_id)
