@@ -16,7 +16,11 @@ MONEY = "decimal(18,2)"
 
 
 def cents(value) -> Column:
-    """A float amount rounded half up to cents (Spark's decimal cast rounds HALF_UP)."""
+    """A float amount rounded half up to cents as ``decimal(18,2)``.
+
+    The decimal cast rounds the float's stored value HALF_UP, so 199.99
+    (stored as 199.99000549...) gives 199.99.
+    """
     return as_col(value).cast(MONEY)
 
 

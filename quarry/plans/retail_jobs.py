@@ -249,6 +249,7 @@ def customer_codes_xml_job(customers: DataFrame, out_dir: str) -> DataFrame:
     write_format(R.customer_codes(customers), out_dir, "xml", root_tag="persons",
                  row_tag="person", mode="overwrite")
     return customers.sparkSession.read.format("xml").option("rowTag", "person") \
+        .option("ignoreSurroundingSpaces", "false") \
         .schema("code string").load(out_dir)
 
 
@@ -343,15 +344,17 @@ def convert_table_format_job(df: DataFrame, out_dir: str, fmt: str, codec: str |
                              files: int | None = None, mode: str = "errorifexists",
                              header: bool = False) -> DataFrame:
     """Write ``df`` as ``fmt`` with ``codec`` in at most ``files`` files and
-    read it back with the input schema."""
-    options = {}
-    if fmt == "xml":
-        options = {"rowTag": "row"}
-    write_format(df, out_dir, fmt, codec=codec, files=files, mode=mode, header=header)
+    read it back with the input schema. Delimited text marks NULL as ``\\N``
+    so that empty strings and NULLs both survive the round trip."""
+    write_format(df, out_dir, fmt, codec=codec, files=files, mode=mode, header=header,
+                 null_value=catalog.TEXT_NULL if fmt in ("csv", "tsv") else None,
+                 row_tag="row")
     schema = df.schema
     if fmt in ("csv", "tsv"):
         return read_delimited(df.sparkSession, out_dir, schema=schema,
-                              sep="\t" if fmt == "tsv" else ",", header=header)
+                              sep="\t" if fmt == "tsv" else ",", header=header,
+                              null_value=catalog.TEXT_NULL)
+    options = {"rowTag": "row", "ignoreSurroundingSpaces": "false"} if fmt == "xml" else {}
     return read_format(df.sparkSession, out_dir, fmt, schema=schema, **options)
 
 
