@@ -48,6 +48,20 @@ def area_convictions_in_year(area: DataFrame, year: int = 2014) -> DataFrame:
     return area.filter(F.col("year") == year).groupBy("borough").agg(_convictions())
 
 
+# The major categories the borough matrix shows by default.
+MATRIX_CATEGORIES = ("Burglary", "Drugs", "Fraud or Forgery", "Robbery")
+
+
+def area_category_matrix(area: DataFrame, categories=MATRIX_CATEGORIES) -> DataFrame:
+    """Row counts (not summed convictions) per borough and chosen major
+    category, one column per category and 0 for empty cells. Every borough
+    appears, NULL being one group. Conditional counts in one aggregation, so
+    no pivot job is needed to find the category values."""
+    counts = [F.count_if(F.col("major_category") == F.lit(c)).alias(c) for c in categories]
+    return (area.groupBy("borough").agg(*counts)
+            .withColumnRenamed("borough", "borough_major_category"))
+
+
 def area_value_statistics(area: DataFrame) -> DataFrame:
     """Count, mean, sample standard deviation, min and max of ``value`` and
     ``year``, as numbers, in one pass."""
@@ -85,5 +99,6 @@ run_monthly_conviction_share = _run(monthly_conviction_share)
 run_convictions_by_category = _run(convictions_by_category)
 run_area_convictions_in_year = _run(area_convictions_in_year)
 run_area_value_statistics = _run(area_value_statistics)
+run_area_category_matrix = _run(area_category_matrix)
 run_area_crime_sample = _run(area_crime_sample)
 run_borough_yearly_trend = _run(borough_yearly_trend)

@@ -180,3 +180,20 @@ def test_top_k_tie_break(spark):
     df = spark.createDataFrame([(3, 10), (1, 10), (2, 5)], "id int, v int")
     assert [r.id for r in top_k(df, [F.col("v").desc(), F.col("id").asc()], 2).collect()] == \
         [1, 3]
+
+
+def test_user_code_matches_builtin(spark):
+    import pyarrow as pa
+    import pyarrow.compute as pc
+
+    from quarry.functions.user_code import map_batches, text_before_dash
+
+    df = spark.createDataFrame([("2016-04-13 00:00:00",), ("2007",), (None,)], "d string")
+    got = df.select(text_before_dash("d").alias("u"),
+                    F.split_part("d", F.lit("-"), F.lit(1)).alias("b")).collect()
+    assert [r.u for r in got] == [r.b for r in got][:2] + [None]
+
+    def upper(batch):
+        return pa.RecordBatch.from_arrays([pc.utf8_upper(batch.column(0))], ["d"])
+    assert [r.d for r in map_batches(df, upper, "d string").collect()] == \
+        ["2016-04-13 00:00:00", "2007", None]
