@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from quarry.functions._cols import as_col
+from quarry.session import work_root
 
 UNBOUNDED = (Window.unboundedPreceding, Window.unboundedFollowing)
 
@@ -38,24 +39,45 @@ def top_k_per_group(df: DataFrame, keys: Sequence[str], order: Sequence[Column],
 
 
 def global_rank(df: DataFrame, value: str, descending: bool = True,
-                rank_col: str = "rank", partitions: int | None = None) -> DataFrame:
-    """``rank()`` of ``value`` over the whole table (gaps after ties), without
-    moving the table into one task as an unpartitioned window would.
-
-    Distinct values are counted, range-partitioned into ``partitions`` sorted
-    slices, and ranked inside each slice; each slice's offset is the number of
-    rows in the slices before it, computed over one row per slice. The ranks
-    join back on the value (NULL-safe; NULLs rank last).
+                rank_col: str = "rank", partitions: int | None = None,
+                relative_error: float = 0.001) -> DataFrame:
+    """``rank()`` of the numeric column ``value`` over the whole table (gaps
+    after ties), without moving the table into one task as an unpartitioned
+    window would.
+
+    Rows are counted per distinct value, so a value shared by a third of the
+    rows is one row from here on. The distinct values are cut into
+    ``partitions`` slices at approximate quantiles (``partitions - 1``
+    boundaries, the only data that reaches the driver) and ranked inside
+    their slice; a slice's offset is the number of rows in the slices before
+    it, computed over one row per slice. The slice of a value is a fixed
+    expression of the value, so any recomputation after a lost executor
+    assigns the same slices. The ranks join back on the value (NULL-safe;
+    NULLs rank last).
+
+    The input is read several times (quantiles, counts, join back), so it is
+    first checkpointed to the session's shared checkpoint folder: upstream
+    joins run once, and a lost executor re-reads the checkpoint instead of
+    recomputing them.
     """
     spark = df.sparkSession
+    work_root(spark)
+    df = df.checkpoint(eager=True)
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    key = F.col(value).desc_nulls_last() if descending else F.col(value).asc_nulls_last()
     counts = df.groupBy(value).agg(F.count(F.lit(1)).alias("_n"))
-    sliced = counts.repartitionByRange(n, key).withColumn("_slice", F.spark_partition_id())
+    probs = [i / n for i in range(1, n)]
+    bounds = sorted(set(counts.approxQuantile(value, probs, relative_error))) if probs else []
+    v = F.col(value).cast("double")
+    below = sum((F.when(v > F.lit(b), 1).otherwise(0) for b in bounds), F.lit(0))
+    ascending_slice = below if bounds else F.lit(0)
+    slice_expr = (F.lit(len(bounds)) - ascending_slice) if descending else ascending_slice
+    slice_expr = F.when(F.col(value).isNull(), F.lit(len(bounds) + 1)).otherwise(slice_expr)
+    key = F.col(value).desc_nulls_last() if descending else F.col(value).asc_nulls_last()
+    sliced = counts.withColumn("_slice", slice_expr.cast("int"))
     before = F.sum("_n").over(Window.partitionBy("_slice").orderBy(key)
                               .rowsBetween(Window.unboundedPreceding, -1))
     local = sliced.withColumn("_before", F.coalesce(before, F.lit(0)))
-    slice_rows = local.groupBy("_slice").agg(F.sum("_n").alias("_rows"))
+    slice_rows = sliced.groupBy("_slice").agg(F.sum("_n").alias("_rows"))
     offsets = slice_rows.withColumn(
         "_offset", F.coalesce(F.sum("_rows").over(
             Window.orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)))
