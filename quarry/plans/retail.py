@@ -426,36 +426,68 @@ def category_price_profile(products: DataFrame) -> DataFrame:
         .cast("decimal(18,2)").alias("gap_to_max"))
 
 
+# Employee ids per slice of a (department, salary) group in the staff profile.
+STAFF_ID_SLICE = 1 << 20
+
+
 def department_salary_profile(customers: DataFrame) -> DataFrame:
     """Window profile of a stand-in staff table: one employee per distinct
     customer, department = id mod 10, salary = (zipcode mod 40) * 500 + 2000.
     Per employee: department total, min, max, mean, share, neighbours, first
     and last salary, rank, dense rank and row number, ordered by salary
-    descending then employee id."""
+    descending then employee id.
+
+    Ten departments would put each department's ordered window in one task,
+    so the order is cut into slices of (department, salary, employee id
+    range); each slice is numbered in its own task, and one summary row per
+    slice carries the offsets and the neighbouring salaries across slice
+    edges. The order has no ties (employee ids are unique), so rank, dense
+    rank and row number coincide. Department totals come from a ten-row
+    aggregate.
+    """
     staff = (distinct_customers(customers, ["customer_id", "customer_zipcode"])
              .select(F.col("customer_id").alias("employee_id"),
                      F.pmod(F.col("customer_id"), F.lit(10)).cast("int").alias("department_id"),
                      (F.pmod(F.trim("customer_zipcode").try_cast("bigint"), F.lit(40)) * 500
-                      + 2000).cast("bigint").alias("salary")))
-    dept = Window.partitionBy("department_id")
-    w = dept.orderBy(F.col("salary").desc(), F.col("employee_id").asc())
-    whole = w.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    return staff.select(
-        "employee_id", "department_id", "salary",
-        F.sum("salary").over(dept).cast("bigint").alias("dept_total"),
-        F.min("salary").over(dept).alias("dept_min"),
-        F.max("salary").over(dept).alias("dept_max"),
-        F.avg("salary").over(dept).alias("dept_avg"),
-        F.try_divide(F.col("salary") * 100.0, F.sum("salary").over(dept).cast("double"))
-        .alias("salary_pct"),
-        F.lead("salary", 1).over(w).alias("next_salary"),
-        F.lead("salary", 2).over(w).alias("next2_salary"),
-        F.lag("salary", 1).over(w).alias("prev_salary"),
-        F.first("salary").over(whole).alias("first_salary"),
-        F.last("salary").over(whole).alias("last_salary"),
-        F.rank().over(w).alias("salary_rank"),
-        F.dense_rank().over(w).alias("salary_dense_rank"),
-        F.row_number().over(w).alias("row_num"))
+                      + 2000).cast("bigint").alias("salary"))
+             .withColumn("_slice", F.floor(F.col("employee_id") / STAFF_ID_SLICE)))
+    depts = staff.groupBy("department_id").agg(
+        F.sum("salary").cast("bigint").alias("dept_total"),
+        F.min("salary").alias("dept_min"), F.max("salary").alias("dept_max"),
+        F.avg("salary").alias("dept_avg"),
+        F.count_if(F.col("salary").isNull()).alias("_nulls"))
+    slice_keys = ["department_id", "salary", "_slice"]
+    positioned = staff.withColumn(
+        "_p", F.row_number().over(Window.partitionBy(*slice_keys).orderBy("employee_id")))
+    w = Window.partitionBy("department_id").orderBy(F.col("salary").desc(), F.col("_slice"))
+    slices = (staff.groupBy(*slice_keys).agg(F.count(F.lit(1)).alias("_n"))
+              .select(*[F.col(k).alias(f"_s{k}") for k in slice_keys], "_n",
+                      F.coalesce(F.sum("_n").over(w.rowsBetween(Window.unboundedPreceding, -1)),
+                                 F.lit(0)).alias("_offset"),
+                      F.lag("salary").over(w).alias("_prev"),
+                      F.lead("salary").over(w).alias("_next"),
+                      F.lead("_n").over(w).alias("_next_n"),
+                      F.lead("salary", 2).over(w).alias("_next2")))
+    on = ((positioned.department_id == slices._sdepartment_id)
+          & positioned.salary.eqNullSafe(slices._ssalary)
+          & (positioned._slice == slices._s_slice))
+    joined = positioned.join(slices, on).join(F.broadcast(depts), "department_id")
+    s, p, n = F.col("salary"), F.col("_p"), F.col("_n")
+    position = (F.col("_offset") + p).cast("int")
+    next2 = (F.when(p + 2 <= n, s).when(p + 1 == n, F.col("_next"))
+             .otherwise(F.when(F.col("_next_n") >= 2, F.col("_next")).otherwise(F.col("_next2"))))
+    return joined.select(
+        "employee_id", "department_id", "salary", "dept_total", "dept_min", "dept_max",
+        "dept_avg",
+        F.try_divide(s * 100.0, F.col("dept_total").cast("double")).alias("salary_pct"),
+        F.when(p < n, s).otherwise(F.col("_next")).alias("next_salary"),
+        next2.alias("next2_salary"),
+        F.when(p > 1, s).otherwise(F.col("_prev")).alias("prev_salary"),
+        F.col("dept_max").alias("first_salary"),
+        F.when(F.col("_nulls") > 0, F.lit(None).cast("bigint"))
+        .otherwise(F.col("dept_min")).alias("last_salary"),
+        position.alias("salary_rank"), position.alias("salary_dense_rank"),
+        position.alias("row_num"))
 
 
 # ---------------------------------------------------------------------------

@@ -234,3 +234,13 @@ def test_preview_and_sorted_files(spark, tmp_dir):
         customers = {c for c, _ in rows}
         assert not customers & seen
         seen |= customers
+
+
+def test_staff_profile_across_many_slices(spark, monkeypatch):
+    from quarry.plans.sql import reference_sql
+    from tests.helpers import assert_same, duck
+
+    d = data_dir("odd")
+    monkeypatch.setattr(R, "STAFF_ID_SLICE", 3)
+    df = R.department_salary_profile(read_table(spark, d, "shop_customers"))
+    assert_same(df, duck(d), reference_sql("department_salary_profile"))
