@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quarry.functions import percent
+from quarry.functions import percent, ratio_pct
 from quarry.operators.joins import bounded_broadcast
 from quarry.tables import read_table
 
@@ -50,6 +50,21 @@ def airline_average_delay(flights: DataFrame, airlines: DataFrame) -> DataFrame:
             .orderBy(F.col("departure_delay").desc()))
 
 
+def airline_on_time_rate(flights: DataFrame, airlines: DataFrame) -> DataFrame:
+    """Per airline code known to both tables: flights that departed (delay
+    not NULL), those that left on time or early, and the on-time percentage,
+    with the airline's name."""
+    flown = flights.filter(F.col("departure_delay").isNotNull())
+    per_code = flown.groupBy("airline").agg(
+        F.count(F.lit(1)).alias("flights"),
+        F.count_if(F.col("departure_delay") <= 0).alias("on_time"))
+    names = bounded_broadcast(airlines.select(F.col("code").alias("airline"),
+                                              F.col("description").alias("name")))
+    return (per_code.join(names, "airline")
+            .select("airline", "name", "flights", "on_time",
+                    ratio_pct(F.col("on_time"), F.col("flights")).alias("on_time_pct")))
+
+
 def route_delay_summary(flights: DataFrame) -> DataFrame:
     return flights.groupBy("origin", "destination").agg(
         F.count(F.lit(1)).alias("flights"),
@@ -79,3 +94,8 @@ def run_airline_average_delay(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def run_route_delay_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return route_delay_summary(read_table(spark, data_dir, "flights"))
+
+
+def run_airline_on_time_rate(spark: SparkSession, data_dir: str) -> DataFrame:
+    return airline_on_time_rate(read_table(spark, data_dir, "flights"),
+                                read_table(spark, data_dir, "airlines"))

@@ -86,6 +86,18 @@ def incident_arrest_rate_by_type(incidents: DataFrame) -> DataFrame:
     return per_type.withColumn("arrest_pct", ratio_pct(F.col("arrests"), F.col("incidents")))
 
 
+def incident_report_delay(incidents: DataFrame) -> DataFrame:
+    """Per primary type of the current versions: incidents, and the mean and
+    largest number of whole days from the incident's date to its latest
+    update (over versions whose two dates parse)."""
+    current = latest_versions(incidents)
+    delay = F.datediff(F.to_date(us_timestamp("updated_on")), us_day("date"))
+    return (current.groupBy("primary_type")
+            .agg(F.count(F.lit(1)).alias("incidents"),
+                 F.avg(delay).alias("avg_delay_days"),
+                 F.max(delay).cast("int").alias("max_delay_days")))
+
+
 def upsert_incident_batch(current: DataFrame | None, batch: DataFrame) -> DataFrame:
     """The current-incidents table after merging ``batch``: per id the newer
     version wins, an older version never replaces a newer one, and merging a
@@ -151,6 +163,10 @@ def run_incident_arrest_rate_by_type(spark: SparkSession, data_dir: str) -> Data
     return incident_arrest_rate_by_type(read_table(spark, data_dir, "crime_incidents"))
 
 
+def run_incident_report_delay(spark: SparkSession, data_dir: str) -> DataFrame:
+    return incident_report_delay(read_table(spark, data_dir, "crime_incidents"))
+
+
 def run_latest_incident_versions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The whole incident table applied as one batch to an empty current table."""
     incidents = read_table(spark, data_dir, "crime_incidents")

@@ -221,6 +221,31 @@ def customer_order_reconciliation(customers: DataFrame, orders: DataFrame) -> Da
             .select("customer_id", "order_id", "order_customer_id"))
 
 
+def _month_index(month):
+    return (F.floor(month / 100) * 12 + F.pmod(month, F.lit(100))).cast("int")
+
+
+def customer_cohort_retention(orders: DataFrame) -> DataFrame:
+    """Customers grouped by the month of their first dated order (any status,
+    known customer or not), and per later month the number of the cohort's
+    customers who ordered again then. Orders are reduced to distinct
+    (customer, month) pairs first, so a busy customer adds at most one row
+    per month."""
+    active = (with_month(distinct_orders(orders, ["order_id", "order_customer_id", "order_date"]))
+              .filter(F.col("month").isNotNull())
+              .select("order_customer_id", "month").distinct())
+    first = active.groupBy("order_customer_id").agg(F.min("month").alias("cohort_month"))
+    sizes = first.groupBy("cohort_month").agg(F.count(F.lit(1)).alias("cohort_size"))
+    returning = (active.join(first, "order_customer_id")
+                 .filter(F.col("month") > F.col("cohort_month"))
+                 .groupBy("cohort_month", "month").agg(F.count(F.lit(1)).alias("customers")))
+    return (returning.join(sizes, "cohort_month")
+            .select("cohort_month", "month",
+                    (_month_index(F.col("month")) - _month_index(F.col("cohort_month")))
+                    .alias("months_since"),
+                    "cohort_size", "customers"))
+
+
 def approx_distinct_customers_per_month(orders: DataFrame, rsd: float = 0.01) -> DataFrame:
     """HyperLogLog++ estimate of distinct ordering customers per month.
 

@@ -464,6 +464,10 @@ def run_approx_distinct_customers_per_month(spark: SparkSession, data_dir: str)
     return R.approx_distinct_customers_per_month(_t(spark, data_dir, "shop_orders"))
 
 
+def run_customer_cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    return R.customer_cohort_retention(_t(spark, data_dir, "shop_orders"))
+
+
 def run_orders_preview_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return R.orders_preview_rows(_t(spark, data_dir, "shop_orders"))
 
