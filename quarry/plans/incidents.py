@@ -29,9 +29,11 @@ INCIDENT_HEADER = ",".join(INCIDENT_COLUMNS)
 MONTHLY_DDL = "month int, count bigint, type string"
 
 
-def distinct_incident_rows(incidents: DataFrame) -> DataFrame:
-    """Exact repeats removed; rows equal in (id, updated_on) are copies."""
-    return incidents.dropDuplicates(["id", "updated_on"])
+def distinct_incident_rows(incidents: DataFrame, cols=("date", "primary_type")) -> DataFrame:
+    """Exact repeats removed, keeping (id, updated_on) and ``cols``. Rows equal
+    in (id, updated_on) are copies, so removing repeats over this projection
+    gives the same versions while the scan reads only these columns."""
+    return incidents.select("id", "updated_on", *cols).dropDuplicates()
 
 
 def monthly_incidents_by_type(incidents: DataFrame) -> DataFrame:

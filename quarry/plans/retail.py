@@ -55,8 +55,11 @@ def _order_totals(items: DataFrame) -> DataFrame:
 
 
 def daily_product_revenue(orders: DataFrame, items: DataFrame, products: DataFrame,
-                          statuses: Sequence[str] = CLOSED_STATUSES) -> DataFrame:
-    """Revenue of orders with a listed status per order date and product name.
+                          statuses: Sequence[str] = CLOSED_STATUSES,
+                          ordered: bool = True) -> DataFrame:
+    """Revenue of orders with a listed status per order date and product name,
+    by date, then revenue descending (``ordered=False`` skips the sort, for
+    results that go into a table).
 
     Products sharing a name merge. The products table has a fixed size, so it
     is broadcast behind a row-count check; lines and orders meet in one
@@ -64,10 +67,11 @@ def daily_product_revenue(orders: DataFrame, items: DataFrame, products: DataFra
     """
     lines = _lines_of_orders(with_status(orders, statuses), items).filter(F.col("day").isNotNull())
     prods = bounded_broadcast(products.select("product_id", "product_name"))
-    return (lines.join(prods, lines.order_item_product_id == prods.product_id)
-            .groupBy(F.col("day").alias("order_date"), "product_name")
-            .agg(money_sum("amount").alias("daily_revenue"))
-            .orderBy(F.col("order_date").asc(), F.col("daily_revenue").desc()))
+    result = (lines.join(prods, lines.order_item_product_id == prods.product_id)
+              .groupBy(F.col("day").alias("order_date"), "product_name")
+              .agg(money_sum("amount").alias("daily_revenue")))
+    return result.orderBy(F.col("order_date").asc(), F.col("daily_revenue").desc()) \
+        if ordered else result
 
 
 def daily_revenue_by_product_id(orders: DataFrame, items: DataFrame,
@@ -361,9 +365,10 @@ def inactive_customers(customers: DataFrame, orders: DataFrame) -> DataFrame:
 
 
 def top_customers_per_month(orders: DataFrame, items: DataFrame, customers: DataFrame,
-                            k: int = 5) -> DataFrame:
+                            k: int = 5, ordered: bool = True) -> DataFrame:
     """The customers ranked at most ``k`` by revenue in each month, any status,
-    with all their details.
+    with all their details, by month, then revenue descending (``ordered=False``
+    skips the sort, for results saved as a table).
 
     Revenue is ranked on (customer id, month) alone; the wide customer
     columns are joined only to the few ranked rows. The rank filter lets Spark
@@ -379,9 +384,9 @@ def top_customers_per_month(orders: DataFrame, items: DataFrame, customers: Data
     known = semi_join(monthly, cust.select(F.col("customer_id").alias("order_customer_id")),
                       "order_customer_id")
     ranked = top_k_per_group(known, ["month"], [F.col("revenue").desc()], k, "rank")
-    return (ranked.join(cust, ranked.order_customer_id == cust.customer_id)
-            .select(*CUSTOMER_COLUMNS, "month", "revenue")
-            .orderBy(F.col("month").asc(), F.col("revenue").desc()))
+    result = (ranked.join(cust, ranked.order_customer_id == cust.customer_id)
+              .select(*CUSTOMER_COLUMNS, "month", "revenue"))
+    return result.orderBy(F.col("month").asc(), F.col("revenue").desc()) if ordered else result
 
 
 def customer_lifetime_revenue(orders: DataFrame, items: DataFrame, customers: DataFrame,

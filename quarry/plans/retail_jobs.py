@@ -282,18 +282,19 @@ def top_customers_per_month_job(spark: SparkSession, orders_csv: str, items_csv:
                                 k: int = 5) -> DataFrame:
     """Declare text tables, load the delimited files, and save the top
     customers per month as a new catalog table (dropped first if it exists)."""
-    catalog.create_database(spark, database, f"{work_dir}/{database}.db")
-    _load_text_tables(spark, work_dir, {
-        f"{database}.orders": (ORDERS_DDL, orders_csv),
-        f"{database}.order_items": (ITEMS_DDL, items_csv),
-        f"{database}.customers": (CUSTOMERS_DDL, customers_csv)})
-    result = R.top_customers_per_month(spark.table(f"{database}.orders"),
-                                       spark.table(f"{database}.order_items"),
-                                       spark.table(f"{database}.customers"), k)
-    target = f"{database}.top_customers_per_month"
-    catalog.drop_table(spark, target)
-    catalog.save_table(result, target, f"{work_dir}/tables/top_customers_per_month")
-    return spark.table(target)
+    with catalog.using_database(spark, database, f"{work_dir}/{database}.db"):
+        _load_text_tables(spark, work_dir, {
+            f"{database}.orders": (ORDERS_DDL, orders_csv),
+            f"{database}.order_items": (ITEMS_DDL, items_csv),
+            f"{database}.customers": (CUSTOMERS_DDL, customers_csv)})
+        result = R.top_customers_per_month(spark.table(f"{database}.orders"),
+                                           spark.table(f"{database}.order_items"),
+                                           spark.table(f"{database}.customers"), k,
+                                           ordered=False)
+        target = f"{database}.top_customers_per_month"
+        catalog.drop_table(spark, target)
+        catalog.save_table(result, target, f"{work_dir}/tables/top_customers_per_month")
+    return spark.table(target).orderBy(F.col("month").asc(), F.col("revenue").desc())
 
 
 def retail_text_tables_to_orc_job(spark: SparkSession, orders_csv: str, items_csv: str,
@@ -302,14 +303,13 @@ def retail_text_tables_to_orc_job(spark: SparkSession, orders_csv: str, items_cs
     for orders and lines, load the files, and copy them into ORC tables.
     Loading and copying overwrite, so a rerun leaves one copy. Returns the
     ORC orders table."""
-    catalog.create_database(spark, database, f"{work_dir}/{database}.db")
-    _load_text_tables(spark, work_dir, {
-        f"{database}.orders_text": (ORDERS_DDL, orders_csv),
-        f"{database}.order_items_text": (ITEMS_DDL, items_csv)})
-    for name, ddl in (("orders", ORDERS_DDL), ("order_items", ITEMS_DDL)):
-        catalog.create_format_table(spark, f"{database}.{name}", ddl,
-                                    f"{work_dir}/tables/{name}_orc", "orc")
-        catalog.insert_select(spark, f"{database}.{name}_text", f"{database}.{name}")
+    with catalog.using_database(spark, database, f"{work_dir}/{database}.db"):
+        _load_text_tables(spark, work_dir, {
+            "orders_text": (ORDERS_DDL, orders_csv),
+            "order_items_text": (ITEMS_DDL, items_csv)})
+        for name, ddl in (("orders", ORDERS_DDL), ("order_items", ITEMS_DDL)):
+            catalog.create_format_table(spark, name, ddl, f"{work_dir}/tables/{name}_orc", "orc")
+            catalog.insert_select(spark, f"{name}_text", name)
     return spark.table(f"{database}.orders")
 
 
@@ -326,7 +326,7 @@ def daily_product_revenue_job(spark: SparkSession, orders_csv: str, items_csv: s
     orders = retail_text_tables_to_orc_job(spark, orders_csv, items_csv, work_dir, database)
     items = spark.table(f"{database}.order_items")
     products = read_delimited(spark, products_file, schema=PRODUCTS_DDL)
-    result = R.daily_product_revenue(orders, items, products, statuses)
+    result = R.daily_product_revenue(orders, items, products, statuses, ordered=False)
     declared = f"{database}.daily_revenue"
     catalog.create_format_table(spark, declared,
                                 "order_date date, product_name string, "

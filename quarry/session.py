@@ -39,10 +39,13 @@ def work_root(spark: SparkSession) -> str:
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
-        root = spark.sparkContext.getCheckpointDir()
+        try:
+            root = spark.sparkContext.getCheckpointDir()
+        except Exception:  # sessions without a SparkContext handle
+            root = None
     if root:
         return root.rstrip("/")
-    if spark.sparkContext.master.startswith("local"):
+    if spark.conf.get("spark.master", "").startswith("local"):
         root = tempfile.mkdtemp(prefix="quarry-")
         spark.sparkContext.setCheckpointDir(root)
         return root
