@@ -166,12 +166,12 @@ def closed_order_items(orders: DataFrame, items: DataFrame,
 
 
 def orders_without_items(orders: DataFrame, items: DataFrame) -> DataFrame:
-    keys = items.select(F.col("order_item_order_id").alias("order_id"))
+    keys = items.select(F.col("order_item_order_id").alias("order_id")).distinct()
     return anti_join(orders, keys, "order_id")
 
 
 def orphan_items(orders: DataFrame, items: DataFrame) -> DataFrame:
-    keys = orders.select(F.col("order_id").alias("order_item_order_id"))
+    keys = orders.select(F.col("order_id").alias("order_item_order_id")).distinct()
     return anti_join(items, keys, "order_item_order_id").select(*ITEM_COLUMNS)
 
 
@@ -218,11 +218,28 @@ def customer_order_gaps(orders: DataFrame) -> DataFrame:
 
 
 def customer_order_reconciliation(customers: DataFrame, orders: DataFrame) -> DataFrame:
-    """Full outer match of distinct customers and distinct orders."""
+    """Full outer match of distinct customers and distinct orders: matched
+    pairs, customers without orders, and orders whose customer is unknown.
+
+    Customers are distinct, so the full outer join is the union of an inner
+    join and two anti joins. Spark can split a skewed partition of those join
+    types (a customer holding a third of the orders) but not of a full outer
+    join; the customers-without-orders side tests against the distinct
+    ordering customer ids, which collapse a busy customer per task.
+    """
     c = distinct_customers(customers, ["customer_id"])
     o = distinct_orders(orders, ["order_id", "order_customer_id"])
-    return (c.join(o, c.customer_id == o.order_customer_id, "full")
-            .select("customer_id", "order_id", "order_customer_id"))
+    matched = (o.join(c, o.order_customer_id == c.customer_id)
+               .select("customer_id", "order_id", "order_customer_id"))
+    ordering = o.select(F.col("order_customer_id").alias("customer_id")).distinct()
+    without_orders = (anti_join(c, ordering, "customer_id")
+                      .select("customer_id", F.lit(None).cast("bigint").alias("order_id"),
+                              F.lit(None).cast("bigint").alias("order_customer_id")))
+    known = c.select(F.col("customer_id").alias("order_customer_id"))
+    unknown_customer = (anti_join(o, known, "order_customer_id")
+                        .select(F.lit(None).cast("bigint").alias("customer_id"), "order_id",
+                                "order_customer_id"))
+    return matched.unionByName(without_orders).unionByName(unknown_customer)
 
 
 def _month_index(month):
@@ -330,7 +347,8 @@ def customers_per_state(customers: DataFrame, prefix: str = "M") -> DataFrame:
 def customers_idle_in_month(customers: DataFrame, orders: DataFrame,
                             month: str = "2014-03") -> DataFrame:
     """Distinct customers with no order of any status dated in ``month``."""
-    active = dated_in_month(orders, month).select(F.col("order_customer_id").alias("customer_id"))
+    active = (dated_in_month(orders, month)
+              .select(F.col("order_customer_id").alias("customer_id")).distinct())
     cust = distinct_customers(customers, ["customer_id", "customer_fname", "customer_lname",
                                           "customer_city", "customer_state"])
     idle = anti_join(cust, active, "customer_id")
@@ -356,7 +374,7 @@ def big_spenders_per_city(orders: DataFrame, items: DataFrame, customers: DataFr
 
 def inactive_customers(customers: DataFrame, orders: DataFrame) -> DataFrame:
     """Distinct customers with no order at all, by last then first name."""
-    placed = orders.select(F.col("order_customer_id").alias("customer_id"))
+    placed = orders.select(F.col("order_customer_id").alias("customer_id")).distinct()
     cust = distinct_customers(customers, ["customer_id", "customer_lname", "customer_fname"])
     idle = anti_join(cust, placed, "customer_id")
     return (idle.select("customer_lname", "customer_fname")

@@ -197,3 +197,19 @@ def test_user_code_matches_builtin(spark):
         return pa.RecordBatch.from_arrays([pc.utf8_upper(batch.column(0))], ["d"])
     assert [r.d for r in map_batches(df, upper, "d string").collect()] == \
         ["2016-04-13 00:00:00", "2007", None]
+
+
+def test_sql_query_composes_with_dataframes(spark):
+    from quarry.plans import retail
+    from quarry.sources.catalog import sql_query
+    from quarry.tables import read_table
+    from tests.helpers import data_dir, spark_rows
+
+    d = data_dir("0.01")
+    orders = read_table(spark, d, "shop_orders")
+    by_sql = sql_query(spark, """
+        SELECT order_status, count(*) AS status_count
+        FROM (SELECT DISTINCT * FROM orders_view) WHERE order_status <> :skip
+        GROUP BY order_status""", {"orders_view": orders}, {"skip": "CLOSED"})
+    expected = retail.orders_per_status(orders).filter("order_status <> 'CLOSED'")
+    assert spark_rows(by_sql) == spark_rows(expected)
