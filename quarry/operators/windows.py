@@ -95,22 +95,21 @@ def split_lag(df: DataFrame, keys: Sequence[str], order: Sequence[str], bucket:
     A single window partitioned by ``keys`` sends a group that holds a third
     of the rows to one task. Here rows are windowed per (keys, bucket), where
     ``bucket`` is a prefix of ``order`` (so buckets follow the order). The
-    first row of a bucket takes the last value of the group's previous
-    non-empty bucket, found from one summary row per (keys, bucket).
+    same window marks each bucket's last row; those rows alone form the
+    summary whose per-group lag gives the first row of the next non-empty
+    bucket its previous value. Only the summary is shuffled again.
     """
     order_cols = [F.col(c) for c in order]
     inner = Window.partitionBy(*keys, *bucket).orderBy(*order_cols)
-    with_local = df.withColumn(name, F.lag(value, 1).over(inner))
-    last = (df.groupBy(*keys, *bucket)
-            .agg(F.max_by(F.col(value), F.struct(*order_cols)).alias("_last")))
+    local = (df.withColumn(name, F.lag(value, 1).over(inner))
+             .withColumn("_first", F.row_number().over(inner) == 1)
+             .withColumn("_last", F.lead(F.lit(1), 1).over(inner).isNull()))
     outer = Window.partitionBy(*keys).orderBy(*[F.col(b) for b in bucket])
-    carried = (last.withColumn("_carry", F.lag("_last", 1).over(outer))
-               .drop("_last"))
-    first_in_bucket = F.row_number().over(inner) == 1
-    return (with_local.withColumn("_first", first_in_bucket)
-            .join(carried, [*keys, *bucket], "left")
+    carried = (local.filter("_last")
+               .select(*keys, *bucket, F.lag(F.col(value), 1).over(outer).alias("_carry")))
+    return (local.join(carried, [*keys, *bucket], "left")
             .withColumn(name, F.when(F.col("_first"), F.col("_carry")).otherwise(F.col(name)))
-            .drop("_first", "_carry"))
+            .drop("_first", "_last", "_carry"))
 
 
 def lead_lag(col, offset: int, window) -> Column:

@@ -18,7 +18,7 @@ from quarry.functions import (code_points_prefix, date_from_epoch, delimited_lin
                               join_strict, money_sum, month_key, ratio_pct, text_to_epoch)
 from quarry.operators.joins import anti_join, bounded_broadcast, semi_join
 from quarry.operators.ordering import preview, sort_within_files, top_k
-from quarry.operators.windows import global_rank, split_lag, top_k_per_group
+from quarry.operators.windows import global_rank, top_k_per_group
 from quarry.plans.common import (CLOSED_STATUSES, CUSTOMER_COLUMNS, CUSTOMERS_DDL,
                                  ITEM_COLUMNS, ITEMS_DDL, KNOWN_STATUSES, ORDER_COLUMNS,
                                  ORDERS_DDL, PRODUCTS_DDL, dated_in_month, dated_in_year,
@@ -205,16 +205,28 @@ def customer_order_gaps(orders: DataFrame) -> DataFrame:
     """For each distinct order, the date of the customer's previous order
     (ordered by date, then order id) and the whole days since it.
 
-    A busy customer's orders are split by day, so no single task holds all
-    of one customer's orders (see :func:`split_lag`).
+    The value carried is the date itself, so an order that is not the first
+    of its customer's day follows an order of the same day, and the day's
+    first order (smallest id) follows the customer's previous distinct day.
+    Both come from one summary row per (customer, day), aggregated partially
+    before its shuffle, and a window over those summary rows; a customer
+    holding a third of the orders adds one row per day, and no window runs
+    over the orders themselves.
     """
     dated = (with_day(distinct_orders(orders, ["order_id", "order_customer_id", "order_date"]))
              .select("order_id", "order_customer_id", "day"))
-    lagged = split_lag(dated, ["order_customer_id"], ["day", "order_id"], ["day"],
-                       "day", "previous_order_date")
-    return lagged.select("order_id", "order_customer_id", F.col("day").alias("order_date"),
-                         "previous_order_date",
-                         F.datediff("day", "previous_order_date").cast("int").alias("gap_days"))
+    days = (dated.groupBy(F.col("order_customer_id").alias("_customer"), F.col("day").alias("_day"))
+            .agg(F.min("order_id").alias("_first_id"))
+            .withColumn("_prev_day", F.lag("_day", 1).over(
+                Window.partitionBy("_customer").orderBy(F.col("_day").asc_nulls_first()))))
+    on = ((F.col("order_customer_id") == F.col("_customer"))
+          & F.col("day").eqNullSafe(F.col("_day")))
+    joined = dated.join(days, on)
+    previous = F.when(F.col("order_id") == F.col("_first_id"), F.col("_prev_day")) \
+        .otherwise(F.col("day"))
+    return joined.select("order_id", "order_customer_id", F.col("day").alias("order_date"),
+                         previous.alias("previous_order_date"),
+                         F.datediff("day", previous).cast("int").alias("gap_days"))
 
 
 def customer_order_reconciliation(customers: DataFrame, orders: DataFrame) -> DataFrame:
