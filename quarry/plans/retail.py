@@ -11,26 +11,19 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from quarry.functions import (code_points_prefix, date_from_epoch, delimited_line,
                               join_strict, money_sum, month_key, ratio_pct, text_to_epoch)
 from quarry.operators.joins import anti_join, bounded_broadcast, semi_join
-from quarry.operators.ordering import preview, sort_within_files, top_k
+from quarry.operators.ordering import preview, top_k
 from quarry.operators.windows import global_rank, top_k_per_group
-from quarry.plans.common import (CLOSED_STATUSES, CUSTOMER_COLUMNS, CUSTOMERS_DDL,
-                                 ITEM_COLUMNS, ITEMS_DDL, KNOWN_STATUSES, ORDER_COLUMNS,
-                                 ORDERS_DDL, PRODUCTS_DDL, dated_in_month, dated_in_year,
+from quarry.plans.common import (CLOSED_STATUSES, CUSTOMER_COLUMNS, ITEM_COLUMNS,
+                                 KNOWN_STATUSES, ORDER_COLUMNS, dated_in_month, dated_in_year,
                                  distinct_customers, distinct_lines, distinct_orders,
                                  month_bounds, with_amount, with_day, with_month, with_status)
-from quarry.session import new_work_dir
-from quarry.sources.files import read_delimited, read_format, write_format, write_lines
-from quarry.tables import read_table
-
-
-def _tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:
-    return [read_table(spark, data_dir, n) for n in names]
+from quarry.session import work_root
 
 
 def _lines_of_orders(orders: DataFrame, items: DataFrame) -> DataFrame:
@@ -263,16 +256,18 @@ def customer_cohort_retention(orders: DataFrame) -> DataFrame:
     known customer or not), and per later month the number of the cohort's
     customers who ordered again then. Orders are reduced to distinct
     (customer, month) pairs first, so a busy customer adds at most one row
-    per month."""
+    per month, and each pair learns its cohort from a window over the
+    customer's pairs."""
     active = (with_month(distinct_orders(orders, ["order_id", "order_customer_id", "order_date"]))
               .filter(F.col("month").isNotNull())
-              .select("order_customer_id", "month").distinct())
-    first = active.groupBy("order_customer_id").agg(F.min("month").alias("cohort_month"))
-    sizes = first.groupBy("cohort_month").agg(F.count(F.lit(1)).alias("cohort_size"))
-    returning = (active.join(first, "order_customer_id")
-                 .filter(F.col("month") > F.col("cohort_month"))
-                 .groupBy("cohort_month", "month").agg(F.count(F.lit(1)).alias("customers")))
-    return (returning.join(sizes, "cohort_month")
+              .select("order_customer_id", "month").distinct()
+              .withColumn("cohort_month",
+                          F.min("month").over(Window.partitionBy("order_customer_id"))))
+    counts = (active.groupBy("cohort_month", "month").agg(F.count(F.lit(1)).alias("customers"))
+              .withColumn("cohort_size", F.sum(F.when(F.col("month") == F.col("cohort_month"),
+                                                      F.col("customers")))
+                          .over(Window.partitionBy("cohort_month"))))
+    return (counts.filter(F.col("month") > F.col("cohort_month"))
             .select("cohort_month", "month",
                     (_month_index(F.col("month")) - _month_index(F.col("cohort_month")))
                     .alias("months_since"),
@@ -501,37 +496,41 @@ def department_salary_profile(customers: DataFrame) -> DataFrame:
     so the order is cut into slices of (department, salary, employee id
     range); each slice is numbered in its own task, and one summary row per
     slice carries the offsets and the neighbouring salaries across slice
-    edges. The order has no ties (employee ids are unique), so rank, dense
-    rank and row number coincide. Department totals come from a ten-row
-    aggregate.
+    edges and gives the department totals. The order has no ties (employee
+    ids are unique), so rank, dense rank and row number coincide. The
+    numbered rows feed three branches, so they are checkpointed once to the
+    shared checkpoint folder (keeping their partitioning); only summary rows
+    shuffle after that.
     """
     staff = (distinct_customers(customers, ["customer_id", "customer_zipcode"])
              .select(F.col("customer_id").alias("employee_id"),
                      F.pmod(F.col("customer_id"), F.lit(10)).cast("int").alias("department_id"),
                      (F.pmod(F.trim("customer_zipcode").try_cast("bigint"), F.lit(40)) * 500
                       + 2000).cast("bigint").alias("salary"))
+             .withColumn("_skey", F.coalesce(F.col("salary"), F.lit(-1).cast("bigint")))
              .withColumn("_slice", F.floor(F.col("employee_id") / STAFF_ID_SLICE)))
-    depts = staff.groupBy("department_id").agg(
-        F.sum("salary").cast("bigint").alias("dept_total"),
+    slice_keys = ["department_id", "_skey", "_slice"]
+    in_slice = Window.partitionBy(*slice_keys)
+    work_root(customers.sparkSession)
+    positioned = (staff.withColumn("_p", F.row_number().over(in_slice.orderBy("employee_id")))
+                  .withColumn("_n", F.count(F.lit(1)).over(in_slice))
+                  .checkpoint())
+    summary = positioned.filter(F.col("_p") == 1).select(*slice_keys, "salary", "_n")
+    w = Window.partitionBy("department_id").orderBy(F.col("salary").desc_nulls_last(),
+                                                    F.col("_slice"))
+    slices = summary.select(
+        *slice_keys,
+        F.coalesce(F.sum("_n").over(w.rowsBetween(Window.unboundedPreceding, -1)),
+                   F.lit(0)).alias("_offset"),
+        F.lag("salary").over(w).alias("_prev"), F.lead("salary").over(w).alias("_next"),
+        F.lead("_n").over(w).alias("_next_n"), F.lead("salary", 2).over(w).alias("_next2"))
+    paid = F.when(F.col("salary").isNotNull(), F.col("_n"))
+    depts = summary.groupBy("department_id").agg(
+        F.sum(F.col("salary") * F.col("_n")).cast("bigint").alias("dept_total"),
         F.min("salary").alias("dept_min"), F.max("salary").alias("dept_max"),
-        F.avg("salary").alias("dept_avg"),
-        F.count_if(F.col("salary").isNull()).alias("_nulls"))
-    slice_keys = ["department_id", "salary", "_slice"]
-    positioned = staff.withColumn(
-        "_p", F.row_number().over(Window.partitionBy(*slice_keys).orderBy("employee_id")))
-    w = Window.partitionBy("department_id").orderBy(F.col("salary").desc(), F.col("_slice"))
-    slices = (staff.groupBy(*slice_keys).agg(F.count(F.lit(1)).alias("_n"))
-              .select(*[F.col(k).alias(f"_s{k}") for k in slice_keys], "_n",
-                      F.coalesce(F.sum("_n").over(w.rowsBetween(Window.unboundedPreceding, -1)),
-                                 F.lit(0)).alias("_offset"),
-                      F.lag("salary").over(w).alias("_prev"),
-                      F.lead("salary").over(w).alias("_next"),
-                      F.lead("_n").over(w).alias("_next_n"),
-                      F.lead("salary", 2).over(w).alias("_next2")))
-    on = ((positioned.department_id == slices._sdepartment_id)
-          & positioned.salary.eqNullSafe(slices._ssalary)
-          & (positioned._slice == slices._s_slice))
-    joined = positioned.join(slices, on).join(F.broadcast(depts), "department_id")
+        (F.sum(F.col("salary") * F.col("_n")) / F.sum(paid)).cast("double").alias("dept_avg"),
+        F.sum(F.when(F.col("salary").isNull(), F.col("_n")).otherwise(0)).alias("_nulls"))
+    joined = positioned.join(slices, slice_keys).join(F.broadcast(depts), "department_id")
     s, p, n = F.col("salary"), F.col("_p"), F.col("_n")
     position = (F.col("_offset") + p).cast("int")
     next2 = (F.when(p + 2 <= n, s).when(p + 1 == n, F.col("_next"))
