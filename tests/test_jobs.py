@@ -244,3 +244,14 @@ def test_staff_profile_across_many_slices(spark, monkeypatch):
     monkeypatch.setattr(R, "STAFF_ID_SLICE", 3)
     df = R.department_salary_profile(read_table(spark, d, "shop_customers"))
     assert_same(df, duck(d), reference_sql("department_salary_profile"))
+
+
+def test_command_line_runs_a_report(spark, tmp_dir, capsys):
+    from quarry import cli
+
+    assert cli.main(["list"]) == 0
+    assert "daily_revenue_by_product_id" in capsys.readouterr().out.split()
+    out = os.path.join(tmp_dir, "cli")
+    assert cli.main(["run", "orders_per_status", "--data", data_dir("0.01"), "--out", out]) == 0
+    assert spark_rows(spark.read.parquet(out)) == spark_rows(
+        R.orders_per_status(read_table(spark, data_dir("0.01"), "shop_orders")))
