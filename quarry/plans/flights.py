@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quarry.functions import percent, ratio_pct
@@ -65,6 +65,30 @@ def airline_on_time_rate(flights: DataFrame, airlines: DataFrame) -> DataFrame:
                     ratio_pct(F.col("on_time"), F.col("flights")).alias("on_time_pct")))
 
 
+def _month_index(month):
+    return F.floor(month / 100) * 12 + F.pmod(month, F.lit(100))
+
+
+def route_on_time_trend(flights: DataFrame) -> DataFrame:
+    """Per route (origin, destination) and ``yyyyMM`` month: departed flights,
+    on-time departures (delay at most 0), their percentage, and the route's
+    percentage in the previous calendar month with the change. Flights are
+    aggregated per route and month before the window, which sees at most one
+    row per month of a route."""
+    monthly = (flights.filter(F.col("departure_delay").isNotNull())
+               .groupBy("origin", "destination",
+                        (F.year("date") * 100 + F.month("date")).cast("int").alias("month"))
+               .agg(F.count(F.lit(1)).alias("flights"),
+                    F.count_if(F.col("departure_delay") <= 0).alias("on_time"))
+               .withColumn("on_time_pct", ratio_pct(F.col("on_time"), F.col("flights"))))
+    w = Window.partitionBy("origin", "destination").orderBy("month")
+    previous = F.when(_month_index(F.lag("month", 1).over(w)) == _month_index(F.col("month")) - 1,
+                      F.lag("on_time_pct", 1).over(w))
+    return (monthly.withColumn("previous_pct", previous)
+            .withColumn("change", (F.col("on_time_pct") - F.col("previous_pct"))
+                        .cast("decimal(6,2)")))
+
+
 def route_delay_summary(flights: DataFrame) -> DataFrame:
     return flights.groupBy("origin", "destination").agg(
         F.count(F.lit(1)).alias("flights"),
@@ -99,3 +123,7 @@ def run_route_delay_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 def run_airline_on_time_rate(spark: SparkSession, data_dir: str) -> DataFrame:
     return airline_on_time_rate(read_table(spark, data_dir, "flights"),
                                 read_table(spark, data_dir, "airlines"))
+
+
+def run_route_on_time_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    return route_on_time_trend(read_table(spark, data_dir, "flights"))

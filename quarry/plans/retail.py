@@ -274,6 +274,21 @@ def customer_cohort_retention(orders: DataFrame) -> DataFrame:
                     "cohort_size", "customers"))
 
 
+def product_basket_size(orders: DataFrame, items: DataFrame) -> DataFrame:
+    """Per ``yyyyMM`` month, how many dated orders (any status) hold 1, 2, ...
+    distinct products among their distinct lines. Lines are counted per
+    order on the partitioning the de-duplication already made, then joined
+    to the orders and counted per month and basket size."""
+    lines = distinct_lines(items, ["order_item_id", "order_item_order_id",
+                                   "order_item_product_id"])
+    sizes = (lines.groupBy("order_item_order_id")
+             .agg(F.count_distinct("order_item_product_id").cast("int").alias("basket_size")))
+    dated = (with_month(distinct_orders(orders, ["order_id", "order_date"]))
+             .filter(F.col("month").isNotNull()).select("order_id", "month"))
+    return (sizes.join(dated, sizes.order_item_order_id == dated.order_id)
+            .groupBy("month", "basket_size").agg(F.count(F.lit(1)).alias("orders")))
+
+
 def approx_distinct_customers_per_month(orders: DataFrame, rsd: float = 0.01) -> DataFrame:
     """HyperLogLog++ estimate of distinct ordering customers per month.
 

@@ -468,6 +468,11 @@ def run_customer_cohort_retention(spark: SparkSession, data_dir: str) -> DataFra
     return R.customer_cohort_retention(_t(spark, data_dir, "shop_orders"))
 
 
+def run_product_basket_size(spark: SparkSession, data_dir: str) -> DataFrame:
+    return R.product_basket_size(_t(spark, data_dir, "shop_orders"),
+                                 _t(spark, data_dir, "shop_order_items"))
+
+
 def run_orders_preview_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return R.orders_preview_rows(_t(spark, data_dir, "shop_orders"))
 
