@@ -11,7 +11,7 @@ from collections.abc import Callable, Iterator
 
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
@@ -23,9 +23,6 @@ def text_before_dash(values: pd.Series) -> pd.Series:
     return values.str.split("-", n=1).str[0]
 
 
-def vectorized(fn: Callable[[pd.Series], pd.Series], return_type: str) -> Callable[..., Column]:
-    """Wrap a pandas Series function as a column function evaluated per Arrow batch."""
-    return F.pandas_udf(fn, return_type)
 
 
 def map_batches(df: DataFrame, fn: Callable[[pa.RecordBatch], pa.RecordBatch],

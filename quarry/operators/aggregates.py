@@ -15,8 +15,6 @@ from quarry.functions._cols import as_col
 from quarry.functions.money import ratio_pct
 
 
-def count_rows(df: DataFrame, name: str = "n") -> DataFrame:
-    return df.agg(F.count(F.lit(1)).alias(name))
 
 
 def group_count(df: DataFrame, keys: Sequence[str], name: str = "count",

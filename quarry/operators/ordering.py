@@ -7,9 +7,6 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 
 
-def sort_rows(df: DataFrame, order: Sequence[Column]) -> DataFrame:
-    """Global sort (range shuffle, then a sort per partition)."""
-    return df.orderBy(*order)
 
 
 def sort_within_files(df: DataFrame, cluster: Sequence[str], order: Sequence[Column],

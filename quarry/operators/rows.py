@@ -10,14 +10,6 @@ from pyspark.sql import functions as F
 from quarry.functions._cols import as_col
 
 
-def distinct_rows(df: DataFrame, key: Iterable[str] | None = None) -> DataFrame:
-    """Exact repeated rows counted once.
-
-    When the table promises that rows equal in ``key`` are copies, pass the
-    key: deduplicating on it gives the same rows and shuffles on a narrow key
-    instead of every column.
-    """
-    return df.dropDuplicates(list(key)) if key else df.dropDuplicates()
 
 
 def select_columns(df: DataFrame, cols) -> DataFrame:
@@ -26,8 +18,6 @@ def select_columns(df: DataFrame, cols) -> DataFrame:
     return df.select(*picked)
 
 
-def derive_columns(df: DataFrame, exprs: Mapping[str, Column]) -> DataFrame:
-    return df.withColumns(dict(exprs))
 
 
 def rename_columns(df: DataFrame, mapping: Mapping[str | int, str]) -> DataFrame:
@@ -36,8 +26,6 @@ def rename_columns(df: DataFrame, mapping: Mapping[str | int, str]) -> DataFrame
     return df.withColumnsRenamed(named)
 
 
-def drop_columns(df: DataFrame, cols: Iterable[str]) -> DataFrame:
-    return df.drop(*cols)
 
 
 def cast_columns(df: DataFrame, types: Mapping[str, str], strict: bool = False) -> DataFrame:
@@ -53,9 +41,6 @@ def cast_columns(df: DataFrame, types: Mapping[str, str], strict: bool = False)
     return df.withColumns(exprs)
 
 
-def filter_in(df: DataFrame, col: str, values: Iterable) -> DataFrame:
-    """Rows whose ``col`` is one of ``values`` (NULL never matches)."""
-    return df.filter(F.col(col).isin(list(values)))
 
 
 def filter_like(df: DataFrame, col: str, pattern: str, negate: bool = False) -> DataFrame:
@@ -69,8 +54,6 @@ def contains_text(col, text: str) -> Column:
     return F.contains(as_col(col), F.lit(text))
 
 
-def filter_null(df: DataFrame, col: str, is_null: bool = True) -> DataFrame:
-    return df.filter(F.col(col).isNull() if is_null else F.col(col).isNotNull())
 
 
 def drop_nulls(df: DataFrame, subset: Iterable[str] | None = None) -> DataFrame:

@@ -7,21 +7,12 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from quarry.functions._cols import as_col
 from quarry.session import work_root
 
-UNBOUNDED = (Window.unboundedPreceding, Window.unboundedFollowing)
-
-
 def ordered_window(keys: Sequence[str], order: Sequence[Column]):
     return Window.partitionBy(*keys).orderBy(*order)
 
 
-def whole_partition(keys: Sequence[str], order: Sequence[Column] | None = None):
-    w = Window.partitionBy(*keys)
-    if order:
-        w = w.orderBy(*order)
-    return w.rowsBetween(*UNBOUNDED)
 
 
 def top_k_per_group(df: DataFrame, keys: Sequence[str], order: Sequence[Column], k: int,
@@ -111,8 +102,3 @@ def split_lag(df: DataFrame, keys: Sequence[str], order: Sequence[str], bucket:
             .withColumn(name, F.when(F.col("_first"), F.col("_carry")).otherwise(F.col(name)))
             .drop("_first", "_last", "_carry"))
 
-
-def lead_lag(col, offset: int, window) -> Column:
-    """Value ``offset`` rows ahead (positive) or back (negative); NULL past the ends."""
-    c = as_col(col)
-    return F.lead(c, offset).over(window) if offset >= 0 else F.lag(c, -offset).over(window)

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quarry.functions import cents, iso_day, month_key
@@ -66,8 +66,6 @@ def with_amount(lines: DataFrame, name: str = "amount") -> DataFrame:
     return lines.withColumn(name, cents("order_item_subtotal"))
 
 
-def order_day(col: str = "order_date") -> Column:
-    return iso_day(col)
 
 
 def with_day(orders: DataFrame, name: str = "day") -> DataFrame:

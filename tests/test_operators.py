@@ -213,3 +213,12 @@ def test_sql_query_composes_with_dataframes(spark):
         GROUP BY order_status""", {"orders_view": orders}, {"skip": "CLOSED"})
     expected = retail.orders_per_status(orders).filter("order_status <> 'CLOSED'")
     assert spark_rows(by_sql) == spark_rows(expected)
+
+
+def test_select_and_rename_by_position(spark):
+    from quarry.operators.rows import rename_columns, select_columns
+
+    df = spark.createDataFrame([(1, "a", 2.0)], "x int, y string, z double")
+    picked = select_columns(df, [2, "x", F.col("y").alias("w")])
+    assert picked.columns == ["z", "x", "w"] and picked.first() == (2.0, 1, "a")
+    assert rename_columns(df, {0: "id", "z": "score"}).columns == ["id", "y", "score"]
