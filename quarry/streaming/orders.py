@@ -10,17 +10,20 @@ from pyspark.sql import functions as F
 from quarry.plans.common import (CLOSED_STATUSES, ITEMS_DDL, distinct_orders, with_amount,
                                  with_day, with_status)
 from quarry.functions import money_sum
+from quarry.session import work_root
 from quarry.streaming.keyed_table import batch_writer, read_current
 
 
-def line_revenue_updates(lines: DataFrame, orders: DataFrame,
-                         statuses: Sequence[str] = CLOSED_STATUSES) -> DataFrame:
+def counted_orders(orders: DataFrame, statuses: Sequence[str] = CLOSED_STATUSES) -> DataFrame:
+    """Distinct dated orders with a listed status: the static side of the stream."""
+    return (with_day(distinct_orders(with_status(orders, statuses), ["order_id", "order_date"]))
+            .filter(F.col("day").isNotNull()).select("order_id", "day"))
+
+
+def line_revenue_updates(lines: DataFrame, static_orders: DataFrame) -> DataFrame:
     """Streaming revenue per order date and product of distinct lines whose
-    order exists with a listed status. Lines are de-duplicated on their id
-    (copies share it) before they meet the static orders table."""
-    static_orders = (with_day(distinct_orders(with_status(orders, statuses),
-                                              ["order_id", "order_date"]))
-                     .filter(F.col("day").isNotNull()).select("order_id", "day"))
+    order is in ``static_orders`` (see :func:`counted_orders`). Lines are
+    de-duplicated on their id (copies share it) before the join."""
     distinct = with_amount(lines.dropDuplicates(["order_item_id"]))
     joined = distinct.join(static_orders, distinct.order_item_order_id == static_orders.order_id)
     return (joined.groupBy(F.col("day").alias("order_date"),
@@ -34,11 +37,18 @@ def run_order_line_stream(spark: SparkSession, input_dir: str, orders: DataFrame
                           files_per_trigger: int | None = None) -> DataFrame:
     """Process the order-line Parquet files landed in ``input_dir`` since the
     last run (declared schema), update the result table by (order_date,
-    product_id), and return its current rows."""
+    product_id), and return its current rows.
+
+    The orders side is de-duplicated once per run and checkpointed to the
+    shared checkpoint folder, so micro-batches join against those rows
+    instead of recomputing them from the orders table each time.
+    """
+    work_root(spark)
+    static_orders = counted_orders(orders, statuses).checkpoint()
     reader = spark.readStream.schema(ITEMS_DDL)
     if files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", files_per_trigger)
-    query = (line_revenue_updates(reader.parquet(input_dir), orders, statuses).writeStream
+    query = (line_revenue_updates(reader.parquet(input_dir), static_orders).writeStream
              .outputMode("update")
              .foreachBatch(batch_writer(table_dir))
              .option("checkpointLocation", checkpoint_dir)
