@@ -19,6 +19,7 @@ QUOTE_COLUMNS = ["stockticker", "transactiondate", "openprice", "highprice", "lo
                  "closeprice", "volume"]
 QUOTES_DDL = ("stockticker string, transactiondate string, openprice float, highprice float, "
               "lowprice float, closeprice float, volume bigint")
+QUOTES_HEADER = ",".join(QUOTE_COLUMNS)
 _DECIMAL = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)$"
 _INTEGER = r"^[+-]?[0-9]+$"
 
@@ -35,6 +36,7 @@ def parse_quote_lines(lines: DataFrame, col: str = "value") -> DataFrame:
     prices = [_field(i) for i in range(2, 6)]
     day = F.try_to_date(_field(1), "yyyyMMdd")
     reason = (F.when(F.col("_s") == "", "empty line")
+              .when(F.col("_s") == F.lit(QUOTES_HEADER), "header line")
               .when(F.size("_f") != 7, "not 7 fields")
               .when(_field(0) == "", "empty ticker")
               .when(~_field(1).rlike(r"^[0-9]{8}$") | day.isNull(), "bad date")

@@ -129,6 +129,8 @@ def test_quotes_quarantine_and_four_files(spark, tmp_dir):
     assert parsed["AB,20140102,1.5,2,1,1.75,100"] is None
     assert parsed["  AB,20140103,1.5,2,1,1.75,100 \r"] is None
     assert parsed[""] == "empty line"
+    assert parsed["stockticker,transactiondate,openprice,highprice,lowprice,closeprice,volume"] \
+        == "header line"
     assert parsed["AB,2014-01-02,1,2,1,1,5"] == "bad date"
     assert parsed["AB,20140230,1,2,1,1,5"] == "bad date"
     assert parsed["AB,20140102,n/a,2,1,1,5"] == "bad price"
