@@ -257,3 +257,29 @@ def test_command_line_runs_a_report(spark, tmp_dir, capsys):
     assert cli.main(["run", "orders_per_status", "--data", data_dir("0.01"), "--out", out]) == 0
     assert spark_rows(spark.read.parquet(out)) == spark_rows(
         R.orders_per_status(read_table(spark, data_dir("0.01"), "shop_orders")))
+
+
+def test_daily_revenue_pipeline_steps_and_rerun(spark, tmp_dir):
+    from quarry.sources.catalog import TEXT_NULL
+
+    d = data_dir("0.001")
+    paths = {}
+    for t in ("shop_orders", "shop_order_items", "shop_products"):
+        paths[t] = os.path.join(tmp_dir, t)
+        write_format(read_table(spark, d, t), paths[t], "csv", null_value=TEXT_NULL)
+    expected = spark_rows(R.daily_product_revenue(read_table(spark, d, "shop_orders"),
+                                                  read_table(spark, d, "shop_order_items"),
+                                                  read_table(spark, d, "shop_products")))
+    current = spark.catalog.currentDatabase()
+    for run in range(2):
+        work = os.path.join(tmp_dir, f"run{run}")
+        got = J.daily_product_revenue_job(spark, paths["shop_orders"], paths["shop_order_items"],
+                                          paths["shop_products"], work, database="quarry_flow_db")
+        assert spark_rows(got) == expected
+        assert spark_rows(spark.table("quarry_flow_db.daily_revenue")) == expected
+        assert spark.table("quarry_flow_db.orders").count() == \
+            read_table(spark, d, "shop_orders").count()
+        assert all(f.endswith(".orc") for f in _files(os.path.join(work, "tables", "orders_orc")))
+    rows = [r.order_date for r in got.collect()]
+    assert rows == sorted(rows)
+    assert spark.catalog.currentDatabase() == current
