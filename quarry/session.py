@@ -30,24 +30,29 @@ def build_session(app_name: str = "quarry", master: str | None = None,
 
 
 def work_root(spark: SparkSession) -> str:
-    """The shared folder for intermediate tables and job outputs.
+    """The shared folder for intermediate tables, checkpoints and job outputs.
 
-    This is the cluster's ``spark.checkpoint.dir``. Only a local-mode session
-    without one gets a fresh temporary folder, which also becomes its
-    checkpoint folder; on a cluster a missing setting is an error, because a
-    machine-local folder is not visible to every executor.
+    This is the cluster's ``spark.checkpoint.dir``, which also becomes the
+    SparkContext's checkpoint folder if that is not set yet. Only a
+    local-mode session without one gets a fresh temporary folder; on a
+    cluster a missing setting is an error, because a machine-local folder is
+    not visible to every executor.
     """
-    root = spark.conf.get("spark.checkpoint.dir", None)
-    if not root:
-        try:
-            root = spark.sparkContext.getCheckpointDir()
-        except Exception:  # sessions without a SparkContext handle
-            root = None
-    if root:
-        return root.rstrip("/")
-    if spark.conf.get("spark.master", "").startswith("local"):
+    configured = spark.conf.get("spark.checkpoint.dir", None)
+    try:
+        sc = spark.sparkContext
+        current = sc.getCheckpointDir()
+    except Exception:  # sessions without a SparkContext handle
+        sc, current = None, None
+    if configured:
+        if sc is not None and not current:
+            sc.setCheckpointDir(configured)
+        return configured.rstrip("/")
+    if current:
+        return current.rstrip("/")
+    if sc is not None and sc.master.startswith("local"):
         root = tempfile.mkdtemp(prefix="quarry-")
-        spark.sparkContext.setCheckpointDir(root)
+        sc.setCheckpointDir(root)
         return root
     raise RuntimeError("spark.checkpoint.dir must name a folder shared by the cluster")
 
