@@ -103,14 +103,15 @@ def test_sequence_file_round_trip(spark, tmp_dir):
     assert sorted(back.collect()) == [(1, "a|b"), (2, "")]
 
 
-def test_catalog_text_to_orc_twice_keeps_one_copy(spark, customers, tmp_dir):
+@pytest.mark.parametrize("copy", [False, True])
+def test_catalog_text_to_orc_twice_keeps_one_copy(spark, customers, tmp_dir, copy):
     src = os.path.join(tmp_dir, "src")
     write_format(customers, src, "csv", null_value=catalog.TEXT_NULL)
     catalog.create_database(spark, "quarry_test_db", os.path.join(tmp_dir, "db"))
     for _ in range(2):
         catalog.create_text_table(spark, "quarry_test_db.c_text", CUSTOMERS_DDL,
                                   os.path.join(tmp_dir, "text"))
-        catalog.load_into_table(spark, src, "quarry_test_db.c_text")
+        catalog.load_into_table(spark, src, "quarry_test_db.c_text", copy=copy)
         catalog.create_format_table(spark, "quarry_test_db.c_orc", CUSTOMERS_DDL,
                                     os.path.join(tmp_dir, "orc"), "orc")
         catalog.insert_select(spark, "quarry_test_db.c_text", "quarry_test_db.c_orc")
