@@ -23,7 +23,7 @@ from quarry.sources.files import (read_delimited, read_format, read_lines_back,
 from quarry.sources.sequence import read_sequence_file, write_sequence_file
 from quarry.tables import read_table, table_path
 
-PRODUCTS_TEXT_COLUMNS = "product_category_id int, max_price float"
+CATEGORY_MAX_PRICE_DDL = "product_category_id int, max_price float"
 
 
 def _read_back(spark: SparkSession, path: str, fmt: str, schema: str, **options) -> DataFrame:
@@ -57,7 +57,7 @@ def category_max_price_job(spark: SparkSession, products_path: str, out_dir: str
     result = R.category_max_price(products)
     write_format(result, out_dir, "csv", sep="|", codec="gzip", files=1,
                  order=[F.col("max_price").desc()], mode="overwrite")
-    return read_delimited(spark, out_dir, schema=PRODUCTS_TEXT_COLUMNS, sep="|")
+    return read_delimited(spark, out_dir, schema=CATEGORY_MAX_PRICE_DDL, sep="|")
 
 
 def customers_in_city_job(spark: SparkSession, customers_tsv: str, out_dir: str,
