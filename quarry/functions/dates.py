@@ -32,9 +32,24 @@ def us_day(text) -> Column:
     return F.when(head.rlike(_US_DAY), iso.try_cast("date"))
 
 
+_US_TIME = r"^[0-9]{2}/[0-9]{2}/[0-9]{4} [0-9]{2}:[0-9]{2}:[0-9]{2} [AP]M$"
+
+
 def us_timestamp(text) -> Column:
-    """A ``MM/dd/yyyy hh:mm:ss AM`` time as a zone-free timestamp."""
-    return F.try_to_timestamp(as_col(text), F.lit("MM/dd/yyyy hh:mm:ss a")).cast("timestamp_ntz")
+    """A ``MM/dd/yyyy hh:mm:ss AM`` time as a zone-free timestamp.
+
+    The fields are rearranged into ISO text and cast without a time zone, so
+    a wall-clock time inside a daylight-saving gap of the session zone keeps
+    its value. Hours outside 01-12 and impossible dates give NULL.
+    """
+    t = as_col(text)
+    hour = F.substring(t, 12, 2).try_cast("int")
+    hour24 = F.pmod(hour, F.lit(12)) + F.when(F.substring(t, 21, 2) == "PM", 12).otherwise(0)
+    iso = F.format_string("%s-%s-%s %02d:%s:%s", F.substring(t, 7, 4), F.substring(t, 1, 2),
+                          F.substring(t, 4, 2), hour24, F.substring(t, 15, 2),
+                          F.substring(t, 18, 2))
+    valid = t.rlike(_US_TIME) & (hour >= 1) & (hour <= 12)
+    return F.when(valid, iso.try_cast("timestamp_ntz"))
 
 
 def month_key(day) -> Column:

@@ -222,3 +222,21 @@ def test_select_and_rename_by_position(spark):
     picked = select_columns(df, [2, "x", F.col("y").alias("w")])
     assert picked.columns == ["z", "x", "w"] and picked.first() == (2.0, 1, "a")
     assert rename_columns(df, {0: "id", "z": "score"}).columns == ["id", "y", "score"]
+
+
+def test_us_timestamp_ignores_session_zone(spark):
+    import datetime as dt
+
+    from quarry.functions import us_timestamp
+
+    df = spark.createDataFrame([("03/13/2016 02:30:00 AM",), ("12/31/2016 12:05:09 AM",),
+                                ("12/31/2016 12:05:09 PM",), ("02/30/2016 01:00:00 AM",),
+                                ("12/31/2016 13:05:09 PM",)], "t string")
+    previous = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/Chicago")
+    try:
+        got = [r.ts for r in df.select(us_timestamp("t").alias("ts")).collect()]
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", previous)
+    assert got == [dt.datetime(2016, 3, 13, 2, 30), dt.datetime(2016, 12, 31, 0, 5, 9),
+                   dt.datetime(2016, 12, 31, 12, 5, 9), None, None]
