@@ -8,7 +8,7 @@ Incidents arrive as text: dates as ``MM/dd/yyyy hh:mm:ss AM``, flags as
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quarry.functions import month_key, ratio_pct, us_day, us_timestamp
@@ -100,6 +100,27 @@ def incident_report_delay(incidents: DataFrame) -> DataFrame:
                  F.max(delay).cast("int").alias("max_delay_days")))
 
 
+def incident_location_monthly_trend(incidents: DataFrame) -> DataFrame:
+    """Per location description (non-NULL) and ``yyyyMM`` month of the
+    incident date: distinct current incidents, the previous calendar month's
+    count for that location (NULL without incidents then) and the change.
+    Current versions come from a per-id aggregation; the window runs over one
+    row per location and month."""
+    current = latest_versions(incidents).select(
+        "id", "location_description", month_key(us_day("date")).alias("month"))
+    monthly = (current.filter(F.col("location_description").isNotNull()
+                              & F.col("month").isNotNull())
+               .groupBy("location_description", "month")
+               .agg(F.count(F.lit(1)).alias("incidents")))
+    w = Window.partitionBy("location_description").orderBy("month")
+    index = F.floor(F.col("month") / 100) * 12 + F.pmod(F.col("month"), F.lit(100))
+    prev_index = F.floor(F.lag("month", 1).over(w) / 100) * 12 + \
+        F.pmod(F.lag("month", 1).over(w), F.lit(100))
+    previous = F.when(prev_index == index - 1, F.lag("incidents", 1).over(w))
+    return (monthly.withColumn("previous_incidents", previous)
+            .withColumn("change", F.col("incidents") - F.col("previous_incidents")))
+
+
 def upsert_incident_batch(current: DataFrame | None, batch: DataFrame) -> DataFrame:
     """The current-incidents table after merging ``batch``: per id the newer
     version wins, an older version never replaces a newer one, and merging a
@@ -169,6 +190,10 @@ def run_incident_report_delay(spark: SparkSession, data_dir: str) -> DataFrame:
     return incident_report_delay(read_table(spark, data_dir, "crime_incidents"))
 
 
+def run_incident_location_monthly_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    return incident_location_monthly_trend(read_table(spark, data_dir, "crime_incidents"))
+
+
 def run_latest_incident_versions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The whole incident table applied as one batch to an empty current table."""
     incidents = read_table(spark, data_dir, "crime_incidents")

@@ -104,6 +104,25 @@ def player_rating_trend(attributes: DataFrame) -> DataFrame:
             .withColumn("change", F.col("avg_rating") - F.col("previous_avg")))
 
 
+def player_rating_quartiles(attributes: DataFrame, accuracy: int = 10_000) -> DataFrame:
+    """Per year (first 4 characters of date): players with a non-NULL overall
+    rating and the 25th, 50th and 75th percentiles of their mean ratings.
+
+    Percentiles use ``percentile_approx``, whose sketch merges per task, so no
+    year's ratings are gathered in one place; with ``accuracy`` 10000 each
+    returned value has a rank within 1/10000 of the group size of the exact
+    percentile's rank.
+    """
+    means = (attributes.filter(F.col("overall_rating").isNotNull())
+             .groupBy("player_api_id", F.substring("date", 1, 4).try_cast("int").alias("year"))
+             .agg(F.avg("overall_rating").alias("mean_rating")))
+    quartiles = F.percentile_approx("mean_rating", [0.25, 0.5, 0.75], accuracy)
+    return (means.groupBy("year")
+            .agg(F.count(F.lit(1)).alias("players"), quartiles.alias("_q"))
+            .select("year", "players", F.col("_q")[0].alias("p25"), F.col("_q")[1].alias("p50"),
+                    F.col("_q")[2].alias("p75")))
+
+
 def attribute_vector_sum(attributes: DataFrame,
                          initial: Sequence[float] = (0.0, 0.0, 0.0)) -> DataFrame:
     """Per player, ``initial`` plus the element-wise sum of the vectors
@@ -154,6 +173,10 @@ def run_player_rating_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     return player_rating_trend(_attrs(spark, data_dir))
 
 
+def run_player_rating_quartiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    return player_rating_quartiles(_attrs(spark, data_dir))
+
+
 def run_attribute_vector_sum(spark: SparkSession, data_dir: str) -> DataFrame:
     return attribute_vector_sum(_attrs(spark, data_dir))
 

@@ -283,3 +283,24 @@ def test_daily_revenue_pipeline_steps_and_rerun(spark, tmp_dir):
     rows = [r.order_date for r in got.collect()]
     assert rows == sorted(rows)
     assert spark.catalog.currentDatabase() == current
+
+
+def test_rating_quartiles_within_rank_error(spark):
+    attrs = read_table(spark, data_dir("0.1"), "player_attributes")
+    got = {r.year: r for r in P.player_rating_quartiles(attrs).collect()}
+    means = {}
+    for r in attrs.filter("overall_rating IS NOT NULL").collect():
+        means.setdefault((int(r.date[:4]), r.player_api_id), []).append(r.overall_rating)
+    by_year = {}
+    for (year, _), values in means.items():
+        by_year.setdefault(year, []).append(sum(values) / len(values))
+    assert set(got) == set(by_year)
+    for year, values in by_year.items():
+        values.sort()
+        n = len(values)
+        assert got[year].players == n
+        for q, name in ((0.25, "p25"), (0.5, "p50"), (0.75, "p75")):
+            target = math.ceil(q * n)
+            low = values[max(0, target - 1 - max(1, n // 10_000))]
+            high = values[min(n - 1, target - 1 + max(1, n // 10_000))]
+            assert low - 1e-9 <= got[year][name] <= high + 1e-9
