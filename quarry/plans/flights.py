@@ -98,6 +98,23 @@ def route_delay_summary(flights: DataFrame) -> DataFrame:
         F.sum("distance").cast("double").alias("total_distance"))
 
 
+def departure_hour(departure):
+    """The hour of an ``HHmm`` departure text (00 to 23), NULL for any other
+    text, so such flights form their own group instead of being dropped."""
+    return F.when(departure.rlike("^([01][0-9]|2[0-3])[0-5][0-9]$"),
+                  F.substring(departure, 1, 2).cast("int"))
+
+
+def flight_delay_by_departure_hour(flights: DataFrame) -> DataFrame:
+    """Per scheduled departure hour: flights, cancellations (delay NULL) and
+    the mean departure delay of the flights that left. One hash aggregate with
+    at most 25 groups, combined map-side before the shuffle."""
+    return flights.groupBy(departure_hour(F.col("departure")).alias("hour")).agg(
+        F.count(F.lit(1)).alias("flights"),
+        F.count_if(F.col("departure_delay").isNull()).alias("cancelled"),
+        F.avg("departure_delay").alias("avg_departure_delay"))
+
+
 def run_flight_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     return flight_totals(read_table(spark, data_dir, "flights"),
                          read_table(spark, data_dir, "airlines"))
@@ -127,3 +144,7 @@ def run_airline_on_time_rate(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def run_route_on_time_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     return route_on_time_trend(read_table(spark, data_dir, "flights"))
+
+
+def run_flight_delay_by_departure_hour(spark: SparkSession, data_dir: str) -> DataFrame:
+    return flight_delay_by_departure_hour(read_table(spark, data_dir, "flights"))

@@ -304,3 +304,15 @@ def test_rating_quartiles_within_rank_error(spark):
             low = values[max(0, target - 1 - max(1, n // 10_000))]
             high = values[min(n - 1, target - 1 + max(1, n // 10_000))]
             assert low - 1e-9 <= got[year][name] <= high + 1e-9
+
+
+def test_delay_by_hour_keeps_odd_departure_texts(spark):
+    from quarry.plans.flights import flight_delay_by_departure_hour
+    rows = [("0000", 5.0), ("0059", None), ("2359", -3.0), ("2400", 7.0),
+            ("9:05", 1.0), (None, 2.0), ("1305", 10.0), ("1305", 10.0), ("1361", 4.0)]
+    flights = spark.createDataFrame(rows, "departure string, departure_delay double")
+    got = {r["hour"]: (r["flights"], r["cancelled"], r["avg_departure_delay"])
+           for r in flight_delay_by_departure_hour(flights).collect()}
+    assert got == {0: (2, 1, 5.0), 23: (1, 0, -3.0), 13: (2, 0, 10.0),
+                   None: (4, 0, 3.5)}
+    assert sum(v[0] for v in got.values()) == len(rows)
