@@ -8,13 +8,23 @@ import uuid
 from pyspark.sql import SparkSession
 
 
+ROCKSDB_STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
+
 def build_session(app_name: str = "quarry", master: str | None = None,
-                  shuffle_partitions: int | None = None) -> SparkSession:
+                  shuffle_partitions: int | None = None,
+                  rocksdb_state: bool = True) -> SparkSession:
     """A session with adaptive execution, UTC time and no web UI.
 
     Adaptive query execution coalesces small shuffle partitions, splits
     skewed join partitions and turns joins with a small runtime side into
     broadcast joins, so reports leave those decisions to it.
+
+    Streaming state goes to the RocksDB state store by default: the stream
+    jobs de-duplicate rows that may repeat at any time, so their state grows
+    with the distinct rows and must not live on the executors' JVM heap. A
+    stream keeps the store it was first started with, as recorded in its
+    checkpoint.
     """
     builder = (SparkSession.builder.appName(app_name)
                .config("spark.ui.enabled", "false")
@@ -22,6 +32,9 @@ def build_session(app_name: str = "quarry", master: str | None = None,
                .config("spark.sql.adaptive.enabled", "true")
                .config("spark.sql.adaptive.coalescePartitions.enabled", "true")
                .config("spark.sql.adaptive.skewJoin.enabled", "true"))
+    if rocksdb_state:
+        builder = builder.config("spark.sql.streaming.stateStore.providerClass",
+                                 ROCKSDB_STATE_STORE)
     if master:
         builder = builder.master(master)
     if shuffle_partitions:

@@ -316,3 +316,22 @@ def test_delay_by_hour_keeps_odd_departure_texts(spark):
     assert got == {0: (2, 1, 5.0), 23: (1, 0, -3.0), 13: (2, 0, 10.0),
                    None: (4, 0, 3.5)}
     assert sum(v[0] for v in got.values()) == len(rows)
+
+
+def test_incident_stream_resumes_on_rocksdb_state(spark, tmp_dir):
+    from quarry.session import ROCKSDB_STATE_STORE
+    key = "spark.sql.streaming.stateStore.providerClass"
+    before = spark.conf.get(key)
+    spark.conf.set(key, ROCKSDB_STATE_STORE)
+    try:
+        inc = read_table(spark, data_dir("odd"), "crime_incidents")
+        first, second = inc.randomSplit([0.5, 0.5], 3)
+        land = os.path.join(tmp_dir, "land")
+        first.repartition(2).write.option("header", True).csv(f"{land}/a")
+        run_incident_stream(spark, f"{land}/*", f"{tmp_dir}/ck", f"{tmp_dir}/tbl", 1)
+        second.union(first.limit(20)).repartition(2).write.option("header", True).csv(f"{land}/b")
+        got = run_incident_stream(spark, f"{land}/*", f"{tmp_dir}/ck", f"{tmp_dir}/tbl", 1)
+        assert spark_rows(got) == spark_rows(I.monthly_incidents_by_type(inc))
+        assert glob.glob(f"{tmp_dir}/ck/state/*/*/*.zip")
+    finally:
+        spark.conf.set(key, before)
