@@ -18,7 +18,10 @@ def build_session(app_name: str = "quarry", master: str | None = None,
 
     Adaptive query execution coalesces small shuffle partitions, splits
     skewed join partitions and turns joins with a small runtime side into
-    broadcast joins, so reports leave those decisions to it.
+    broadcast joins, so reports leave those decisions to it. Coalescing
+    aims at the advisory partition size rather than at keeping every core
+    busy, so a large cluster does not cut a big shuffle into thousands of
+    tiny tasks.
 
     Streaming state goes to the RocksDB state store by default: the stream
     jobs de-duplicate rows that may repeat at any time, so their state grows
@@ -31,7 +34,8 @@ def build_session(app_name: str = "quarry", master: str | None = None,
                .config("spark.sql.session.timeZone", "UTC")
                .config("spark.sql.adaptive.enabled", "true")
                .config("spark.sql.adaptive.coalescePartitions.enabled", "true")
-               .config("spark.sql.adaptive.skewJoin.enabled", "true"))
+               .config("spark.sql.adaptive.skewJoin.enabled", "true")
+               .config("spark.sql.adaptive.coalescePartitions.parallelismFirst", "false"))
     if rocksdb_state:
         builder = builder.config("spark.sql.streaming.stateStore.providerClass",
                                  ROCKSDB_STATE_STORE)
