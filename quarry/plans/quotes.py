@@ -7,7 +7,7 @@ parse into the seven typed fields is set aside with a reason.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quarry.functions import month_key
@@ -85,6 +85,27 @@ def ticker_monthly_summary(lines: DataFrame) -> DataFrame:
                  F.sum("volume").alias("volume")))
 
 
+def ticker_daily_change(lines: DataFrame) -> DataFrame:
+    """Per ticker and trading day: the close, the close of the ticker's
+    previous trading day and the change in percent (NULL on a ticker's first
+    day or after a zero close), over valid lines. Two lines for the same
+    ticker and day count as one day with the larger close, so repeated lines
+    need no separate de-duplication shuffle.
+
+    Lines are first reduced to one row per (ticker, day), combined map-side,
+    so the window over a ticker holds at most one row per calendar day however
+    many lines the ticker has.
+    """
+    daily = (valid_quotes(lines)
+             .groupBy("stockticker", F.to_date("transactiondate", "yyyyMMdd").alias("day"))
+             .agg(F.max("closeprice").alias("close")))
+    previous = F.lag("close", 1).over(Window.partitionBy("stockticker").orderBy("day"))
+    change = F.try_divide((F.col("close").cast("double") - F.col("previous_close").cast("double"))
+                          * 100.0, F.nullif(F.col("previous_close").cast("double"), F.lit(0.0)))
+    return (daily.withColumn("previous_close", previous)
+            .withColumn("change_pct", change))
+
+
 def run_quotes_to_parquet(spark: SparkSession, data_dir: str) -> DataFrame:
     work = new_work_dir(spark, "quotes")
     return quotes_to_parquet_job(read_table(spark, data_dir, "quote_lines"),
@@ -93,3 +114,7 @@ def run_quotes_to_parquet(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def run_ticker_monthly_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return ticker_monthly_summary(read_table(spark, data_dir, "quote_lines"))
+
+
+def run_ticker_daily_change(spark: SparkSession, data_dir: str) -> DataFrame:
+    return ticker_daily_change(read_table(spark, data_dir, "quote_lines"))

@@ -335,3 +335,17 @@ def test_incident_stream_resumes_on_rocksdb_state(spark, tmp_dir):
         assert glob.glob(f"{tmp_dir}/ck/state/*/*/*.zip")
     finally:
         spark.conf.set(key, before)
+
+
+def test_ticker_daily_change_ties_gaps_and_zero_close(spark):
+    lines = ["AA,20240102,1,2,1,10,100", "AA,20240102,1,2,1,12,100",
+             "AA,20240102,1,2,1,12,100", "AA,20240105,1,2,1,0,5",
+             " AA,20240108,1,2,1,3,5\r", "AA,2024-01-09,1,2,1,9,5",
+             "BB,20240103,1,2,1,n/a,5", "BB,20240104,1,2,1,4,5", ""]
+    df = spark.createDataFrame([(v,) for v in lines], "value string")
+    got = {(r.stockticker, r.day.isoformat()): (r.close, r.previous_close, r.change_pct)
+           for r in Q.ticker_daily_change(df).collect()}
+    assert got == {("AA", "2024-01-02"): (12.0, None, None),
+                   ("AA", "2024-01-05"): (0.0, 12.0, -100.0),
+                   ("AA", "2024-01-08"): (3.0, 0.0, None),
+                   ("BB", "2024-01-04"): (4.0, None, None)}
