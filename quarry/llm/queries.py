@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from quarry.llm.decontamination import contamination_report
 from quarry.llm.fingerprints import compare_with_followers
 from quarry.llm.language_id import identify, learn_profiles
+from quarry.llm.near_dedup import near_duplicates
 from quarry.llm.secret_scan import secret_report
 from quarry.llm.source_mix import words_taken
 from quarry.llm.suffix_dedup import repeated_bytes_report
@@ -73,3 +74,7 @@ def run_suffix_dedup(spark: SparkSession, folder: str) -> DataFrame:
 
 def run_window_dedup(spark: SparkSession, folder: str) -> DataFrame:
     return repeated_words_report(read_table(spark, folder, "documents"))
+
+
+def run_near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
+    return near_duplicates(read_table(spark, folder, "documents"))
