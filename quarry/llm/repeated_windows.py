@@ -23,10 +23,11 @@ import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quarry.llm.arrays import SpanHash, flat_bytes, ranges, words
+from quarry.llm.arrays import SpanHash, flat_bytes, mix, ranges, slices, words
 
 SHARD_BYTES = 8 << 20
-BUCKET_BYTES = 3 << 20  # of documents whose windows share a bucket, on average
+BUCKET_BYTES = 1 << 20  # of documents whose windows share a bucket, on average
+SLICE_UNITS = 1 << 17    # units worked on at a time
 NO_ID = (1 << 63) - 1
 
 
@@ -97,26 +98,37 @@ def _smallest(values: np.ndarray, across: int) -> np.ndarray:
 
 
 def pack_runs(units: Units, what: Windows, n_buckets: int) -> PackedRuns:
-    n, none = len(units.starts), np.zeros(0, np.int64)
-    if n < what.size:
-        return PackedRuns(units, none, none, none, none, none, none, none)
-    spans = SpanHash(units.data)
-    hashes = spans(units.starts[:n - what.anchor + 1], units.ends[what.anchor - 1:])
+    """The runs of all texts, found for a few texts at a time so that the arrays stay small."""
+    parts = [_runs_of(units, a, b, what, n_buckets) for a, b in slices(units.first, SLICE_UNITS)
+             if units.first[b] - units.first[a] >= what.size]
+    begin, count, doc, hashes, anchor, bucket = (np.concatenate(p) for p in zip(*parts, strict=True)) if parts \
+        else [np.zeros(0, np.int64)] * 6
+    _, example, string = np.unique(hashes, return_index=True, return_inverse=True)
+    return PackedRuns(units, begin, count, doc, string, example, anchor[example], bucket[example])
+
+
+def _runs_of(units: Units, first_text: int, last_text: int, what: Windows, n_buckets: int) -> tuple[np.ndarray, ...]:
+    first = units.first[first_text:last_text + 1]
+    base = units.starts[first[0]]
+    starts, ends = units.starts[first[0]:first[-1]] - base, units.ends[first[0]:first[-1]] - base
+    spans = SpanHash(units.data[base:base + ends[-1]])
+    hashes = spans(starts[:len(starts) - what.anchor + 1], ends[what.anchor - 1:])
     # The place in the low bits makes the leftmost of equal minimisers the smallest.
-    low = np.uint64((1 << n.bit_length()) - 1)
+    low = np.uint64((1 << len(starts).bit_length()) - 1)
     at = (_smallest((hashes & ~low) | np.arange(len(hashes), dtype=np.uint64), what.size - what.anchor + 1) & low).astype(np.int64)
-    doc = np.repeat(np.arange(len(units.first) - 1), np.diff(units.first))[:len(at)]
-    whole = np.arange(len(at)) + what.size <= units.first[doc + 1]
-    new = whole.copy()
-    new[1:] &= (at[1:] != at[:-1]) | (doc[1:] != doc[:-1])
-    begin = np.flatnonzero(new)
-    count = np.add.reduceat(whole, begin, dtype=np.int64) if len(begin) else none
-    last = begin + count + what.size - 2
-    string = spans(units.starts[begin], units.ends[last])
-    _, example, string = np.unique(string, return_index=True, return_inverse=True)
-    anchor = at[begin[example]]
-    return PackedRuns(units, begin, count, doc[begin], string, example, anchor - begin[example],
-                      (hashes[anchor] % np.uint64(n_buckets)).astype(np.int64))
+    whole, new = np.zeros(len(at) + 1, bool), np.ones(len(at), bool)
+    new[1:] = at[1:] != at[:-1]
+    for a, b in zip((first[:-1] - first[0]).tolist(), (first[1:] - first[0]).tolist(), strict=True):
+        if b - a >= what.size:
+            whole[a:b - what.size + 1] = new[a] = True
+    begin = np.flatnonzero(new & whole[:-1])
+    stop = np.minimum(np.append(begin[1:], len(at)), begin + what.size)  # a run never passes its minimiser
+    count = stop - begin
+    doc = np.searchsorted(first - first[0], begin, "right") - 1
+    count = np.minimum(count, first[doc + 1] - first[0] - what.size + 1 - begin)
+    anchor = at[begin]
+    return (begin + first[0], count, doc + first_text, spans(starts[begin], ends[begin + count + what.size - 2]),
+            anchor - begin, (hashes[anchor] % np.uint64(n_buckets)).astype(np.int64))
 
 
 def _squeeze(*arrays: np.ndarray) -> bytes:
@@ -161,11 +173,27 @@ def _send(docs: pa.Table, what: Windows, n_buckets: int) -> pa.Table:
                      "strings": pa.array([r[3] for r in rows], pa.binary())})
 
 
-def _shared(keys: np.ndarray, has: np.ndarray) -> np.ndarray:
-    """Which of the keys that count occur more than once."""
-    out = np.zeros(len(keys), bool)
-    _, at, n = np.unique(keys[has], return_inverse=True, return_counts=True)
-    out[has] = n[at] > 1
+def _has_twin(data: np.ndarray, offsets: np.ndarray, anchor: np.ndarray, what: Windows) -> np.ndarray:
+    """Which strings may share a window with another one.
+
+    Half of a window's other units at least stand on one side of its minimiser, so
+    a string whose minimiser has the same neighbours nowhere else shares none.
+    """
+    half = (what.size - what.anchor + 1) // 2
+    if what.of_words:
+        starts, ends, first = words(data, offsets)
+        spans = SpanHash(data)
+        key = lambda a: spans(starts[a], ends[a + what.anchor + half - 1])
+    else:
+        first = offsets
+        factors = mix(np.arange(1, what.anchor + half + 1, dtype=np.uint64))
+        views = np.lib.stride_tricks.sliding_window_view(data, len(factors))
+        key = lambda a: (views[a] * factors).sum(axis=1)
+    out = np.zeros(len(anchor), bool)
+    for start in (first[:-1] + anchor, first[:-1] + anchor - half):
+        whole = (start >= first[:-1]) & (start + what.anchor + half <= first[1:])
+        _, at, n = np.unique(key(start[whole]), return_inverse=True, return_counts=True)
+        out[whole] |= n[at] > 1
     return out
 
 
@@ -182,16 +210,7 @@ def _answer(sent: pa.Table, what: Windows) -> pa.Table:
     size, anchor, low, high = (np.concatenate(p) for p in zip(*parts, strict=True))
     data = np.frombuffer(b"".join(map(_open, sent.column("strings").to_pylist())), np.uint8)
     offsets = np.concatenate(([0], np.cumsum(size, dtype=np.int64)))
-    # Half of a window's other units stand on one side of the minimiser at least. A string
-    # whose minimiser has the same neighbours nowhere else shares no window.
-    units = _string_units(data, offsets, what)
-    half = (what.size - what.anchor + 1) // 2
-    spans = SpanHash(data)
-    at, top = units.first[:-1] + anchor, len(units.starts) - 1
-    right, left = at + what.anchor - 1 + half, at - half
-    has_right, has_left = right < units.first[1:], left >= units.first[:-1]
-    keep = (low < high) | _shared(spans(units.starts[at], units.ends[np.minimum(right, top)]), has_right) \
-        | _shared(spans(units.starts[np.maximum(left, 0)], units.ends[at + what.anchor - 1]), has_left)
+    keep = (low < high) | _has_twin(data, offsets, anchor, what)
     kept = np.flatnonzero(keep)
     shard_of = np.repeat(np.arange(len(n)), n)[kept]
     number = kept - (np.cumsum(n) - n)[shard_of]
@@ -214,13 +233,6 @@ def _answer(sent: pa.Table, what: Windows) -> pa.Table:
                      "found": pa.array([spans_of(cut[k], cut[k + 1]) for k in full.tolist()], pa.binary())})
 
 
-def _string_units(data: np.ndarray, offsets: np.ndarray, what: Windows) -> Units:
-    if not what.of_words:
-        return Units.of_bytes(data, offsets)
-    starts, ends, first = words(data, offsets)
-    return Units(data, starts, ends, first)
-
-
 def _mark(docs: pa.Table, found: pa.Table, what: Windows, n_buckets: int) -> tuple[pa.Table, Units, np.ndarray]:
     """The shard's documents in order, their units, and which units a repeated window covers."""
     docs, units = _shard_units(docs, what)
