@@ -72,6 +72,12 @@ class Windows:
     def units(self, data: np.ndarray, offsets: np.ndarray) -> Units:
         return Units.of_words(data, offsets) if self.of_words else Units.of_bytes(data, offsets)
 
+    def count(self, data: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+        """The numbers of windows of packed strings of these sizes."""
+        if self.of_words:
+            sizes = np.diff(words(data, np.concatenate(([0], np.cumsum(sizes))))[2])
+        return sizes - self.size + 1
+
 
 @dataclass(frozen=True)
 class PackedRuns:
@@ -173,6 +179,15 @@ def _send(docs: pa.Table, what: Windows, n_buckets: int) -> pa.Table:
                      "strings": pa.array([r[3] for r in rows], pa.binary())})
 
 
+def _stretches(string: np.ndarray, place: np.ndarray, earliest: np.ndarray) -> tuple[np.ndarray, ...]:
+    """Windows in a row with the same answer as one stretch, with its length."""
+    by = np.lexsort((place, string))
+    string, place, earliest = string[by], place[by], earliest[by]
+    new = np.concatenate(([True], (string[1:] != string[:-1]) | (place[1:] != place[:-1] + 1) | (earliest[1:] != earliest[:-1])))
+    begin = np.flatnonzero(new[:len(string)])
+    return string[begin], place[begin], earliest[begin], np.diff(np.append(begin, len(string)))
+
+
 def _has_twin(data: np.ndarray, offsets: np.ndarray, anchor: np.ndarray, what: Windows) -> np.ndarray:
     """Which strings may share a window with another one.
 
@@ -210,24 +225,39 @@ def _answer(sent: pa.Table, what: Windows) -> pa.Table:
     size, anchor, low, high = (np.concatenate(p) for p in zip(*parts, strict=True))
     data = np.frombuffer(b"".join(map(_open, sent.column("strings").to_pylist())), np.uint8)
     offsets = np.concatenate(([0], np.cumsum(size, dtype=np.int64)))
-    keep = (low < high) | _has_twin(data, offsets, anchor, what)
-    kept = np.flatnonzero(keep)
-    shard_of = np.repeat(np.arange(len(n)), n)[kept]
-    number = kept - (np.cumsum(n) - n)[shard_of]
-    own = data[ranges(offsets[kept], size[kept].astype(np.int64))]
-    own_offsets = np.concatenate(([0], np.cumsum(size[kept], dtype=np.int64)))
-    string, place, earliest = what.classes(own, own_offsets, low[kept])
-    repeated = earliest < high[kept][string]
-    string, place, earliest = string[repeated], place[repeated], earliest[repeated]
-    by = np.lexsort((place, string))
-    string, place, earliest = string[by], place[by], earliest[by]
-    new = np.concatenate(([True], (string[1:] != string[:-1]) | (place[1:] != place[:-1] + 1) | (earliest[1:] != earliest[:-1])))
-    begin = np.flatnonzero(new[:len(string)])
-    length = np.diff(np.append(begin, len(string)))
-    string, place, earliest = string[begin], place[begin], earliest[begin]
-    cut = np.searchsorted(shard_of[string], np.arange(len(n) + 1))
+    # Equal strings from several shards are looked at once.
+    coded = pa.Array.from_buffers(pa.large_binary(), len(size), [None, pa.py_buffer(offsets), pa.py_buffer(data)]).dictionary_encode()
+    of = coded.indices.to_numpy()
+    first = np.unique(of, return_index=True)[1]
+    least, copies = np.full(len(first), NO_ID), np.bincount(of)
+    np.minimum.at(least, of, low)
+    distinct, distinct_offsets = flat_bytes(coded.dictionary)
+    twins = np.flatnonzero(_has_twin(distinct, distinct_offsets, anchor[first], what))
+    own_size = np.diff(distinct_offsets)[twins]
+    own_offsets = np.concatenate(([0], np.cumsum(own_size)))
+    string, place, earliest = what.classes(distinct[ranges(distinct_offsets[twins], own_size)], own_offsets, least[twins])
+    string = twins[string]
+    # All windows of a string without twins are held by its own documents only.
+    alone = (copies > 1) | (low < high)[first]
+    alone[twins] = False
+    alone = np.flatnonzero(alone)
+    n_windows = what.count(distinct[ranges(distinct_offsets[alone], np.diff(distinct_offsets)[alone])], np.diff(distinct_offsets)[alone])
+    string = np.concatenate((string, np.repeat(alone, n_windows)))
+    place = np.concatenate((place, ranges(np.zeros(len(alone), np.int64), n_windows)))
+    earliest = np.concatenate((earliest, np.repeat(least[alone], n_windows)))
+    string, place, earliest, length = _stretches(string, place, earliest)
+    # Back to the strings as the shards sent them.
+    sent_by = np.argsort(of, kind="stable")
+    copy = sent_by[ranges((np.cumsum(copies) - copies)[string], copies[string])]
+    place, earliest, length = (np.repeat(x, copies[string]) for x in (place, earliest, length))
+    repeated = np.flatnonzero(earliest < high[copy])
+    repeated = repeated[np.argsort(copy[repeated], kind="stable")]
+    copy, place, earliest, length = copy[repeated], place[repeated], earliest[repeated], length[repeated]
+    shard_of = np.repeat(np.arange(len(n)), n)[copy]
+    number = copy - (np.cumsum(n) - n)[shard_of]
+    cut = np.searchsorted(shard_of, np.arange(len(n) + 1))
     full = np.flatnonzero(np.diff(cut))
-    spans_of = lambda a, b: _squeeze(number[string[a:b]], place[a:b], length[a:b], earliest[a:b])
+    spans_of = lambda a, b: _squeeze(number[a:b], place[a:b], length[a:b], earliest[a:b])
     return pa.table({"shard": sent.column("shard").take(pa.array(full)), "bucket": sent.column("bucket").take(pa.array(full)),
                      "n": pa.array(np.diff(cut)[full], pa.int64()),
                      "found": pa.array([spans_of(cut[k], cut[k + 1]) for k in full.tolist()], pa.binary())})
