@@ -80,7 +80,7 @@ def _kept_bytes(docs: pa.Table, units: Units, covered: np.ndarray) -> pa.Table:
                      "kept": pa.array(kept, pa.binary())})
 
 
-def drop_repeated_bytes(docs: DataFrame, length: int = 50, anchor: int = 16) -> DataFrame:
+def drop_repeated_bytes(docs: DataFrame, length: int = 50, anchor: int = 12) -> DataFrame:
     """Every document without the bytes that any repeated string of ``length`` bytes covers.
 
     A string is repeated if it also starts in a document with a smaller
