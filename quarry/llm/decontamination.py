@@ -84,6 +84,8 @@ class ItemBlock:
         n = high - low
         query = np.repeat(np.arange(len(n)), n)
         word = order[ranges(low, n)]
+        if not len(word):
+            return np.zeros((0, 4), np.int64)
         # Hits one word apart in both texts belong to one match.
         slope = word - self.place[query]
         by = np.lexsort((word, slope, self.item[query]))
