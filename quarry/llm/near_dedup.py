@@ -133,7 +133,7 @@ def near_duplicates(docs: DataFrame, percent: int = 85, size: int = 5) -> DataFr
     """
     work_root(docs.sparkSession)
     rows = _sketches(docs, size).checkpoint()
-    nodes = (rows.where("node is not null and doc_id is not null").groupBy("node", "signature")
+    nodes = (rows.where("node is not null and doc_id is not null").groupBy("node", "signature", "n_shingles")
              .agg(F.min("doc_id").alias("doc_id")).checkpoint())
     index = _index(nodes)
     shared = (index.groupBy("key").agg(F.min("node").alias("least"), F.max("node").alias("most"))
@@ -141,7 +141,7 @@ def near_duplicates(docs: DataFrame, percent: int = 85, size: int = 5) -> DataFr
     members = index.join(shared, "key").checkpoint()
     links = _confirmed(members.where("node != least").select(F.col("least").alias("a"), F.col("node").alias("b")).distinct(),
                        nodes, docs, size, percent)
-    across = _across(members, _with_roots(members, components(links)))
+    across = _across(_with_roots(members, components(links)), nodes, percent)
     if not across.isEmpty():
         links = links.unionAll(_confirmed(across, nodes, docs, size, percent))
     roots = _with_roots(rows, components(links))
@@ -159,19 +159,27 @@ def _with_roots(rows: DataFrame, roots: DataFrame) -> DataFrame:
     return rows.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
 
 
-def _across(members: DataFrame, grouped: DataFrame) -> DataFrame:
-    """All pairs that share a key and are in different groups.
+def _across(grouped: DataFrame, nodes: DataFrame, percent: int) -> DataFrame:
+    """All pairs that share a key, are in different groups and near enough in size to be alike.
 
     Keys with one group are left out first, then pairs of groups are formed,
     and only those are expanded to their members.
     """
+    def fit(a: str, b: str) -> Column:
+        return 100 * F.col(a) >= percent * F.col(b)
+
     open_ = (grouped.groupBy("key").agg(F.min("root").alias("low"), F.max("root").alias("high"))
              .where("low < high").select("key"))
-    inside = grouped.join(open_, "key").select("key", "root", "node").checkpoint()
-    groups = inside.select("key", "root").distinct()
-    pairs = groups.join(groups.select("key", F.col("root").alias("other")), "key").where("root < other")
-    return (pairs.join(inside.withColumnRenamed("node", "a"), ["key", "root"])
-            .join(inside.select("key", F.col("root").alias("other"), F.col("node").alias("b")), ["key", "other"])
+    inside = (grouped.join(open_, "key").join(nodes.select("node", "n_shingles"), "node")
+              .select("key", "root", "node", "n_shingles").checkpoint())
+    groups = inside.groupBy("key", "root").agg(F.min("n_shingles").alias("low"), F.max("n_shingles").alias("high")).checkpoint()
+    others = groups.select(F.col("key").alias("same_key"), F.col("root").alias("other"),
+                           F.col("low").alias("other_low"), F.col("high").alias("other_high"))
+    pairs = groups.join(others, (F.col("key") == F.col("same_key")) & (F.col("root") < F.col("other"))
+                        & fit("high", "other_low") & fit("other_high", "low")).select("key", "root", "other")
+    left = inside.select("key", "root", F.col("node").alias("a"), F.col("n_shingles").alias("n_a"))
+    right = inside.select("key", F.col("root").alias("other"), F.col("node").alias("b"), F.col("n_shingles").alias("n_b"))
+    return (pairs.join(left, ["key", "root"]).join(right, ["key", "other"]).where(fit("n_a", "n_b") & fit("n_b", "n_a"))
             .select("a", "b").distinct().checkpoint())
 
 
