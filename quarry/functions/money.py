@@ -30,10 +30,20 @@ def money_sum(value) -> Column:
 
 
 def ratio_pct(part, whole, scale: int = 2, type_: str = "decimal(5,2)") -> Column:
-    """``100 * part / whole`` rounded half up; NULL when ``whole`` is 0 or NULL."""
-    p = as_col(part).cast("decimal(38,2)")
-    w = as_col(whole).cast("decimal(38,2)")
-    return F.round(F.try_divide(p * 100, F.nullif(w, F.lit(0))), scale).cast(type_)
+    """``100 * part / whole`` rounded half up; NULL when ``whole`` is 0 or NULL.
+
+    Both are taken in hundredths. A decimal division would round its quotient
+    before it is rounded to ``scale``, so whole units are counted instead:
+    dividing twice the scaled part plus the whole by twice the whole, without
+    its remainder, rounds once.
+    """
+    def whole_number(value) -> Column:
+        return (as_col(value).cast("decimal(22,2)") * 100).cast("decimal(24,0)")
+
+    p, w = whole_number(part), F.nullif(whole_number(whole), F.lit(0))
+    above = F.abs(p) * F.lit(2 * 100 * 10 ** scale) + F.abs(w)
+    units = (above - above % (F.abs(w) * 2)) / (F.abs(w) * 2)
+    return (units.cast("decimal(38,6)") * F.signum(p) * F.signum(w) / 10 ** scale).cast(type_)
 
 
 def percent(part, whole) -> Column:

@@ -1,13 +1,8 @@
-"""Joins with an explicit NULL and size policy."""
+"""Joins with an explicit NULL policy."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
-
-# Largest row count that bounded_broadcast will replicate to every task.
-BROADCAST_MAX_ROWS = 1_000_000
-
 
 def join(left: DataFrame, right: DataFrame, on, how: str = "inner") -> DataFrame:
     """Equi-join. ``on`` is a column name list (key kept once) or a condition
@@ -27,15 +22,3 @@ def anti_join(left: DataFrame, right: DataFrame, on) -> DataFrame:
 def semi_join(left: DataFrame, right: DataFrame, on) -> DataFrame:
     """Rows of ``left`` with at least one match, each once."""
     return left.join(right, on, "left_semi")
-
-
-def bounded_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """``df`` marked for broadcast only when its row count is within ``max_rows``.
-
-    Use it for dimension tables whose size does not grow with the facts
-    (products, airline codes). The count runs on the pruned dimension alone;
-    beyond the bound the join falls back to a shuffle join, where adaptive
-    execution can still pick a broadcast from runtime sizes.
-    """
-    return F.broadcast(df) if df.count() <= max_rows else df
-

@@ -62,6 +62,9 @@ def drop_nulls(df: DataFrame, subset: Iterable[str] | None = None) -> DataFrame:
 
 
 def sample_rows(df: DataFrame, fraction: float, seed: int) -> DataFrame:
-    """Seeded Bernoulli sample: each row kept independently with probability
-    ``fraction``. The same seed and input partitioning give the same rows."""
-    return df.sample(withReplacement=False, fraction=fraction, seed=seed)
+    """Seeded Bernoulli sample of rows read from Parquet files: each row kept
+    independently with probability ``fraction``. A hash of the seed, the
+    file's name and the row's place in it decides, so the same seed and files
+    give the same rows however the files are split into tasks."""
+    draw = F.xxhash64(F.lit(seed), "_metadata.file_name", "_metadata.row_index")
+    return df.filter(F.pmod(draw, F.lit(1 << 32)) < F.lit(int(fraction * (1 << 32))))

@@ -30,7 +30,7 @@ def top_k_per_group(df: DataFrame, keys: Sequence[str], order: Sequence[Column],
 
 
 def global_rank(df: DataFrame, value: str, descending: bool = True,
-                rank_col: str = "rank", partitions: int | None = None,
+                rank_col: str = "rank", slices: int = 256,
                 relative_error: float = 0.001) -> DataFrame:
     """``rank()`` of the numeric column ``value`` over the whole table (gaps
     after ties), without moving the table into one task as an unpartitioned
@@ -38,8 +38,8 @@ def global_rank(df: DataFrame, value: str, descending: bool = True,
 
     Rows are counted per distinct value, so a value shared by a third of the
     rows is one row from here on. The distinct values are cut into
-    ``partitions`` slices at approximate quantiles (``partitions - 1``
-    boundaries, the only data that reaches the driver) and ranked inside
+    ``slices`` at approximate quantiles (``slices - 1`` boundaries, the only
+    data that reaches the driver, in one literal array) and ranked inside
     their slice; a slice's offset is the number of rows in the slices before
     it, computed over one row per slice. The slice of a value is a fixed
     expression of the value, so any recomputation after a lost executor
@@ -54,13 +54,11 @@ def global_rank(df: DataFrame, value: str, descending: bool = True,
     spark = df.sparkSession
     work_root(spark)
     df = df.checkpoint(eager=True)
-    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     counts = df.groupBy(value).agg(F.count(F.lit(1)).alias("_n"))
-    probs = [i / n for i in range(1, n)]
+    probs = [i / slices for i in range(1, slices)]
     bounds = sorted(set(counts.approxQuantile(value, probs, relative_error))) if probs else []
     v = F.col(value).cast("double")
-    below = sum((F.when(v > F.lit(b), 1).otherwise(0) for b in bounds), F.lit(0))
-    ascending_slice = below if bounds else F.lit(0)
+    ascending_slice = F.size(F.filter(F.lit(bounds), lambda b: v > b)) if bounds else F.lit(0)
     slice_expr = (F.lit(len(bounds)) - ascending_slice) if descending else ascending_slice
     slice_expr = F.when(F.col(value).isNull(), F.lit(len(bounds) + 1)).otherwise(slice_expr)
     key = F.col(value).desc_nulls_last() if descending else F.col(value).asc_nulls_last()

@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quarry.functions import percent, ratio_pct
-from quarry.operators.joins import bounded_broadcast
 from quarry.tables import read_table
 
 
@@ -43,8 +42,8 @@ def airline_average_delay(flights: DataFrame, airlines: DataFrame) -> DataFrame:
     name. Flights are averaged per code first; the fixed-size airline table
     joins the aggregated rows."""
     per_code = flights.groupBy("airline").agg(F.avg("departure_delay").alias("departure_delay"))
-    names = bounded_broadcast(airlines.select(F.col("code").alias("airline"),
-                                              F.col("description").alias("name")))
+    names = airlines.select(F.col("code").alias("airline"),
+                            F.col("description").alias("name"))
     return (per_code.join(names, "airline")
             .select("airline", "name", "departure_delay")
             .orderBy(F.col("departure_delay").desc()))
@@ -58,8 +57,8 @@ def airline_on_time_rate(flights: DataFrame, airlines: DataFrame) -> DataFrame:
     per_code = flown.groupBy("airline").agg(
         F.count(F.lit(1)).alias("flights"),
         F.count_if(F.col("departure_delay") <= 0).alias("on_time"))
-    names = bounded_broadcast(airlines.select(F.col("code").alias("airline"),
-                                              F.col("description").alias("name")))
+    names = airlines.select(F.col("code").alias("airline"),
+                            F.col("description").alias("name"))
     return (per_code.join(names, "airline")
             .select("airline", "name", "flights", "on_time",
                     ratio_pct(F.col("on_time"), F.col("flights")).alias("on_time_pct")))

@@ -8,6 +8,7 @@ Incidents arrive as text: dates as ``MM/dd/yyyy hh:mm:ss AM``, flags as
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -132,16 +133,24 @@ def upsert_incident_batch(current: DataFrame | None, batch: DataFrame) -> DataFr
 
 def apply_incident_batches(spark: SparkSession, batches: list[DataFrame], table_dir: str
                            ) -> DataFrame:
-    """Upsert each batch, in order, into a current-incidents table kept under
-    ``table_dir``. Each merge writes a new version folder (``v0001``...), so a
-    version is never overwritten while it is being read, and the last version
-    is the table."""
-    current = None
-    for i, batch in enumerate(batches, start=1):
-        path = f"{table_dir}/v{i:04d}"
+    """Upsert each batch into the current-incidents table kept under ``table_dir``.
+
+    Each merge writes a new version folder (``version=1``...), so a version is
+    never overwritten while it is being read; the last one is the table, and a
+    later call goes on from it."""
+    try:
+        last = spark.read.parquet(table_dir).select(F.max("version")).first()[0] or 0
+    except AnalysisException as missing:
+        if missing.getCondition() != "PATH_NOT_FOUND":
+            raise
+        last = 0
+    path = f"{table_dir}/version={last}"
+    for batch in batches:
+        current = spark.read.parquet(path) if last else None
+        last += 1
+        path = f"{table_dir}/version={last}"
         upsert_incident_batch(current, batch).write.mode("overwrite").parquet(path)
-        current = spark.read.parquet(path)
-    return current
+    return spark.read.parquet(path)
 
 
 # ---------------------------------------------------------------------------
@@ -162,7 +171,8 @@ def monthly_incidents_by_type_job(spark: SparkSession, export_path: str, out_dir
     result = monthly_incidents_by_type(read_incident_export(spark, export_path))
     write_format(result, out_dir, "tsv", codec="gzip", files=2, mode="overwrite",
                  order=[F.col("month").asc(), F.col("count").desc()])
-    return read_delimited(spark, out_dir, schema=MONTHLY_DDL, sep="\t")
+    return read_delimited(spark, out_dir, schema=MONTHLY_DDL, sep="\t").orderBy(
+        F.col("month").asc(), F.col("count").desc())
 
 
 def top_incident_types_job(spark: SparkSession, export_path: str, out_dir: str,
@@ -195,6 +205,10 @@ def run_incident_location_monthly_trend(spark: SparkSession, data_dir: str) -> D
 
 
 def run_latest_incident_versions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The whole incident table applied as one batch to an empty current table."""
+    """The whole incident table applied in two batches, the second by a call of its
+    own that goes on from the table the first one left."""
     incidents = read_table(spark, data_dir, "crime_incidents")
-    return apply_incident_batches(spark, [incidents], new_work_dir(spark, "current_incidents"))
+    half = F.pmod(F.xxhash64("id", "updated_on"), F.lit(2))
+    table = new_work_dir(spark, "current_incidents")
+    apply_incident_batches(spark, [incidents.filter(half == 0)], table)
+    return apply_incident_batches(spark, [incidents.filter(half == 1)], table)

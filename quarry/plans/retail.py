@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from quarry.functions import (code_points_prefix, date_from_epoch, delimited_line,
                               join_strict, money_sum, month_key, ratio_pct, text_to_epoch)
-from quarry.operators.joins import anti_join, bounded_broadcast, semi_join
+from quarry.operators.joins import anti_join, semi_join
 from quarry.operators.ordering import preview, top_k
 from quarry.operators.windows import global_rank, top_k_per_group
 from quarry.plans.common import (CLOSED_STATUSES, CUSTOMER_COLUMNS, ITEM_COLUMNS,
@@ -59,7 +59,7 @@ def daily_product_revenue(orders: DataFrame, items: DataFrame, products: DataFra
     shuffle on the order id.
     """
     lines = _lines_of_orders(with_status(orders, statuses), items).filter(F.col("day").isNotNull())
-    prods = bounded_broadcast(products.select("product_id", "product_name"))
+    prods = products.select("product_id", "product_name")
     result = (lines.join(prods, lines.order_item_product_id == prods.product_id)
               .groupBy(F.col("day").alias("order_date"), "product_name")
               .agg(money_sum("amount").alias("daily_revenue")))
@@ -73,17 +73,20 @@ def daily_revenue_by_product_id(orders: DataFrame, items: DataFrame,
     included) or only orders with a listed status."""
     if statuses is not None:
         orders = with_status(orders, statuses)
+    return _daily_by_product(orders, items).orderBy(F.col("order_date").asc(), F.col("revenue").desc())
+
+
+def _daily_by_product(orders: DataFrame, items: DataFrame) -> DataFrame:
     return (_lines_of_orders(orders, items).filter(F.col("day").isNotNull())
             .groupBy(F.col("day").alias("order_date"),
                      F.col("order_item_product_id").alias("product_id"))
-            .agg(money_sum("amount").alias("revenue"))
-            .orderBy(F.col("order_date").asc(), F.col("revenue").desc()))
+            .agg(money_sum("amount").alias("revenue")))
 
 
 def top_products_per_day(orders: DataFrame, items: DataFrame, n: int = 5) -> DataFrame:
     """The products ranked at most ``n`` by revenue on each order date (rank
     with gaps, so ties can give more than n rows)."""
-    daily = daily_revenue_by_product_id(orders, items)
+    daily = _daily_by_product(orders, items)
     return top_k_per_group(daily, ["order_date"], [F.col("revenue").desc()], n, "rank")
 
 
@@ -91,7 +94,7 @@ def category_monthly_revenue(orders: DataFrame, items: DataFrame, products: Data
                              statuses: Sequence[str] = CLOSED_STATUSES) -> DataFrame:
     """Revenue and distinct order count per month and product category."""
     lines = _lines_of_orders(with_status(orders, statuses), items).filter(F.col("day").isNotNull())
-    prods = bounded_broadcast(products.select("product_id", "product_category_id"))
+    prods = products.select("product_id", "product_category_id")
     return (lines.join(prods, lines.order_item_product_id == prods.product_id)
             .groupBy(month_key("day").alias("month"), "product_category_id")
             .agg(money_sum("amount").alias("revenue"),
@@ -106,7 +109,7 @@ def product_share_in_category(items: DataFrame, products: DataFrame) -> DataFram
     per_product = (with_amount(lines.dropDuplicates())
                    .groupBy("order_item_product_id")
                    .agg(money_sum("amount").alias("revenue")))
-    prods = bounded_broadcast(products.select("product_id", "product_category_id"))
+    prods = products.select("product_id", "product_category_id")
     joined = per_product.join(prods, per_product.order_item_product_id == prods.product_id)
     cat_total = F.sum("revenue").over(Window.partitionBy("product_category_id"))
     return joined.select("product_id", "product_category_id", "revenue",
@@ -120,7 +123,7 @@ def top_products_by_revenue(items: DataFrame, products: DataFrame, k: int = 10)
     per_product = (with_amount(lines.dropDuplicates())
                    .groupBy(F.col("order_item_product_id").alias("product_id"))
                    .agg(money_sum("amount").alias("revenue")))
-    known = semi_join(per_product, bounded_broadcast(products.select("product_id")),
+    known = semi_join(per_product, products.select("product_id"),
                       "product_id")
     return top_k(known, [F.col("revenue").desc(), F.col("product_id").asc()], k)
 
@@ -229,18 +232,20 @@ def customer_order_reconciliation(customers: DataFrame, orders: DataFrame) -> Da
     Customers are distinct, so the full outer join is the union of an inner
     join and two anti joins. Spark can split a skewed partition of those join
     types (a customer holding a third of the orders) but not of a full outer
-    join; the customers-without-orders side tests against the distinct
+    join, and only while nothing stands between the shuffle and the join: orders
+    are therefore tested against the raw customers, whose repeats a semi or anti
+    join ignores. The customers-without-orders side tests against the distinct
     ordering customer ids, which collapse a busy customer per task.
     """
     c = distinct_customers(customers, ["customer_id"])
     o = distinct_orders(orders, ["order_id", "order_customer_id"])
-    matched = (o.join(c, o.order_customer_id == c.customer_id)
-               .select("customer_id", "order_id", "order_customer_id"))
+    known = customers.select(F.col("customer_id").alias("order_customer_id"))
+    matched = semi_join(o, known, "order_customer_id").select(
+        F.col("order_customer_id").alias("customer_id"), "order_id", "order_customer_id")
     ordering = o.select(F.col("order_customer_id").alias("customer_id")).distinct()
     without_orders = (anti_join(c, ordering, "customer_id")
                       .select("customer_id", F.lit(None).cast("bigint").alias("order_id"),
                               F.lit(None).cast("bigint").alias("order_customer_id")))
-    known = c.select(F.col("customer_id").alias("order_customer_id"))
     unknown_customer = (anti_join(o, known, "order_customer_id")
                         .select(F.lit(None).cast("bigint").alias("customer_id"), "order_id",
                                 "order_customer_id"))
@@ -433,11 +438,11 @@ def customer_lifetime_revenue(orders: DataFrame, items: DataFrame, customers: Da
                               statuses: Sequence[str] = CLOSED_STATUSES) -> DataFrame:
     """Per known customer with an order of a listed status: order count,
     revenue (0.00 without lines), first and last order dates and the revenue
-    rank over all customers, computed without a single-task window."""
+    rank over all customers, computed without a single-task window. Orders are
+    summed per customer before unknown customers are dropped, so a busy customer
+    is one row by then."""
     o = with_day(distinct_orders(with_status(orders, statuses),
                                  ["order_id", "order_customer_id", "order_date"]))
-    o = semi_join(o, distinct_customers(customers, ["customer_id"]).select(
-        F.col("customer_id").alias("order_customer_id")), "order_customer_id")
     totals = _order_totals(items)
     per_order = o.join(totals, o.order_id == totals.order_item_order_id, "left")
     per_customer = (per_order.groupBy(F.col("order_customer_id").alias("customer_id"))
@@ -446,7 +451,8 @@ def customer_lifetime_revenue(orders: DataFrame, items: DataFrame, customers: Da
                          .alias("revenue"),
                          F.min("day").alias("first_order_date"),
                          F.max("day").alias("last_order_date")))
-    return global_rank(per_customer, "revenue", descending=True, rank_col="revenue_rank")
+    known = semi_join(per_customer, customers.select("customer_id"), "customer_id")
+    return global_rank(known, "revenue", descending=True, rank_col="revenue_rank")
 
 
 # ---------------------------------------------------------------------------
@@ -487,9 +493,10 @@ def category_price_profile(products: DataFrame) -> DataFrame:
               .withColumn("price", F.col("product_price").cast("decimal(18,2)")))
     w = Window.partitionBy("product_category_id").orderBy(F.col("price").desc(),
                                                           F.col("product_id").asc())
+    by_price = Window.partitionBy("product_category_id").orderBy(F.col("price").desc())
     return priced.select(
         "product_id", "product_category_id", "product_name", "price",
-        F.rank().over(w).alias("price_rank"),
+        F.rank().over(by_price).alias("price_rank"),
         F.greatest("price", F.coalesce(F.lag("price", 1).over(w), F.col("price")))
         .alias("two_row_max"),
         (F.max("price").over(Window.partitionBy("product_category_id")) - F.col("price"))
@@ -504,15 +511,15 @@ def department_salary_profile(customers: DataFrame) -> DataFrame:
     """Window profile of a stand-in staff table: one employee per distinct
     customer, department = id mod 10, salary = (zipcode mod 40) * 500 + 2000.
     Per employee: department total, min, max, mean, share, neighbours, first
-    and last salary, rank, dense rank and row number, ordered by salary
-    descending then employee id.
+    and last salary and row number, ordered by salary descending then employee
+    id, and rank and dense rank by salary.
 
     Ten departments would put each department's ordered window in one task,
     so the order is cut into slices of (department, salary, employee id
     range); each slice is numbered in its own task, and one summary row per
     slice carries the offsets and the neighbouring salaries across slice
-    edges and gives the department totals. The order has no ties (employee
-    ids are unique), so rank, dense rank and row number coincide. The
+    edges and gives the department totals. Equal salaries share a rank: one more
+    than the employees (dense: the salaries) above it. The
     numbered rows feed three branches, so they are checkpointed once to the
     shared checkpoint folder (keeping their partitioning); only summary rows
     shuffle after that.
@@ -533,10 +540,14 @@ def department_salary_profile(customers: DataFrame) -> DataFrame:
     summary = positioned.filter(F.col("_p") == 1).select(*slice_keys, "salary", "_n")
     w = Window.partitionBy("department_id").orderBy(F.col("salary").desc_nulls_last(),
                                                     F.col("_slice"))
+    by_salary = Window.partitionBy("department_id").orderBy(-F.col("_skey"))
     slices = summary.select(
         *slice_keys,
         F.coalesce(F.sum("_n").over(w.rowsBetween(Window.unboundedPreceding, -1)),
                    F.lit(0)).alias("_offset"),
+        F.coalesce(F.sum("_n").over(by_salary.rangeBetween(Window.unboundedPreceding, -1)),
+                   F.lit(0)).alias("_above"),
+        F.dense_rank().over(by_salary).alias("_dense"),
         F.lag("salary").over(w).alias("_prev"), F.lead("salary").over(w).alias("_next"),
         F.lead("_n").over(w).alias("_next_n"), F.lead("salary", 2).over(w).alias("_next2"))
     paid = F.when(F.col("salary").isNotNull(), F.col("_n"))
@@ -560,7 +571,7 @@ def department_salary_profile(customers: DataFrame) -> DataFrame:
         F.col("dept_max").alias("first_salary"),
         F.when(F.col("_nulls") > 0, F.lit(None).cast("bigint"))
         .otherwise(F.col("dept_min")).alias("last_salary"),
-        position.alias("salary_rank"), position.alias("salary_dense_rank"),
+        (F.col("_above") + 1).cast("int").alias("salary_rank"), F.col("_dense").cast("int").alias("salary_dense_rank"),
         position.alias("row_num"))
 
 

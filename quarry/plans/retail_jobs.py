@@ -46,7 +46,7 @@ def frequent_customers_job(orders: DataFrame, customers: DataFrame, out_dir: str
     result = R.frequent_customers(orders, customers, status, threshold)
     write_format(result, out_dir, "json", mode="overwrite")
     return _read_back(orders.sparkSession, out_dir, "json",
-                      "customer_id bigint, customer_fname string, count bigint")
+                      "customer_id bigint, customer_fname string, count bigint").orderBy("count")
 
 
 def category_max_price_job(spark: SparkSession, products_path: str, out_dir: str,
@@ -108,7 +108,7 @@ def pending_orders_per_day_job(orders: DataFrame, work_dir: str,
     result = R.pending_orders_per_day(epoch, status, month)
     out = f"{work_dir}/pending_orders_per_day"
     write_format(result, out, "json", mode="overwrite")
-    return _read_back(orders.sparkSession, out, "json", "order_date date, pending_orders bigint")
+    return _read_back(orders.sparkSession, out, "json", "order_date date, pending_orders bigint").orderBy("order_date")
 
 
 def customer_orders_in_year_job(spark: SparkSession, orders_avro: str, customers_avro: str,
@@ -140,10 +140,12 @@ def large_orders_job(spark: SparkSession, orders_tsv: str, items_tsv: str,
 
 def customers_by_name_job(customers: DataFrame, out_dir: str, pattern: str = "Rich"
                           ) -> DataFrame:
-    """Matching customers as plain text lines, ordered by city."""
+    """Matching customers as plain text lines, ordered by city, which follows
+    each line's last colon."""
     result = R.customers_by_name(customers, pattern)
     write_lines(result, out_dir, F.col("line"), mode="overwrite")
-    return read_lines_back(customers.sparkSession, out_dir)
+    return read_lines_back(customers.sparkSession, out_dir).orderBy(
+        F.substring_index("line", ":", -1).asc_nulls_first())
 
 
 def customers_per_state_job(customers: DataFrame, work_dir: str,
@@ -264,10 +266,10 @@ def inactive_customers_job(spark: SparkSession, customers_file: str, orders: Dat
     R.inactive_customers(customers, orders).write.mode("overwrite").parquet(result_dir)
     rows = spark.read.parquet(result_dir)
     line = F.concat_ws(", ", "customer_lname", "customer_fname")
+    by_name = [F.col("customer_lname").asc_nulls_first(), F.col("customer_fname").asc_nulls_first()]
     write_lines(rows, f"{work_dir}/inactive_customers", line, files=1,
-                order=[F.col("customer_lname").asc_nulls_first(),
-                       F.col("customer_fname").asc_nulls_first()], mode="overwrite")
-    return rows
+                order=by_name, mode="overwrite")
+    return rows.orderBy(*by_name)
 
 
 def _load_text_tables(spark: SparkSession, work_dir: str, files: dict[str, tuple[str, str]]
@@ -319,9 +321,10 @@ def daily_product_revenue_job(spark: SparkSession, orders_csv: str, items_csv: s
     """The daily product revenue pipeline over catalog tables.
 
     Orders and lines are loaded into text tables and copied into ORC tables;
-    products come from a delimited file beside them. The result is appended
-    into a declared result table and also saved as a new table, which is
-    returned ordered by date, then revenue descending.
+    products come from a delimited file beside them. The result is saved as a
+    new table, which is returned ordered by date, then revenue descending, and
+    inserted into a declared result table. Both replace what an earlier run
+    left in ``work_dir``.
     """
     orders = retail_text_tables_to_orc_job(spark, orders_csv, items_csv, work_dir, database)
     items = spark.table(f"{database}.order_items")
@@ -332,10 +335,9 @@ def daily_product_revenue_job(spark: SparkSession, orders_csv: str, items_csv: s
                                 "order_date date, product_name string, "
                                 "daily_revenue decimal(18,2)",
                                 f"{work_dir}/tables/daily_revenue", "orc")
-    catalog.insert_into(result, declared)
     saved = f"{database}.daily_product_revenue"
-    catalog.save_table(spark.table(declared), saved,
-                       f"{work_dir}/tables/daily_product_revenue", "parquet")
+    catalog.save_table(result, saved, f"{work_dir}/tables/daily_product_revenue", "parquet")
+    catalog.insert_into(spark.table(saved), declared, overwrite=True)
     return (spark.table(saved)
             .orderBy(F.col("order_date").asc(), F.col("daily_revenue").desc()))
 

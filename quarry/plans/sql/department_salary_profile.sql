@@ -13,8 +13,9 @@ SELECT employee_id, department_id, salary,
   lag(salary, 1) OVER w AS prev_salary,
   first_value(salary) OVER (w ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING) AS first_salary,
   last_value(salary) OVER (w ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING) AS last_salary,
-  rank() OVER w::INTEGER AS salary_rank, dense_rank() OVER w::INTEGER AS salary_dense_rank,
+  rank() OVER r::INTEGER AS salary_rank, dense_rank() OVER r::INTEGER AS salary_dense_rank,
   row_number() OVER w::INTEGER AS row_num
 FROM s
 WINDOW d AS (PARTITION BY department_id),
+       r AS (PARTITION BY department_id ORDER BY salary DESC),
        w AS (PARTITION BY department_id ORDER BY salary DESC, employee_id ASC)

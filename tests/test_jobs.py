@@ -349,3 +349,58 @@ def test_ticker_daily_change_ties_gaps_and_zero_close(spark):
                    ("AA", "2024-01-05"): (0.0, 12.0, -100.0),
                    ("AA", "2024-01-08"): (3.0, 0.0, None),
                    ("BB", "2024-01-04"): (4.0, None, None)}
+
+
+def test_flagship_rerun_in_the_same_folder_leaves_one_copy(spark, tmp_dir):
+    d = data_dir("0.001")
+    paths = {}
+    for name in ("shop_orders", "shop_order_items", "shop_products"):
+        paths[name] = os.path.join(tmp_dir, name)
+        write_format(read_table(spark, d, name), paths[name], "csv")
+    run = lambda: J.daily_product_revenue_job(spark, paths["shop_orders"], paths["shop_order_items"], paths["shop_products"],
+                                              os.path.join(tmp_dir, "work"), "rerun_db").collect()
+    first = run()
+    assert first and run() == first
+    assert spark.table("rerun_db.daily_revenue").count() == len(first)
+
+
+def test_incident_upsert_goes_on_from_its_table(spark, tmp_dir):
+    incidents = read_table(spark, data_dir("odd"), "crime_incidents")
+    parts = incidents.randomSplit([0.5, 0.5], 5)
+    table = os.path.join(tmp_dir, "current")
+    for batch in (parts[1], parts[0], parts[0]):
+        current = I.apply_incident_batches(spark, [batch], table)
+    assert spark_rows(current) == spark_rows(I.latest_versions(incidents))
+
+
+def test_sample_does_not_depend_on_file_splits(spark):
+    area = lambda: area_crime_sample(read_table(spark, data_dir("0.01"), "area_crime"), 0.1, 7)
+    expected = spark_rows(area())
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "64k")
+    try:
+        assert spark_rows(area()) == expected
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+
+
+def test_rows_come_back_in_order_from_several_files(spark, tmp_dir):
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        d = data_dir("0.01")
+        customers, orders = read_table(spark, d, "shop_customers"), read_table(spark, d, "shop_orders")
+        counts = [r["count"] for r in J.frequent_customers_job(orders, customers, os.path.join(tmp_dir, "f")).collect()]
+        assert len(set(counts)) > 1 and counts == sorted(counts)
+        cities = [r.line.rpartition(":")[2] for r in J.customers_by_name_job(customers, os.path.join(tmp_dir, "n")).collect()
+                  if r.line]
+        assert cities == sorted(cities)
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+
+
+def test_equal_prices_and_salaries_share_a_rank(spark):
+    products = spark.createDataFrame([(1, 1, "a", 5.0), (2, 1, "b", 5.0), (3, 1, "c", 4.0)],
+                                     "product_id long, product_category_id int, product_name string, product_price float")
+    assert {r.product_id: r.price_rank for r in R.category_price_profile(products).collect()} == {1: 1, 2: 1, 3: 3}
+    staff = spark.createDataFrame([(10, "00039"), (20, "00039"), (30, "00001")], "customer_id long, customer_zipcode string")
+    got = {r.employee_id: (r.salary_rank, r.salary_dense_rank, r.row_num) for r in R.department_salary_profile(staff).collect()}
+    assert got == {10: (1, 1, 1), 20: (1, 1, 2), 30: (3, 2, 3)}

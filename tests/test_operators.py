@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from quarry.functions import cents, iso_day, join_strict, month_key, ratio_pct, try_int, us_day
 from quarry.operators.aggregates import (band_rates, crosstab, describe_columns,
                                          group_collect_sorted, share_of_total, vector_sum)
-from quarry.operators.joins import anti_join, bounded_broadcast
+from quarry.operators.joins import anti_join
 from quarry.operators.ordering import top_k
 from quarry.operators.rows import cast_columns, filter_like
 from quarry.operators.windows import global_rank, split_lag, top_k_per_group
@@ -53,7 +53,6 @@ def test_joins_with_null_and_unmatched_keys(spark):
     assert left.join(right, on, "right").count() == 4
     assert left.join(right, on, "full").count() == 6
     assert anti_join(left, right, "k").count() == 2
-    assert bounded_broadcast(right, max_rows=2).count() == 4
 
 
 def test_band_rates_edges_and_empty_bands(spark):
@@ -152,7 +151,7 @@ def test_global_rank_matches_brute_force(spark):
     rnd = random.Random(5)
     rows = [(i, rnd.choice([None, 0, 1, 2, 2, 3, 5, 8, 8, 8])) for i in range(300)]
     df = spark.createDataFrame(rows, "id int, v int")
-    got = {r.id: r.rk for r in global_rank(df, "v", True, "rk", partitions=7).collect()}
+    got = {r.id: r.rk for r in global_rank(df, "v", True, "rk", slices=7).collect()}
     values = [v for _, v in rows]
     for i, v in rows:
         if v is None:
@@ -160,7 +159,7 @@ def test_global_rank_matches_brute_force(spark):
         else:
             expected = 1 + sum(1 for x in values if x is not None and x > v)
         assert got[i] == expected
-    asc = {r.id: r.rk for r in global_rank(df, "v", False, "rk", partitions=3).collect()}
+    asc = {r.id: r.rk for r in global_rank(df, "v", False, "rk", slices=3).collect()}
     assert asc[next(i for i, v in rows if v == 0)] == 1
 
 
@@ -240,3 +239,20 @@ def test_us_timestamp_ignores_session_zone(spark):
         spark.conf.set("spark.sql.session.timeZone", previous)
     assert got == [dt.datetime(2016, 3, 13, 2, 30), dt.datetime(2016, 12, 31, 0, 5, 9),
                    dt.datetime(2016, 12, 31, 12, 5, 9), None, None]
+
+
+def test_percentages_round_once(spark):
+    df = spark.createDataFrame([(1, 20001), (1, 20000), (1, 800), (-1, 800), (2, 3), (1, 0)], "a long, b long")
+    got = [r.p for r in df.select(ratio_pct(F.col("a"), F.col("b")).alias("p")).collect()]
+    assert [None if p is None else str(p) for p in got] == ["0.00", "0.01", "0.13", "-0.13", "66.67", None]
+
+
+def test_whole_table_rank_ignores_the_partition_count(spark):
+    df = spark.range(3000).selectExpr("id", "cast(id % 700 as double) v")
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    expected = {r.id: r.rk for r in global_rank(df, "v", True, "rk").collect()}
+    spark.conf.set("spark.sql.shuffle.partitions", "1000")
+    try:
+        assert {r.id: r.rk for r in global_rank(df, "v", True, "rk").collect()} == expected
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
