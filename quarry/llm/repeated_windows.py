@@ -169,7 +169,7 @@ def _send(docs: pa.Table, what: Windows, n_buckets: int) -> pa.Table:
     size = units.ends[(runs.begin + runs.count + what.size - 2)[runs.example]] - start if len(runs.example) else start
     order, first = _by_bucket(runs)
     rows = []
-    for a, b in zip(first.tolist(), [*first[1:].tolist(), len(order)], strict=True):
+    for a, b in zip(first.tolist(), np.append(first, len(order))[1:].tolist(), strict=True):
         own = order[a:b]
         rows.append((int(runs.bucket[own[0]]), len(own), _squeeze(
             size[own].astype(np.int32), runs.anchor[own].astype(np.int32), np.diff(low[own], prepend=0),
