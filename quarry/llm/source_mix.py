@@ -161,14 +161,16 @@ def mix_sources(docs: DataFrame, weights: Sequence[float] = (3, 1, 2), share: fl
     known = sizes.join(sources.withColumnRenamed("source", "_source"), F.col("source").eqNullSafe(F.col("_source"))).select(
         "key", "doc_id", "size", "source_no", "source_size", "target")
     slots = draw_slots(sources, block, shard_slots, most_uses, seed)
-    return known, slots.join(pack_blocks(known, block), ["source_no", "block"])
+    # Slots are made from one small row per source, so Spark takes them for small too
+    # and would broadcast them; they grow with the corpus.
+    return known, slots.hint("merge").join(pack_blocks(known, block), ["source_no", "block"])
 
 
 def words_taken(docs: DataFrame, **options) -> DataFrame:
     """What the mix takes from each document: ``doc_id``, ``size``, ``source_size``, ``target``, ``taken``."""
     known, mixed = mix_sources(docs, **options)
     taken = mixed.groupBy("key").agg(F.sum("n_words").alias("taken"))
-    return known.join(taken, "key", "left").select(
+    return known.join(taken.hint("merge"), "key", "left").select(
         "doc_id", "size", "source_size", "target", F.coalesce("taken", F.lit(0)).cast("long").alias("taken"))
 
 
@@ -180,7 +182,7 @@ def mixed_text(docs: DataFrame, **options) -> DataFrame:
     _, mixed = mix_sources(docs, **options)
     pieces = mixed.groupBy("key").agg(F.collect_list(F.struct("shard", "place", "first_word", "n_words")).alias("pieces"))
     whole = (docs.select(document_key().alias("key"), "doc_id", "source", "text").dropDuplicates(["key"])
-             .join(pieces, "key").select("doc_id", "source", "text", "pieces"))
+             .join(pieces.hint("merge"), "key").select("doc_id", "source", "text", "pieces"))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
