@@ -138,7 +138,7 @@ def _runs_of(units: Units, first_text: int, last_text: int, what: Windows, n_buc
 
 
 def _squeeze(*arrays: np.ndarray) -> bytes:
-    return zstandard.ZstdCompressor(3).compress(b"".join(a.tobytes() for a in arrays))
+    return zstandard.ZstdCompressor(6).compress(b"".join(a.tobytes() for a in arrays))
 
 
 def _open(blob: bytes) -> bytes:
