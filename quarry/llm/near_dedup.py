@@ -9,8 +9,10 @@ all pairs under that distance meet in at least one key.
 
 Documents with equal shingle sets are one node. Within a key every node is
 first compared with the smallest one only; nodes that this leaves in different
-groups are then compared across the groups. All links are confirmed on the
-full shingle sets.
+groups are then compared across the groups. Shingles that no other of these
+nodes has bound how alike two of them can be, which spares most comparisons
+between texts that share a long passage. All links are confirmed on the full
+shingle sets.
 """
 
 from __future__ import annotations
@@ -58,21 +60,41 @@ def signature(shingles: np.ndarray) -> np.ndarray:
 
 
 def _sketches(docs: DataFrame, size: int) -> DataFrame:
-    """``doc_id``, ``n_shingles``, ``node`` (one for each distinct set; null without words) and ``signature``."""
+    """``doc_id``, ``text_hash``, ``n_shingles``, ``node`` (one for each distinct set; null without words), ``signature``."""
     def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             n, nodes, signatures = [], [], []
-            for shingles in shingle_sets(batch.column(1), size):
+            for shingles in shingle_sets(batch.column(2), size):
                 n.append(len(shingles))
                 nodes.append(int(mix(np.sum(mix(shingles), keepdims=True))[0].astype(np.int64)) if n[-1] else None)
                 signatures.append(signature(shingles).tobytes() if n[-1] else None)
             yield pa.RecordBatch.from_arrays(
-                [batch.column(0), pa.array(n, pa.int64()), pa.array(nodes, pa.int64()), pa.array(signatures, pa.binary())],
-                ["doc_id", "n_shingles", "node", "signature"])
+                [batch.column(0), batch.column(1), pa.array(n, pa.int64()), pa.array(nodes, pa.int64()),
+                 pa.array(signatures, pa.binary())], ["doc_id", "text_hash", "n_shingles", "node", "signature"])
 
     kind = docs.schema["doc_id"].dataType.simpleString()
-    return docs.select("doc_id", "text").mapInArrow(
-        sketch, f"doc_id {kind}, n_shingles long, node long, signature binary")
+    return docs.select("doc_id", F.xxhash64("text").alias("text_hash"), "text").mapInArrow(
+        sketch, f"doc_id {kind}, text_hash long, n_shingles long, node long, signature binary")
+
+
+def _texts(docs: DataFrame, nodes: DataFrame) -> DataFrame:
+    """``node`` and ``text``: a text for each of the nodes."""
+    rows = docs.select("doc_id", F.xxhash64("text").alias("text_hash"), "text")
+    return (rows.join(nodes.select("node", "doc_id", "text_hash"), ["doc_id", "text_hash"])
+            .dropDuplicates(["node"]).select("node", "text"))
+
+
+def _own_shingles(texts: DataFrame, size: int) -> DataFrame:
+    """``node`` and ``n_own``: how many of its shingles no other of the texts has, if any."""
+    def spread(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for node, shingles in zip(batch.column(0).to_pylist(), shingle_sets(batch.column(1), size), strict=True):
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(shingles.view(np.int64)), pa.array(np.full(len(shingles), node))], ["shingle", "node"])
+
+    return (texts.mapInArrow(spread, "shingle long, node long")
+            .groupBy("shingle").agg(F.count("*").alias("n"), F.min("node").alias("node")).where("n = 1")
+            .groupBy("node").agg(F.count("*").alias("n_own")))
 
 
 def _index(nodes: DataFrame) -> DataFrame:
@@ -117,9 +139,7 @@ def _confirmed(pairs: DataFrame, nodes: DataFrame, docs: DataFrame, size: int, p
 
     close = beside(pairs, nodes, "signature").mapInArrow(near, "a long, b long").checkpoint()
     wanted = close.select(F.explode(F.array("a", "b")).alias("node")).distinct()
-    texts = docs.select("doc_id", "text").join(nodes.join(wanted, "node").select("doc_id", "node"), "doc_id")
-    texts = texts.dropDuplicates(["node"]).select("node", "text")
-    return beside(close, texts, "text").mapInArrow(alike, "a long, b long").checkpoint()
+    return beside(close, _texts(docs, nodes.join(wanted, "node")), "text").mapInArrow(alike, "a long, b long").checkpoint()
 
 
 def near_duplicates(docs: DataFrame, percent: int = 85, size: int = 5) -> DataFrame:
@@ -134,14 +154,14 @@ def near_duplicates(docs: DataFrame, percent: int = 85, size: int = 5) -> DataFr
     work_root(docs.sparkSession)
     rows = _sketches(docs, size).checkpoint()
     nodes = (rows.where("node is not null and doc_id is not null").groupBy("node", "signature", "n_shingles")
-             .agg(F.min("doc_id").alias("doc_id")).checkpoint())
+             .agg(F.min(F.struct("doc_id", "text_hash")).alias("first")).select("*", "first.*").drop("first").checkpoint())
     index = _index(nodes)
     shared = (index.groupBy("key").agg(F.min("node").alias("least"), F.max("node").alias("most"))
               .where("least < most").select("key", "least").checkpoint())
     members = index.join(shared, "key").checkpoint()
     links = _confirmed(members.where("node != least").select(F.col("least").alias("a"), F.col("node").alias("b")).distinct(),
                        nodes, docs, size, percent)
-    across = _across(_with_roots(members, components(links)), nodes, percent)
+    across = _across(_with_roots(members, components(links)), nodes, docs, size, percent)
     if not across.isEmpty():
         links = links.unionAll(_confirmed(across, nodes, docs, size, percent))
     roots = _with_roots(rows, components(links))
@@ -159,27 +179,38 @@ def _with_roots(rows: DataFrame, roots: DataFrame) -> DataFrame:
     return rows.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
 
 
-def _across(grouped: DataFrame, nodes: DataFrame, percent: int) -> DataFrame:
-    """All pairs that share a key, are in different groups and near enough in size to be alike.
+def _across(grouped: DataFrame, nodes: DataFrame, docs: DataFrame, size: int, percent: int) -> DataFrame:
+    """All pairs that share a key, are in different groups and may be alike by what they share with any other.
 
-    Keys with one group are left out first, then pairs of groups are formed,
-    and only those are expanded to their members.
+    Two sets share at most the shingles that either one has in common with some
+    other set. For sets of a and b shingles to be alike, a + b must therefore
+    stay within (100 + percent) / percent times that number; ``room`` is what
+    this leaves for the size of a partner. Keys with one group are left out
+    first, then pairs of groups are formed, and only those are expanded.
     """
-    def fit(a: str, b: str) -> Column:
-        return 100 * F.col(a) >= percent * F.col(b)
-
-    open_ = (grouped.groupBy("key").agg(F.min("root").alias("low"), F.max("root").alias("high"))
-             .where("low < high").select("key"))
-    inside = (grouped.join(open_, "key").join(nodes.select("node", "n_shingles"), "node")
-              .select("key", "root", "node", "n_shingles").checkpoint())
-    groups = inside.groupBy("key", "root").agg(F.min("n_shingles").alias("low"), F.max("n_shingles").alias("high")).checkpoint()
+    def open_keys(rows: DataFrame) -> DataFrame:
+        keys = (rows.groupBy("key").agg(F.min("root").alias("low"), F.max("root").alias("high"))
+                .where("low < high").select("key"))
+        return rows.join(keys, "key")
+
+    def fit(size_a: str, room_a: str, size_b: str, room_b: str) -> Column:
+        return (F.col(size_a) <= F.col(room_b)) & (F.col(size_b) <= F.col(room_a))
+
+    inside = open_keys(grouped.select("key", "root", "node")).checkpoint()
+    met = nodes.join(inside.select("node").distinct(), "node")
+    room = F.floor((100 + percent) * (F.col("n_shingles") - F.coalesce("n_own", F.lit(0))) / percent) - F.col("n_shingles")
+    sizes = (met.join(_own_shingles(_texts(docs, met), size), "node", "left").select("node", "n_shingles", room.alias("room"))
+             .where(100 * F.col("room") >= percent * F.col("n_shingles")).checkpoint())
+    inside = open_keys(inside.join(sizes, "node")).checkpoint()
+    groups = inside.groupBy("key", "root").agg(F.min("n_shingles").alias("least"), F.max("room").alias("room")).checkpoint()
     others = groups.select(F.col("key").alias("same_key"), F.col("root").alias("other"),
-                           F.col("low").alias("other_low"), F.col("high").alias("other_high"))
+                           F.col("least").alias("other_least"), F.col("room").alias("other_room"))
     pairs = groups.join(others, (F.col("key") == F.col("same_key")) & (F.col("root") < F.col("other"))
-                        & fit("high", "other_low") & fit("other_high", "low")).select("key", "root", "other")
-    left = inside.select("key", "root", F.col("node").alias("a"), F.col("n_shingles").alias("n_a"))
-    right = inside.select("key", F.col("root").alias("other"), F.col("node").alias("b"), F.col("n_shingles").alias("n_b"))
-    return (pairs.join(left, ["key", "root"]).join(right, ["key", "other"]).where(fit("n_a", "n_b") & fit("n_b", "n_a"))
+                        & fit("least", "room", "other_least", "other_room")).select("key", "root", "other")
+    left = inside.select("key", "root", F.col("node").alias("a"), F.col("n_shingles").alias("n_a"), F.col("room").alias("room_a"))
+    right = inside.select("key", F.col("root").alias("other"), F.col("node").alias("b"), F.col("n_shingles").alias("n_b"),
+                          F.col("room").alias("room_b"))
+    return (pairs.join(left, ["key", "root"]).join(right, ["key", "other"]).where(fit("n_a", "room_a", "n_b", "room_b"))
             .select("a", "b").distinct().checkpoint())
 
 

@@ -1,4 +1,5 @@
 import hashlib
+import random
 
 import numpy as np
 import pytest
@@ -7,7 +8,7 @@ from quarry.llm import repeated_windows, suffix_dedup
 from quarry.llm.near_dedup import drop_near_duplicates, near_duplicates
 from quarry.llm.suffix_dedup import drop_repeated_bytes, repeated_bytes_report
 from quarry.llm.window_dedup import drop_repeated_words
-from tests.llm.helpers import DDL, WORD, odd_documents, texts_of
+from tests.llm.helpers import DDL, WORD, odd_documents, prose, texts_of
 
 
 def _covered(sequences: dict, size: int) -> dict:
@@ -64,10 +65,10 @@ def test_repeated_words_match_a_plain_search(spark, monkeypatch, shard_bytes):
         assert (row.n_words, row.n_removed) == (len(own), own.sum())
 
 
-def test_near_duplicates_match_all_pairs(spark):
-    docs = odd_documents(spark)
+def _groups_by_all_pairs(texts: dict) -> dict:
+    """The shingle count and the smallest linked id of every document."""
     sets = {}
-    for doc_id, text in texts_of(docs).items():
+    for doc_id, text in texts.items():
         w = WORD.findall(text.lower())
         sets[doc_id] = {tuple(w[k:k + 5]) for k in range(max(1, len(w) - 4))} if w else set()
     group = {k: k for k in sets}
@@ -76,11 +77,32 @@ def test_near_duplicates_match_all_pairs(spark):
             if a < b and sets[a] and 100 * len(sets[a] & sets[b]) >= 85 * len(sets[a] | sets[b]):
                 low, high = sorted((group[a], group[b]))
                 group = {k: low if g == high else g for k, g in group.items()}
+    return {k: (len(sets[k]), group[k], group[k] == k) for k in sets}
+
+
+def test_near_duplicates_match_all_pairs(spark):
+    docs = odd_documents(spark)
+    expected = _groups_by_all_pairs(texts_of(docs))
     got = {r.doc_id: (r.n_shingles, r.component_id, r.kept) for r in near_duplicates(docs).collect()}
-    assert got == {k: (len(sets[k]), group[k], group[k] == k) for k in sets}
-    assert len(set(group.values())) < len(group)
+    assert got == expected
     kept = drop_near_duplicates(docs.withColumnRenamed("lang", "node"))
-    assert {r.doc_id for r in kept.collect()} == set(group.values()) and "node" in kept.columns
+    own = {k for k, row in expected.items() if row[2]}
+    assert {r.doc_id for r in kept.collect()} == own and len(own) < len(expected) and "node" in kept.columns
+
+
+def test_near_duplicates_among_many_edited_copies(spark):
+    """Copies of one text with some words replaced: linked ones, chains of them, and many that are just too unlike."""
+    rng, base, texts = random.Random(5), WORD.findall(prose(21, 130)), {}
+    for doc_id in range(150):
+        words = list(texts[doc_id - 1] if doc_id % 4 == 3 else base)
+        for k in rng.sample(range(len(words)), doc_id % 6):
+            words[k] = f"w{rng.randrange(40)}"
+        texts[doc_id] = words
+    texts = {k: " ".join(words) for k, words in texts.items()}
+    docs = spark.createDataFrame(list(texts.items()), "doc_id long, text string")
+    got = {r.doc_id: (r.n_shingles, r.component_id, r.kept) for r in near_duplicates(docs).collect()}
+    assert got == _groups_by_all_pairs(texts)
+    assert 20 < sum(kept for _, _, kept in got.values()) < 140
 
 
 def test_empty_tables(spark):
