@@ -8,11 +8,12 @@ symbol at most; so every chunk is indexed once for each symbol left out, and
 all pairs under that distance meet in at least one key.
 
 Documents with equal shingle sets are one node. Within a key every node is
-first compared with the smallest one only; nodes that this leaves in different
-groups are then compared across the groups. Shingles that no other of these
-nodes has bound how alike two of them can be, which spares most comparisons
-between texts that share a long passage. All links are confirmed on the full
-shingle sets.
+first compared with the smallest one only. Among nodes that this leaves in
+different groups, shingles that no other node has bound how alike two of them
+can be, which spares most comparisons between texts that share a long passage.
+The rest are compared with the node that has the fewest such shingles, and what
+is still in different groups then across the groups. All links are confirmed on
+the full shingle sets.
 """
 
 from __future__ import annotations
@@ -116,7 +117,7 @@ def _index(nodes: DataFrame) -> DataFrame:
     return nodes.select("node", "signature").mapInArrow(index, "key long, node long")
 
 
-def _confirmed(pairs: DataFrame, nodes: DataFrame, docs: DataFrame, size: int, percent: int) -> DataFrame:
+def _confirmed(pairs: DataFrame, nodes: DataFrame, texts: DataFrame, size: int, percent: int) -> DataFrame:
     """The ``a``-``b`` pairs that are alike, by signature distance first and then on their full sets."""
     def near(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -138,8 +139,7 @@ def _confirmed(pairs: DataFrame, nodes: DataFrame, docs: DataFrame, size: int, p
         return rows.join(side("a", "x"), "a").join(side("b", "y"), "b").select("a", "b", "x", "y")
 
     close = beside(pairs, nodes, "signature").mapInArrow(near, "a long, b long").checkpoint()
-    wanted = close.select(F.explode(F.array("a", "b")).alias("node")).distinct()
-    return beside(close, _texts(docs, nodes.join(wanted, "node")), "text").mapInArrow(alike, "a long, b long").checkpoint()
+    return beside(close, texts, "text").mapInArrow(alike, "a long, b long").checkpoint()
 
 
 def near_duplicates(docs: DataFrame, percent: int = 85, size: int = 5) -> DataFrame:
@@ -159,11 +159,17 @@ def near_duplicates(docs: DataFrame, percent: int = 85, size: int = 5) -> DataFr
     shared = (index.groupBy("key").agg(F.min("node").alias("least"), F.max("node").alias("most"))
               .where("least < most").select("key", "least").checkpoint())
     members = index.join(shared, "key").checkpoint()
+    texts = _texts(docs, nodes.join(members.select("node").distinct(), "node")).checkpoint()
     links = _confirmed(members.where("node != least").select(F.col("least").alias("a"), F.col("node").alias("b")).distinct(),
-                       nodes, docs, size, percent)
-    across = _across(_with_roots(members, components(links)), nodes, docs, size, percent)
-    if not across.isEmpty():
-        links = links.unionAll(_confirmed(across, nodes, docs, size, percent))
+                       nodes, texts, size, percent)
+    inside = _with_roots(members, components(links)).join(nodes.select("node", "n_shingles"), "node")
+    for _ in range(2):  # those left out no longer count as partners
+        inside = _possible(inside.select("key", "root", "node", "n_shingles"), texts, size, percent)
+    for pairs in (_with_most_shared, _across):
+        if inside.isEmpty():
+            break
+        links = links.unionAll(_confirmed(pairs(inside), nodes, texts, size, percent))
+        inside = _open_keys(_with_roots(inside.drop("root"), components(links))).checkpoint()
     roots = _with_roots(rows, components(links))
     smallest = roots.where("doc_id is not null and root is not null").groupBy("root").agg(F.min("doc_id").alias("component_id"))
     return (roots.join(smallest, "root", "left")
@@ -179,38 +185,56 @@ def _with_roots(rows: DataFrame, roots: DataFrame) -> DataFrame:
     return rows.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
 
 
-def _across(grouped: DataFrame, nodes: DataFrame, docs: DataFrame, size: int, percent: int) -> DataFrame:
-    """All pairs that share a key, are in different groups and may be alike by what they share with any other.
+def _open_keys(rows: DataFrame) -> DataFrame:
+    """The rows of keys that hold more than one group."""
+    keys = (rows.groupBy("key").agg(F.min("root").alias("low"), F.max("root").alias("high"))
+            .where("low < high").select("key"))
+    return rows.join(keys, "key")
+
+
+def _fit(size_a: str, room_a: str, size_b: str, room_b: str) -> Column:
+    return (F.col(size_a) <= F.col(room_b)) & (F.col(size_b) <= F.col(room_a))
+
+
+def _possible(grouped: DataFrame, texts: DataFrame, size: int, percent: int) -> DataFrame:
+    """The nodes that may have links to other groups in their keys: ``key``, ``root``, ``node``, ``n_shingles``, ``room``.
 
     Two sets share at most the shingles that either one has in common with some
     other set. For sets of a and b shingles to be alike, a + b must therefore
     stay within (100 + percent) / percent times that number; ``room`` is what
-    this leaves for the size of a partner. Keys with one group are left out
-    first, then pairs of groups are formed, and only those are expanded.
+    this leaves for the size of a partner.
     """
-    def open_keys(rows: DataFrame) -> DataFrame:
-        keys = (rows.groupBy("key").agg(F.min("root").alias("low"), F.max("root").alias("high"))
-                .where("low < high").select("key"))
-        return rows.join(keys, "key")
+    inside = _open_keys(grouped).checkpoint()
+    met = inside.select("node", "n_shingles").distinct()
+    room = F.floor((100 + percent) * (F.col("n_shingles") - F.coalesce("n_own", F.lit(0))) / percent) - F.col("n_shingles")
+    rooms = (met.join(_own_shingles(texts.join(met.select("node"), "node").select("node", "text"), size), "node", "left")
+             .withColumn("room", room).where(100 * F.col("room") >= percent * F.col("n_shingles")).select("node", "room"))
+    return _open_keys(inside.join(rooms, "node").checkpoint()).checkpoint()
 
-    def fit(size_a: str, room_a: str, size_b: str, room_b: str) -> Column:
-        return (F.col(size_a) <= F.col(room_b)) & (F.col(size_b) <= F.col(room_a))
 
-    inside = open_keys(grouped.select("key", "root", "node")).checkpoint()
-    met = nodes.join(inside.select("node").distinct(), "node")
-    room = F.floor((100 + percent) * (F.col("n_shingles") - F.coalesce("n_own", F.lit(0))) / percent) - F.col("n_shingles")
-    sizes = (met.join(_own_shingles(_texts(docs, met), size), "node", "left").select("node", "n_shingles", room.alias("room"))
-             .where(100 * F.col("room") >= percent * F.col("n_shingles")).checkpoint())
-    inside = open_keys(inside.join(sizes, "node")).checkpoint()
+def _with_most_shared(inside: DataFrame) -> DataFrame:
+    """Each node with the one of its key that has the most room for its size."""
+    best = inside.groupBy("key").agg(F.max(F.struct(
+        F.col("room") / F.col("n_shingles"), F.col("node").alias("b"), F.col("root").alias("other"),
+        F.col("n_shingles").alias("n_b"), F.col("room").alias("room_b"))).alias("best")).select("key", "best.*")
+    return (inside.join(best, "key").where((F.col("root") != F.col("other")) & _fit("n_shingles", "room", "n_b", "room_b"))
+            .select(F.col("node").alias("a"), "b").distinct().checkpoint())
+
+
+def _across(inside: DataFrame) -> DataFrame:
+    """All pairs that share a key, are in different groups and fit each other's room.
+
+    Pairs of groups are formed first, and only those are expanded to their members.
+    """
     groups = inside.groupBy("key", "root").agg(F.min("n_shingles").alias("least"), F.max("room").alias("room")).checkpoint()
     others = groups.select(F.col("key").alias("same_key"), F.col("root").alias("other"),
                            F.col("least").alias("other_least"), F.col("room").alias("other_room"))
     pairs = groups.join(others, (F.col("key") == F.col("same_key")) & (F.col("root") < F.col("other"))
-                        & fit("least", "room", "other_least", "other_room")).select("key", "root", "other")
+                        & _fit("least", "room", "other_least", "other_room")).select("key", "root", "other")
     left = inside.select("key", "root", F.col("node").alias("a"), F.col("n_shingles").alias("n_a"), F.col("room").alias("room_a"))
     right = inside.select("key", F.col("root").alias("other"), F.col("node").alias("b"), F.col("n_shingles").alias("n_b"),
                           F.col("room").alias("room_b"))
-    return (pairs.join(left, ["key", "root"]).join(right, ["key", "other"]).where(fit("n_a", "room_a", "n_b", "room_b"))
+    return (pairs.join(left, ["key", "root"]).join(right, ["key", "other"]).where(_fit("n_a", "room_a", "n_b", "room_b"))
             .select("a", "b").distinct().checkpoint())
 
 
