@@ -27,8 +27,8 @@ def without_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFram
 
 
 def without_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """The document with the smallest id of each group of near-duplicates."""
-    return drop_near_duplicates(docs)
+    """The document with the smallest id of each group of near-duplicates, alike in 80% of their five-word shingles."""
+    return drop_near_duplicates(docs, percent=80)
 
 
 def without_benchmark(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

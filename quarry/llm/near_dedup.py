@@ -18,6 +18,7 @@ shingle sets.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from math import comb
 
 import numpy as np
 import pyarrow as pa
@@ -29,11 +30,22 @@ from quarry.llm.components import components
 from quarry.llm.repeated_windows import Units
 from quarry.session import work_root
 
-SYMBOLS, CHUNKS = 64, 12
-DISTANCE = 2 * CHUNKS - 1  # all pairs up to this many different symbols are found
+SYMBOLS = 64
+MOST_MISSED = 2e-5  # the chance that the signatures of a pair just alike enough differ too much
 _FACTORS = mix(np.arange(101, 101 + SYMBOLS, dtype=np.uint64)) | np.uint64(1)
 
 
+def chunks_for(percent: int) -> int:
+    """The fewest chunks with which pairs that share ``percent`` of their union are found.
+
+    All pairs that differ in fewer than twice as many symbols meet in a key.
+    """
+    unlike = 1 - percent / 100
+    missed = lambda chunks: sum(comb(SYMBOLS, k) * unlike ** k * (1 - unlike) ** (SYMBOLS - k)
+                                for k in range(2 * chunks, SYMBOLS + 1))
+    return next((n for n in range(1, SYMBOLS // 2) if missed(n) <= MOST_MISSED), SYMBOLS // 2)
+
+
 def shingle_sets(texts: pa.Array, size: int) -> Iterator[np.ndarray]:
     """The ascending hashes of each text's distinct shingles of ``size`` words, lower-cased over A-Z.
 
@@ -97,7 +109,7 @@ def _own_shingles(texts: DataFrame, size: int) -> DataFrame:
             .groupBy("node").agg(F.count("*").alias("n_own")))
 
 
-def _index(nodes: DataFrame) -> DataFrame:
+def _index(nodes: DataFrame, chunks: int) -> DataFrame:
     """``key`` and ``node``: every chunk of every signature with each of its symbols left out."""
     def index(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -106,7 +118,7 @@ def _index(nodes: DataFrame) -> DataFrame:
             symbols = np.frombuffer(b"".join(s.as_py() for s in batch.column(1)), np.uint16).reshape(-1, SYMBOLS)
             at = np.arange(SYMBOLS, dtype=np.uint64)
             spread = mix((symbols.astype(np.uint64) << np.uint64(8)) | at)
-            cuts = np.linspace(0, SYMBOLS, CHUNKS + 1).astype(int)
+            cuts = np.linspace(0, SYMBOLS, chunks + 1).astype(int)
             whole = np.repeat(np.add.reduceat(spread, cuts[:-1], axis=1), np.diff(cuts), axis=1)
             keys = mix((whole - spread) ^ mix(at + np.uint64(1)))  # the sum without the symbol left out
             yield pa.RecordBatch.from_arrays(
@@ -118,11 +130,13 @@ def _index(nodes: DataFrame) -> DataFrame:
 
 def _confirmed(pairs: DataFrame, nodes: DataFrame, docs: DataFrame, size: int, percent: int) -> DataFrame:
     """The ``a``-``b`` pairs that are alike, by signature distance first and then on their full sets."""
+    distance = 2 * chunks_for(percent) - 1
+
     def near(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             x, y = (np.frombuffer(b"".join(s.as_py() for s in batch.column(c)), np.uint16).reshape(-1, SYMBOLS)
                     for c in ("x", "y"))
-            yield batch.select(["a", "b"]).filter(pa.array((x != y).sum(axis=1) <= DISTANCE))
+            yield batch.select(["a", "b"]).filter(pa.array((x != y).sum(axis=1) <= distance))
 
     def alike(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -155,7 +169,7 @@ def near_duplicates(docs: DataFrame, percent: int = 85, size: int = 5) -> DataFr
     rows = _sketches(docs, size).checkpoint()
     nodes = (rows.where("node is not null and doc_id is not null").groupBy("node", "signature", "n_shingles")
              .agg(F.min(F.struct("doc_id", "text_hash")).alias("first")).select("*", "first.*").drop("first").checkpoint())
-    index = _index(nodes)
+    index = _index(nodes, chunks_for(percent))
     shared = (index.groupBy("key").agg(F.min("node").alias("least"), F.max("node").alias("most"))
               .where("least < most").select("key", "least").checkpoint())
     members = index.join(shared, "key").checkpoint()

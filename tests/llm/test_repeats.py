@@ -4,8 +4,9 @@ import random
 import numpy as np
 import pytest
 
+from corpus_pipeline import without_near_duplicates
 from quarry.llm import repeated_windows, suffix_dedup
-from quarry.llm.near_dedup import drop_near_duplicates, near_duplicates
+from quarry.llm.near_dedup import chunks_for, drop_near_duplicates, near_duplicates
 from quarry.llm.suffix_dedup import drop_repeated_bytes, repeated_bytes_report
 from quarry.llm.window_dedup import drop_repeated_words
 from tests.llm.helpers import DDL, WORD, odd_documents, prose, texts_of
@@ -105,6 +106,15 @@ def test_near_duplicates_among_many_edited_copies(spark):
     assert 20 < sum(kept for _, _, kept in got.values()) < 140
 
 
+def test_corpus_drops_copies_alike_in_four_fifths(spark, tmp_dir):
+    words = [f"w{k}" for k in range(104)]
+    # One changed word in the middle changes 5 of 100 shingles: two leave 90 of 110 (82%), three 85 of 115 (74%).
+    edited = lambda *at: " ".join("other" if k in at else w for k, w in enumerate(words))
+    docs = spark.createDataFrame([(1, edited()), (2, edited(30, 60)), (3, edited(20, 50, 80))], "doc_id long, text string")
+    assert {r.doc_id for r in without_near_duplicates(spark, docs, tmp_dir).collect()} == {1, 3}
+    assert (chunks_for(85), chunks_for(80)) == (12, 14)
+
+
 def test_empty_tables(spark):
     none = spark.createDataFrame([], DDL)
     for run in (drop_repeated_bytes, drop_repeated_words, near_duplicates):
