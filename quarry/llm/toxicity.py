@@ -14,7 +14,7 @@ model over these counts gives the score of the document.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
@@ -37,10 +37,15 @@ _QUOTE = np.isin(np.arange(_PLANE), [ord(q) for q in QUOTES])
 
 @dataclass(frozen=True)
 class Lexicon:
-    """``words`` match whole, with up to one error; ``stems`` match the start of a word exactly."""
+    """``words`` match whole, with up to one error; ``stems`` match the start of a word exactly.
+
+    Words that start with a stem are kept too, for their misspellings. ``known`` are
+    harmless words that are one error away from others, and no misspellings of them.
+    """
 
     words: tuple[str, ...]
     stems: tuple[str, ...]
+    known: tuple[str, ...] = ()
 
 
 class Automaton:
@@ -49,7 +54,7 @@ class Automaton:
     MISS, EXACT, FUZZY = 0, 1, 2
 
     def __init__(self, lexicon: Lexicon):
-        letters = sorted(set("".join(lexicon.words + lexicon.stems)))
+        letters = sorted(set("".join(lexicon.words + lexicon.stems + lexicon.known)))
         # 0: between words, 1: a letter that the lexicon doesn't use
         self._letter = np.where(_ALPHA, 1, 0).astype(np.uint8)
         for k, c in enumerate(letters, 2):
@@ -58,15 +63,20 @@ class Automaton:
         children: list[dict[int, int]] = [{}]
         ends: dict[int, int] = {}
         stems: set[int] = set()
-        for word in (*lexicon.words, *lexicon.stems):
+        harmless: set[int] = set()
+        whole, starts, known = set(lexicon.words), set(lexicon.stems), set(lexicon.known)
+        for word in (*lexicon.words, *lexicon.stems, *lexicon.known):
             node = 0
             for c in word:
                 node = children[node].setdefault(number[c], len(children))
                 if node == len(children):
                     children.append({})
-            ends[node] = max(ends.get(node, 0), len(word))
-            if word in lexicon.stems:
+            if word in whole:
+                ends[node] = len(word)
+            if word in starts:
                 stems.add(node)
+            if word in known:
+                harmless.add(node)
 
         def step(state: frozenset, c: int) -> frozenset:
             after = set()
@@ -84,10 +94,12 @@ class Automaton:
             return frozenset(x for x in after if not (x[1] and (x[0], 0) in after))
 
         def kind(state: frozenset) -> int:
-            if (-1, 0) in state or any(n in ends and n not in stems and not e for n, e in state):
+            if (-1, 0) in state or any(n in ends and not e for n, e in state):
                 return self.EXACT
+            if any(n in harmless and not e for n, e in state):
+                return self.MISS
             near = [n for n, e in state if e] + [c for n, e in state if not e for c in children[n].values()]
-            return self.FUZZY if any(ends.get(n, 0) >= LEAST_FUZZY and n not in stems for n in near) else self.MISS
+            return self.FUZZY if any(ends.get(n, 0) >= LEAST_FUZZY for n in near) else self.MISS
 
         dead, found, root = frozenset(), frozenset({(-1, 0)}), frozenset({(0, 0)})
         states, table = {dead: 0, found: 1, root: 2}, [[0] * (len(letters) + 2), [1] * (len(letters) + 2)]
@@ -161,7 +173,8 @@ def learn_lexicon(labelled: DataFrame, n_toxic: int, n_clean: int, most_words: i
     """Words and stems that toxic documents (``toxic`` 1) use at least ``least_ratio`` times as often.
 
     A stem stands for five or more such words that share its four to six
-    letters. The lexicon keeps the ``most_words`` most frequent of either.
+    letters. The lexicon keeps the ``most_words`` most frequent of either. Words
+    that two or more other documents use are not taken for misspellings.
     """
     words = F.array_distinct(F.regexp_extract_all(F.lower("text"), F.lit(r"(\p{L}+)"), F.lit(1)))
     used = (labelled.select("toxic", F.explode(words).alias("word")).where(F.length("word").between(3, 40))
@@ -178,7 +191,18 @@ def learn_lexicon(labelled: DataFrame, n_toxic: int, n_clean: int, most_words: i
     for stem in sorted(best(stems), key=len):
         if not stem.startswith(tuple(kept)):
             kept.append(stem)
-    return Lexicon(tuple(w for w in best(used) if not w.startswith(tuple(kept))), tuple(kept))
+    lexicon = Lexicon(tuple(best(used)), tuple(kept))
+    automaton = Automaton(lexicon)
+
+    def similar(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            text = " ".join(batch.column(0).to_pylist())
+            found = zip(*automaton.words(np.frombuffer(text.encode("utf-32-le"), np.uint32)), strict=True)
+            yield pa.RecordBatch.from_arrays(
+                [pa.array([text[a:b] for a, b, kind in found if kind == Automaton.FUZZY], pa.string())], ["word"])
+
+    known = used.where("good > 1").select("word").mapInArrow(similar, "word string").collect()
+    return replace(lexicon, known=tuple(sorted({r.word for r in known})))
 
 
 @dataclass(frozen=True)
@@ -216,6 +240,10 @@ def learn_toxicity(labelled: DataFrame, most_docs: int = 6000) -> ToxicityModel:
     measured = sample.mapInArrow(measure, "toxic int, x array<double>").groupBy("toxic", "x").count().collect()
     x, y = np.array([r.x for r in measured]), np.array([r.toxic for r in measured], float)
     n = np.array([r["count"] for r in measured], float)
+    # Labelled documents seldom hold misspellings, so each counts once more as if all its terms were misspelled.
+    errors = x.copy()
+    errors[:, 0], errors[:, 1] = 0, np.log1p(np.expm1(x[:, 0]) + np.expm1(x[:, 1]))
+    x, y, n = np.vstack((x, errors)), np.tile(y, 2), np.tile(n, 2) / 2
     w = np.zeros(len(FEATURES) + 1)
     w[-1] = share
     x1 = np.column_stack((x, np.ones(len(x))))
