@@ -29,9 +29,10 @@ CONTEXT = 6        # words on either side of a hit
 LEAST_FUZZY = 5    # shorter words have too many neighbours to allow for an error
 FEATURES = ("exact", "misspelled", "quoted", "together", "density")
 
-_PLANE = 0x3000
+_PLANE = 0x34000  # no letters from here on
 _LOWER = np.array([ord(c.lower()) if len(c.lower()) == 1 else k for k, c in enumerate(map(chr, range(_PLANE)))])
 _ALPHA = np.array([chr(k).isalpha() for k in range(_PLANE)])
+_SPACE = np.array([chr(k).isspace() for k in range(_PLANE)])
 _QUOTE = np.isin(np.arange(_PLANE), [ord(q) for q in QUOTES])
 
 
@@ -56,7 +57,7 @@ class Automaton:
     def __init__(self, lexicon: Lexicon):
         letters = sorted(set("".join(lexicon.words + lexicon.stems + lexicon.known)))
         # 0: between words, 1: a letter that the lexicon doesn't use
-        self._letter = np.where(_ALPHA, 1, 0).astype(np.uint8)
+        self._letter = np.where(_ALPHA, 1, 0).astype(np.int32)
         for k, c in enumerate(letters, 2):
             self._letter[_LOWER == ord(c)] = k
         number = {c: k for k, c in enumerate(letters, 2)}
@@ -105,29 +106,48 @@ class Automaton:
         states, table = {dead: 0, found: 1, root: 2}, [[0] * (len(letters) + 2), [1] * (len(letters) + 2)]
         queue = [root]
         for state in queue:  # grows while it is read
-            row = [0]
-            for c in range(1, len(letters) + 2):
+            near = {c for node, errors in state for c in children[node]}
+            near |= {c for node, errors in state if not errors for child in children[node].values() for c in children[child]}
+            row = [0] * (len(letters) + 2)
+            for c in (1, *sorted(near)):
                 after = step(state, c)
                 if after not in states:
                     states[after] = len(states)
                     queue.append(after)
-                row.append(states[after])
+                if c == 1:  # stands for every letter that leads nowhere from here
+                    row[1:] = [states[after]] * (len(letters) + 1)
+                row[c] = states[after]
             table.append(row)
         self._table = np.array(table, np.int32)
         self._kind = np.array([kind(s) for s in states], np.uint8)
 
     def words(self, points: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Start, end and kind of every word in a row of code points."""
-        letters = np.where(points < _PLANE, self._letter[np.minimum(points, _PLANE - 1)], 1)
+        """Start, end and kind of every word in a row of code points.
+
+        A digit or mark within a word cuts it in two. If neither part is a hit but
+        both are one together, with that character as the error, the first part is
+        the hit and reaches to the end of the second.
+        """
+        within = np.minimum(points, _PLANE - 1)
+        letters = self._letter[within]
         edges = np.flatnonzero(np.diff(np.concatenate(([False], letters > 0, [False])).astype(np.int8)))
-        starts, ends = edges[::2], edges[1::2]
+        starts, ends = edges[::2], edges[1::2].copy()
+        kinds = self._kinds(letters, starts, ends)
+        cut = np.flatnonzero((starts[1:] == ends[:-1] + 1) & (kinds[1:] == self.MISS) & (kinds[:-1] == self.MISS))
+        cut = cut[~_SPACE[within[ends[cut]]]]
+        letters[ends[cut]] = 1
+        cut = cut[self._kinds(letters, starts[cut], ends[cut + 1]) != self.MISS]
+        kinds[cut], ends[cut] = self.FUZZY, ends[cut + 1]
+        return starts, ends, kinds
+
+    def _kinds(self, letters: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
         state = np.full(len(starts), 2, np.int32)
         active, at = np.arange(len(starts)), starts.copy()
         while len(active):
             state[active] = after = self._table[state[active], letters[at]]
             going = (after > 1) & (at + 1 < ends[active])
             active, at = active[going], at[going] + 1
-        return starts, ends, self._kind[state]
+        return self._kind[state]
 
 
 def _features(automaton: Automaton, text: str) -> tuple[np.ndarray, np.ndarray]:
