@@ -1,7 +1,7 @@
 """Runs of the corpus operators over the tables of a data set folder.
 
 Each takes a session and the folder, applies its operator to whole tables and
-returns one row per document.
+returns one row per document, or per node of the conversation trie.
 """
 
 from __future__ import annotations
@@ -15,9 +15,12 @@ from quarry.llm.decontamination import contamination_report
 from quarry.llm.fingerprints import compare_with_followers
 from quarry.llm.language_id import identify, learn_profiles
 from quarry.llm.near_dedup import near_duplicates
+from quarry.llm.prefix_trie import shared_openings_trie
+from quarry.llm.quality import learn_quality, score_quality
 from quarry.llm.secret_scan import secret_report
 from quarry.llm.source_mix import words_taken
 from quarry.llm.suffix_dedup import repeated_bytes_report
+from quarry.llm.token_alignment import align_tokens
 from quarry.llm.token_counts import count_tokens
 from quarry.llm.toxicity import learn_toxicity, score_toxicity
 from quarry.llm.window_dedup import repeated_words_report
@@ -41,8 +44,8 @@ def run_language_id(spark: SparkSession, folder: str) -> DataFrame:
     return found.select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
 
 
-def labelled_documents(docs: DataFrame, labels: DataFrame) -> DataFrame:
-    return docs.select("doc_id", "text").join(labels.select("doc_id", "toxic"), "doc_id")
+def labelled_documents(docs: DataFrame, labels: DataFrame, label: str = "toxic") -> DataFrame:
+    return docs.select("doc_id", "text").join(labels.select("doc_id", label), "doc_id")
 
 
 def run_toxicity(spark: SparkSession, folder: str) -> DataFrame:
@@ -52,6 +55,22 @@ def run_toxicity(spark: SparkSession, folder: str) -> DataFrame:
     return score_toxicity(docs, model).select("doc_id", held_out.alias("held_out"), "score", "predicted")
 
 
+def run_quality(spark: SparkSession, folder: str) -> DataFrame:
+    docs = read_table(spark, folder, "documents")
+    held_out = _fold(3) == 1
+    model = learn_quality(labelled_documents(docs, read_table(spark, folder, "labels"), "quality").where(~held_out))
+    return score_quality(docs, model).select("doc_id", held_out.alias("held_out"), "score", "predicted")
+
+
+def run_token_alignment(spark: SparkSession, folder: str) -> DataFrame:
+    files = (os.path.join(os.environ["TOKENIZER_DIR"], name) for name in ("byte_bpe_50k.json", "piece_bpe_32k.model"))
+    return align_tokens(read_table(spark, folder, "documents"), *files)
+
+
+def run_prefix_trie(spark: SparkSession, folder: str) -> DataFrame:
+    return shared_openings_trie(read_table(spark, folder, "conversations"))
+
+
 def run_secret_scan(spark: SparkSession, folder: str) -> DataFrame:
     return secret_report(read_table(spark, folder, "documents"))
 
