@@ -1,10 +1,10 @@
 """Quality scores by a linear model over n-grams, scaled by how telling they are.
 
 Which n-grams a text holds matters, not how often. Each is scaled by the log
-ratio of its counts in good and in bad documents (naive Bayes), counted over
-all labelled documents; a hinge-loss model over these scaled indicators is then
-fitted by dual coordinate descent on a bounded sample. A last part of the
-sample, left out of that fit, turns distances from the boundary into scores.
+ratio of its counts in good and in bad documents (naive Bayes); a hinge-loss
+model over these scaled indicators is then fitted by dual coordinate descent.
+Both use a bounded sample of labelled documents. A last part of the sample,
+left out of that fit, turns distances from the boundary into scores.
 
 The n-grams are runs of two to four bytes with their case and marks, and runs
 of words that repeat the word before them.
@@ -100,9 +100,14 @@ def _calibrated(margins: np.ndarray, good: np.ndarray, n: np.ndarray) -> tuple[f
     return float(fit[0]), float(fit[1])
 
 
-def _fit(held: list[np.ndarray], good: np.ndarray, ratios: np.ndarray, counts: np.ndarray) -> QualityModel:
-    """The model of a sample, every fifth row of which is left for the scores; ``counts`` are all bad and good documents."""
+def _fit(held: list[np.ndarray], good: np.ndarray, counts: np.ndarray) -> QualityModel:
+    """The model of a sample, every fifth row of which is left for the scores; ``counts`` are all bad and good labels."""
     last = np.arange(len(held)) % 5 == 4
+    n = np.zeros((2, BUCKETS))
+    for h, label in zip(held, good.tolist(), strict=True):
+        n[label, h] += 1
+    shares = (n + 1) / (n.sum(axis=1, keepdims=True) + BUCKETS)
+    ratios = np.log(shares[1] / shares[0])
     weights = hinge_weights([h for h, x in zip(held, last, strict=True) if not x], np.where(good, 1, -1)[~last], ratios)
     model = QualityModel(ratios, weights, 1.0, 0.0)
     margins = np.array([model.margin(h) for h, x in zip(held, last, strict=True) if x])
@@ -111,57 +116,45 @@ def _fit(held: list[np.ndarray], good: np.ndarray, ratios: np.ndarray, counts: n
     return QualityModel(ratios.astype(np.float32), weights.astype(np.float32), slope, offset)
 
 
-def _counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """In how many bad and good documents of the task each n-gram is; the number ``BUCKETS`` stands for all."""
-    n = np.zeros((2, BUCKETS + 1), np.int64)
-    for batch in batches:
-        for label, held in zip(batch.column(1).to_pylist(), indicators(batch.column(0)), strict=True):
-            n[label, held] += 1
-            n[label, BUCKETS] += 1
-    some = np.flatnonzero(n.any(axis=0))
-    yield pa.RecordBatch.from_arrays([pa.array(some), pa.array(n[0, some]), pa.array(n[1, some])], ["gram", "bad", "good"])
-
-
-def learn_quality(labelled: DataFrame, most_docs: int = 2000) -> QualityModel:
-    """A model from ``doc_id``, ``text`` and ``quality`` (0 or 1).
+def learn_quality(docs: DataFrame, labels: DataFrame, most_docs: int = 3000) -> QualityModel:
+    """A model from ``doc_id`` and ``text``, and labels with ``doc_id`` and ``quality`` (0 or 1).
 
-    N-grams are counted over all rows; the boundary is fitted on at most
-    ``most_docs`` documents of either label, chosen by a hash of their ids.
-    Rows without a text or label are left out. Without good or without bad
-    examples every score is the share of good ones, or one half without any.
+    Fitted in one task on at most ``most_docs`` ids of either label, chosen by a
+    hash of the id, so that only these texts ever move. Rows without an id, text
+    or label are left out; of rows with one id the smallest text counts. Without
+    good or without bad labels every score is the share of good ones, or one
+    half without any.
     """
-    rows = (labelled.select("doc_id", "text", F.col("quality").cast("int").alias("quality"))
-            .where("text is not null and quality in (0, 1)"))
-    counted = (rows.select("text", "quality").mapInArrow(_counted, "gram long, bad long, good long")
-               .groupBy("gram").agg(F.sum("bad").alias("bad"), F.sum("good").alias("good")).toArrow())
-    n = np.zeros((2, BUCKETS + 1))
-    for label, name in enumerate(("bad", "good")):
-        n[label, counted.column("gram").to_numpy()] = counted.column(name).to_numpy()
-    counts, n = n[:, BUCKETS], n[:, :BUCKETS]
+    known = labels.select("doc_id", F.col("quality").cast("int").alias("quality")).where("quality in (0, 1)")
+    counts = np.zeros(2)
+    for label, n in known.groupBy("quality").count().collect():
+        counts[label] = n
+    share = QualityModel(np.zeros(BUCKETS), np.zeros(BUCKETS), 0.0, float(np.log((counts[1] + 0.5) / (counts[0] + 0.5))))
     if not counts.all():
-        return QualityModel(np.zeros(BUCKETS), np.zeros(BUCKETS), 0.0, float(np.log((counts[1] + 0.5) / (counts[0] + 0.5))))
-    shares = (n + 1) / (n.sum(axis=1, keepdims=True) + BUCKETS)
-    ratios = np.log(shares[1] / shares[0])
+        return share
 
     def hold(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             held = [h.astype(np.int32).tobytes() for h in indicators(batch.column("text"))]
-            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), batch.column("quality"), pa.array(held, pa.binary())],
-                                             ["doc_id", "quality", "held"])
+            yield pa.RecordBatch.from_arrays([batch.column("quality"), pa.array(held, pa.binary())], ["quality", "held"])
 
     def fit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        table = pa.Table.from_batches(batches)
-        if table.num_rows:
-            held = [np.frombuffer(h.as_py(), np.int32) for h in table.column("held")]
-            model = _fit(held, table.column("quality").to_numpy(), ratios, counts)
-            yield pa.RecordBatch.from_arrays([pa.array([model.weights.tobytes()]), pa.array([model.slope]),
-                                              pa.array([model.offset])], ["weights", "slope", "offset"])
-
-    kind = labelled.schema["doc_id"].dataType.simpleString()
-    sample = rows_per_class(rows, "doc_id", "quality", most_docs).mapInArrow(hold, f"doc_id {kind}, quality int, held binary")
-    found = (sample.repartition(1).sortWithinPartitions(F.xxhash64("doc_id"), "doc_id", "held")
-             .mapInArrow(fit, "weights binary, slope double, offset double").first())
-    return QualityModel(ratios.astype(np.float32), np.frombuffer(found.weights, np.float32), found.slope, found.offset)
+        table = pa.Table.from_batches(batches, pa.schema([("quality", pa.int32()), ("held", pa.binary())]))
+        good = table.column("quality").to_numpy()
+        if 0 < good.sum() < len(good):
+            model = _fit([np.frombuffer(h.as_py(), np.int32) for h in table.column("held")], good, counts)
+            yield pa.RecordBatch.from_arrays(
+                [pa.array([model.ratios.tobytes()]), pa.array([model.weights.tobytes()]), pa.array([model.slope]),
+                 pa.array([model.offset])], ["ratios", "weights", "slope", "offset"])
+
+    chosen = rows_per_class(known, "doc_id", "quality", most_docs).groupBy("doc_id").agg(F.max("quality").alias("quality"))
+    texts = (docs.where("text is not null").select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
+             .groupBy("doc_id", "quality").agg(F.min("text").alias("text")))
+    found = (texts.select("quality", "text").mapInArrow(hold, "quality int, held binary").repartition(1)
+             .sortWithinPartitions(F.xxhash64("held"), "held")
+             .mapInArrow(fit, "ratios binary, weights binary, slope double, offset double").collect())
+    return QualityModel(np.frombuffer(found[0].ratios, np.float32), np.frombuffer(found[0].weights, np.float32),
+                        found[0].slope, found[0].offset) if found else share
 
 
 def score_quality(docs: DataFrame, model: QualityModel, threshold: float = 0.5) -> DataFrame:

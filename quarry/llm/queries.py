@@ -44,8 +44,8 @@ def run_language_id(spark: SparkSession, folder: str) -> DataFrame:
     return found.select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
 
 
-def labelled_documents(docs: DataFrame, labels: DataFrame, label: str = "toxic") -> DataFrame:
-    return docs.select("doc_id", "text").join(labels.select("doc_id", label), "doc_id")
+def labelled_documents(docs: DataFrame, labels: DataFrame) -> DataFrame:
+    return docs.select("doc_id", "text").join(labels.select("doc_id", "toxic"), "doc_id")
 
 
 def run_toxicity(spark: SparkSession, folder: str) -> DataFrame:
@@ -58,7 +58,7 @@ def run_toxicity(spark: SparkSession, folder: str) -> DataFrame:
 def run_quality(spark: SparkSession, folder: str) -> DataFrame:
     docs = read_table(spark, folder, "documents")
     held_out = _fold(3) == 1
-    model = learn_quality(labelled_documents(docs, read_table(spark, folder, "labels"), "quality").where(~held_out))
+    model = learn_quality(docs.where(~held_out), read_table(spark, folder, "labels").where(~held_out))
     return score_quality(docs, model).select("doc_id", held_out.alias("held_out"), "score", "predicted")
 
 

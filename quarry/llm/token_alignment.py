@@ -32,7 +32,8 @@ from quarry.llm.arrays import flat_bytes, ranges, slices
 from quarry.session import new_work_dir
 
 SPACE = "▁"  # how SentencePiece writes a space
-SHARD_BYTES = 12 << 20
+SHARD_BYTES = 4 << 20
+BATCH = 4096  # pieces encoded at a time
 
 COUNTS = "n_a long, n_b long, n_groups long, n_links long, groups_sha256 string"
 #: The first document of a shard carries the shard's links: the piece, the pair of ids and how often the piece holds it.
@@ -96,7 +97,8 @@ class Encoders:
 
     def encode(self, pieces: list[str]) -> tuple[tuple[np.ndarray, np.ndarray], tuple[np.ndarray, np.ndarray]]:
         """The ids of all pieces in a row, and how many each has, in either vocabulary."""
-        first = [e.ids for e in self._a.encode_batch_fast([" " + p for p in pieces], add_special_tokens=False)]
+        first = [e.ids for k in range(0, len(pieces), BATCH)  # an encoding holds much more than its ids
+                 for e in self._a.encode_batch_fast([" " + p for p in pieces[k:k + BATCH]], add_special_tokens=False)]
         return tuple((np.fromiter(chain.from_iterable(ids), np.int64), np.array([len(i) for i in ids], np.int64))
                      for ids in (first, self._b.encode(pieces, num_threads=1)))
 

@@ -9,23 +9,23 @@ from tests.llm.helpers import DDL, odd_documents, prose
 
 def test_quality_of_documents_that_were_not_learned_from(spark, data_root):
     docs, labels = (spark.read.parquet(f"{data_root}/sf0.1/{t}.parquet") for t in ("documents", "labels"))
-    rows = docs.join(labels.select("doc_id", "quality"), "doc_id").withColumn("other", F.col("doc_id") % 3 == 1)
-    scored = score_quality(rows.where("other"), learn_quality(rows.where("not other"))).join(labels, "doc_id")
+    scored = score_quality(docs.where("doc_id % 3 = 1"), learn_quality(docs, labels.where("doc_id % 3 != 1"))).join(labels, "doc_id")
     right = {r.quality: r.share for r in scored.groupBy("quality").agg(F.avg((F.col("predicted") == F.col("quality"))
                                                                               .cast("int")).alias("share")).collect()}
     assert right[0] > 0.95 and right[1] > 0.99
 
 
 def test_odd_rows_and_missing_labels(spark):
-    docs = odd_documents(spark).withColumn("quality", F.when(F.col("doc_id") % 2 == 0, 1).when(F.col("doc_id") % 3 == 0, 0))
-    docs = docs.unionAll(docs).withColumn("weights", F.lit("other"))  # repeated rows and a further column
-    scores = score_quality(docs, learn_quality(docs)).collect()
+    docs = odd_documents(spark).withColumn("quality", F.lit("other"))
+    labels = docs.selectExpr("doc_id", "CASE WHEN doc_id % 2 = 0 THEN 1 WHEN doc_id % 4 = 1 THEN 0 END AS quality", "1 AS text")
+    docs, labels = docs.unionAll(docs), labels.unionAll(labels)
+    scores = score_quality(docs, learn_quality(docs, labels)).collect()
     assert len(scores) == docs.count() and all(0 <= r.score <= 1 and r.predicted == (r.score >= 0.5) for r in scores)
     assert len({r.score for r in scores if r.doc_id in (10, 13)}) == 1  # null and empty
-    none = spark.createDataFrame([], DDL + ", quality int")
-    assert {r.score for r in score_quality(docs, learn_quality(none)).collect()} == {0.5}
-    assert score_quality(none, learn_quality(docs.where("quality = 1"))).count() == 0
-    assert all(r.score > 0.9 for r in score_quality(docs, learn_quality(docs.where("quality = 1"))).collect())
+    none = spark.createDataFrame([], DDL)
+    assert {r.score for r in score_quality(docs, learn_quality(docs, labels.where("false"))).collect()} == {0.5}
+    assert score_quality(none, learn_quality(none, labels)).count() == 0
+    assert all(r.score > 0.9 for r in score_quality(docs, learn_quality(docs, labels.where("quality = 1"))).collect())
 
 
 def test_indicators_are_the_distinct_runs_of_bytes():

@@ -54,7 +54,7 @@ def _aligned_plainly(texts: list, byte_level: str, sentence_piece: str) -> list:
             for groups, own, w in zip(documents, links, written, strict=True)]
 
 
-@pytest.mark.parametrize("shard_bytes", [12 << 20, 3000])
+@pytest.mark.parametrize("shard_bytes", [4 << 20, 3000])
 def test_alignment_matches_whole_encodings(spark, monkeypatch, vocabularies, shard_bytes):
     monkeypatch.setattr(token_alignment, "SHARD_BYTES", shard_bytes)
     docs = [(r.doc_id, r.text) for r in odd_documents(spark).collect()]
