@@ -8,11 +8,11 @@ symbol at most; so every chunk is indexed once for each symbol left out, and
 all pairs under that distance meet in at least one key.
 
 Documents with equal shingle sets are one node. Within a key every node is
-first compared with the smallest one only; nodes that this leaves in different
-groups are then compared across the groups. Shingles that no other of these
-nodes has bound how alike two of them can be, which spares most comparisons
-between texts that share a long passage. All links are confirmed on the full
-shingle sets.
+first compared with the smallest one only, then, where several groups are left,
+with a few others in turn. Nodes that still share a key with another group are
+compared by their rarest shingles: two sets that are alike share one of so few
+of them that texts with a common passage seldom meet. All links are confirmed
+on the full shingle sets.
 """
 
 from __future__ import annotations
@@ -28,9 +28,11 @@ from pyspark.sql import functions as F
 from quarry.llm.arrays import SpanHash, flat_bytes, lower_ascii, mix, slices
 from quarry.llm.components import components
 from quarry.llm.repeated_windows import Units
-from quarry.session import work_root
+from quarry.llm.stored import stored
 
 SYMBOLS = 64
+PIVOTS = 2           # nodes that the groups of a key are compared with before rare shingles are used
+COUNTERS = 1 << 20   # for how common shingles are; a shared counter only makes one look more common
 MOST_MISSED = 2e-5  # the chance that the signatures of a pair just alike enough differ too much
 _FACTORS = mix(np.arange(101, 101 + SYMBOLS, dtype=np.uint64)) | np.uint64(1)
 
@@ -96,19 +98,6 @@ def _texts(docs: DataFrame, nodes: DataFrame) -> DataFrame:
             .dropDuplicates(["node"]).select("node", "text"))
 
 
-def _own_shingles(texts: DataFrame, size: int) -> DataFrame:
-    """``node`` and ``n_own``: how many of its shingles no other of the texts has, if any."""
-    def spread(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for node, shingles in zip(batch.column(0).to_pylist(), shingle_sets(batch.column(1), size), strict=True):
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(shingles.view(np.int64)), pa.array(np.full(len(shingles), node))], ["shingle", "node"])
-
-    return (texts.mapInArrow(spread, "shingle long, node long")
-            .groupBy("shingle").agg(F.count("*").alias("n"), F.min("node").alias("node")).where("n = 1")
-            .groupBy("node").agg(F.count("*").alias("n_own")))
-
-
 def _index(nodes: DataFrame, chunks: int) -> DataFrame:
     """``key`` and ``node``: every chunk of every signature with each of its symbols left out."""
     def index(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -151,9 +140,9 @@ def _confirmed(pairs: DataFrame, nodes: DataFrame, docs: DataFrame, size: int, p
         side = lambda key, name: values.select(F.col("node").alias(key), F.col(value).alias(name))
         return rows.join(side("a", "x"), "a").join(side("b", "y"), "b").select("a", "b", "x", "y")
 
-    close = beside(pairs, nodes, "signature").mapInArrow(near, "a long, b long").checkpoint()
+    close = stored(beside(pairs, nodes, "signature").mapInArrow(near, "a long, b long"))
     wanted = close.select(F.explode(F.array("a", "b")).alias("node")).distinct()
-    return beside(close, _texts(docs, nodes.join(wanted, "node")), "text").mapInArrow(alike, "a long, b long").checkpoint()
+    return stored(beside(close, _texts(docs, nodes.join(wanted, "node")), "text").mapInArrow(alike, "a long, b long"))
 
 
 def near_duplicates(docs: DataFrame, percent: int = 85, size: int = 5) -> DataFrame:
@@ -165,70 +154,118 @@ def near_duplicates(docs: DataFrame, percent: int = 85, size: int = 5) -> DataFr
     words are linked with nothing. Rows without an id have no component and
     are kept; rows that share an id and text are kept or not together.
     """
-    work_root(docs.sparkSession)
-    rows = _sketches(docs, size).checkpoint()
-    nodes = (rows.where("node is not null and doc_id is not null").groupBy("node", "signature", "n_shingles")
-             .agg(F.min(F.struct("doc_id", "text_hash")).alias("first")).select("*", "first.*").drop("first").checkpoint())
-    index = _index(nodes, chunks_for(percent))
-    shared = (index.groupBy("key").agg(F.min("node").alias("least"), F.max("node").alias("most"))
-              .where("least < most").select("key", "least").checkpoint())
-    members = index.join(shared, "key").checkpoint()
-    links = _confirmed(members.where("node != least").select(F.col("least").alias("a"), F.col("node").alias("b")).distinct(),
-                       nodes, docs, size, percent)
-    across = _across(_with_roots(members, components(links)), nodes, docs, size, percent)
-    if not across.isEmpty():
-        links = links.unionAll(_confirmed(across, nodes, docs, size, percent))
-    roots = _with_roots(rows, components(links))
-    smallest = roots.where("doc_id is not null and root is not null").groupBy("root").agg(F.min("doc_id").alias("component_id"))
-    return (roots.join(smallest, "root", "left")
-            .withColumn("component_id", F.coalesce("component_id", "doc_id"))
-            .select("doc_id", "n_shingles", "component_id", _kept().alias("kept")))
+    return _grouped(docs, percent, size).drop("text_hash")
 
 
-def _kept() -> Column:
-    return F.coalesce(F.col("doc_id") == F.col("component_id"), F.lit(True))
+def _grouped(docs: DataFrame, percent: int, size: int) -> DataFrame:
+    """The rows of :func:`near_duplicates` with a hash of their text."""
+    rows = stored(_sketches(docs, size))
+    nodes = stored(rows.where("node is not null and doc_id is not null").groupBy("node", "signature", "n_shingles")
+                   .agg(F.min(F.struct("doc_id", "text_hash")).alias("first")).select("*", "first.*").drop("first"))
+    index = _index(nodes, chunks_for(percent))
+    shared = index.groupBy("key").agg(F.min("node").alias("least"), F.max("node").alias("most")).where("least < most")
+    members = stored(index.join(shared.select("key", "least"), "key"))
+    confirm = lambda pairs: _confirmed(pairs, nodes, docs, size, percent)
+    roots = components(confirm(members.where("node != least").select(F.col("least").alias("a"), F.col("node").alias("b")).distinct()))
+    apart = _several_groups(_with_roots(members.select("key", "node"), roots), "key")
+    for turn in range(PIVOTS + 1):
+        apart = stored(apart)
+        if apart.isEmpty():
+            break
+        links = confirm(_with_pivot(apart, turn) if turn < PIVOTS else _by_rare_shingles(apart, nodes, docs, size, percent))
+        if links.isEmpty():
+            continue
+        # Groups that are linked now take the smallest of their roots.
+        moved = components(_between_groups(links, apart)).select(F.col("node").alias("root"), F.col("root").alias("onto"))
+        onto = lambda r: r.join(moved, "root", "left").select(*(c for c in r.columns if c != "root"), F.coalesce("onto", "root").alias("root"))
+        met = _with_roots(apart.select("node").distinct(), roots)  # also nodes that no link has reached yet
+        roots = stored(onto(roots.unionByName(met.join(roots, "node", "left_anti").select("node", "root"))))
+        apart = _several_groups(onto(apart), "key")
+    found = _with_roots(rows, roots)
+    smallest = found.where("doc_id is not null and root is not null").groupBy("root").agg(F.min("doc_id").alias("component_id"))
+    return (found.join(smallest, "root", "left")
+            .withColumn("component_id", F.coalesce("component_id", "doc_id"))
+            .select("doc_id", "text_hash", "n_shingles", "component_id",
+                    F.coalesce(F.col("doc_id") == F.col("component_id"), F.lit(True)).alias("kept")))
 
 
 def _with_roots(rows: DataFrame, roots: DataFrame) -> DataFrame:
     return rows.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
 
 
-def _across(grouped: DataFrame, nodes: DataFrame, docs: DataFrame, size: int, percent: int) -> DataFrame:
-    """All pairs that share a key, are in different groups and may be alike by what they share with any other.
+def _several_groups(rows: DataFrame, key: str) -> DataFrame:
+    """The rows whose key holds more than one group."""
+    several = rows.groupBy(key).agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low < high").select(key)
+    return rows.join(several, key)
+
+
+def _between_groups(links: DataFrame, members: DataFrame) -> DataFrame:
+    root = members.select("node", "root").distinct()
+    side = lambda name: root.select(F.col("node").alias(name), F.col("root").alias(f"root_{name}"))
+    return (links.join(side("a"), "a").join(side("b"), "b").select(F.col("root_a").alias("a"), F.col("root_b").alias("b"))
+            .where("a != b").distinct())
+
 
-    Two sets share at most the shingles that either one has in common with some
-    other set. For sets of a and b shingles to be alike, a + b must therefore
-    stay within (100 + percent) / percent times that number; ``room`` is what
-    this leaves for the size of a partner. Keys with one group are left out
-    first, then pairs of groups are formed, and only those are expanded.
+def _with_pivot(apart: DataFrame, turn: int) -> DataFrame:
+    """Pairs of one node of each key with those of other groups; another node each turn."""
+    pivots = apart.groupBy("key").agg(F.min(F.struct(F.xxhash64("node", F.lit(turn)), "node", "root")).alias("pivot"))
+    return (apart.join(pivots, "key").where("root != pivot.root")
+            .select(F.least("node", "pivot.node").alias("a"), F.greatest("node", "pivot.node").alias("b")).distinct())
+
+
+def _by_rare_shingles(apart: DataFrame, nodes: DataFrame, docs: DataFrame, size: int, percent: int) -> DataFrame:
+    """All pairs of different groups that may be alike, judged by the rarest shingles of each set.
+
+    If two sets of a and b shingles are alike, each shares ``percent`` of its
+    own size with the other. Whatever the order, they must then meet in one of
+    the first shingles that are left once this share is set aside, and there
+    enough must follow in both. Rare ones come first, so few sets meet.
     """
-    def open_keys(rows: DataFrame) -> DataFrame:
-        keys = (rows.groupBy("key").agg(F.min("root").alias("low"), F.max("root").alias("high"))
-                .where("low < high").select("key"))
-        return rows.join(keys, "key")
-
-    def fit(size_a: str, room_a: str, size_b: str, room_b: str) -> Column:
-        return (F.col(size_a) <= F.col(room_b)) & (F.col(size_b) <= F.col(room_a))
-
-    inside = open_keys(grouped.select("key", "root", "node")).checkpoint()
-    met = nodes.join(inside.select("node").distinct(), "node")
-    room = F.floor((100 + percent) * (F.col("n_shingles") - F.coalesce("n_own", F.lit(0))) / percent) - F.col("n_shingles")
-    sizes = (met.join(_own_shingles(_texts(docs, met), size), "node", "left").select("node", "n_shingles", room.alias("room"))
-             .where(100 * F.col("room") >= percent * F.col("n_shingles")).checkpoint())
-    inside = open_keys(inside.join(sizes, "node")).checkpoint()
-    groups = inside.groupBy("key", "root").agg(F.min("n_shingles").alias("least"), F.max("room").alias("room")).checkpoint()
-    others = groups.select(F.col("key").alias("same_key"), F.col("root").alias("other"),
-                           F.col("least").alias("other_least"), F.col("room").alias("other_room"))
-    pairs = groups.join(others, (F.col("key") == F.col("same_key")) & (F.col("root") < F.col("other"))
-                        & fit("least", "room", "other_least", "other_room")).select("key", "root", "other")
-    left = inside.select("key", "root", F.col("node").alias("a"), F.col("n_shingles").alias("n_a"), F.col("room").alias("room_a"))
-    right = inside.select("key", F.col("root").alias("other"), F.col("node").alias("b"), F.col("n_shingles").alias("n_b"),
-                          F.col("room").alias("room_b"))
-    return (pairs.join(left, ["key", "root"]).join(right, ["key", "other"]).where(fit("n_a", "room_a", "n_b", "room_b"))
-            .select("a", "b").distinct().checkpoint())
+    spark = docs.sparkSession
+    owners = apart.select("node", "root").distinct()
+    texts = stored(_texts(docs, nodes.join(owners, "node", "left_semi")).join(owners, "node").select("node", "root", "text"))
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        n = np.zeros(COUNTERS, np.int64)
+        for batch in batches:
+            for shingles in shingle_sets(batch.column(0), size):
+                n += np.bincount(shingles % np.uint64(COUNTERS), minlength=COUNTERS)
+        some = np.flatnonzero(n)
+        yield pa.RecordBatch.from_arrays([pa.array(some), pa.array(n[some])], ["counter", "n"])
+
+    counted = texts.select("text").mapInArrow(count, "counter long, n long").groupBy("counter").agg(F.sum("n").alias("n")).toArrow()
+    common = np.zeros(COUNTERS, np.int64)
+    common[counted.column(0).to_numpy()] = counted.column(1).to_numpy()
+    common = spark.sparkContext.broadcast(np.minimum(common, np.iinfo(np.int32).max).astype(np.int32))
+
+    def rarest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            sets = shingle_sets(batch.column("text"), size)
+            for node, root, shingles in zip(batch.column("node").to_pylist(), batch.column("root").to_pylist(), sets, strict=True):
+                n = len(shingles)
+                first = n + (-percent * n) // 100 + 1
+                order = np.lexsort((shingles, common.value[shingles % np.uint64(COUNTERS)]))[:first]
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(shingles[order].view(np.int64)), pa.array(np.full(len(order), node)), pa.array(np.full(len(order), root)),
+                     pa.array(np.full(len(order), n)), pa.array(n - np.arange(len(order)))], ["shingle", "node", "root", "n", "rest"])
+
+    held = stored(_several_groups(texts.mapInArrow(rarest, "shingle long, node long, root long, n long, rest long"), "shingle"))
+    # Most nodes of a shingle may be of one group; only the others look for partners.
+    main = (held.groupBy("shingle", "root").count().groupBy("shingle")
+            .agg(F.max(F.struct("count", "root")).alias("main")).select("shingle", F.col("main.root").alias("main")))
+    others = held.join(main, "shingle").where("root != main").select(
+        "shingle", F.col("node").alias("a"), F.col("root").alias("root_a"), F.col("n").alias("n_a"), F.col("rest").alias("rest_a"), "main")
+    alike = (100 + percent) * F.least("rest_a", "rest") >= percent * (F.col("n_a") + F.col("n"))
+    once = (F.col("root") == F.col("main")) | (F.col("a") < F.col("node"))
+    return (others.withColumnRenamed("shingle", "same").join(held, (F.col("same") == F.col("shingle")) & (F.col("root") != F.col("root_a")) & once & alike)
+            .select(F.least("a", "node").alias("a"), F.greatest("a", "node").alias("b")).distinct())
 
 
 def drop_near_duplicates(docs: DataFrame, percent: int = 85, size: int = 5) -> DataFrame:
-    """One document of each group of near-duplicates, unchanged."""
-    dropped = near_duplicates(docs, percent, size).where(~F.col("kept")).select("doc_id")
-    return docs.join(dropped, "doc_id", "left_anti")
+    """One document of each group of near-duplicates, unchanged.
+
+    Rows are dropped by id and text, so another text with the same id stays.
+    Rows without an id stay, and rows equal in id and text stay or go together.
+    """
+    dropped = _grouped(docs, percent, size).where(~F.col("kept")).select(F.col("doc_id").alias("id"), "text_hash").distinct()
+    return docs.join(dropped, (docs["doc_id"] == dropped["id"]) & (F.xxhash64(docs["text"]) == dropped["text_hash"]), "left_anti")

@@ -5,7 +5,7 @@ import numpy as np
 import pytest
 
 from corpus_pipeline import without_near_duplicates
-from quarry.llm import repeated_windows, suffix_dedup
+from quarry.llm import near_dedup, repeated_windows, suffix_dedup
 from quarry.llm.near_dedup import chunks_for, drop_near_duplicates, near_duplicates
 from quarry.llm.suffix_dedup import drop_repeated_bytes, repeated_bytes_report
 from quarry.llm.window_dedup import drop_repeated_words
@@ -106,6 +106,34 @@ def test_near_duplicates_among_many_edited_copies(spark):
     assert 20 < sum(kept for _, _, kept in got.values()) < 140
 
 
+def test_large_groups_are_not_compared_pair_by_pair(spark, monkeypatch):
+    """Groups with a third of the rows: near copies, and texts that share a passage without being alike."""
+    rng, base, passage = random.Random(8), WORD.findall(prose(22, 120)), WORD.findall(prose(23, 70))
+    texts = {}
+    for doc_id in range(900):
+        words = list(base) if doc_id % 3 else passage + WORD.findall(prose(100 + doc_id, 22))
+        for k in rng.sample(range(len(words)), rng.randrange(4) if doc_id % 3 else 0):
+            words[k] = f"w{rng.randrange(4000)}"
+        texts[doc_id] = " ".join(words)
+    compared, confirmed = [], near_dedup._confirmed
+
+    def counting(pairs, *rest):
+        pairs = near_dedup.stored(pairs)
+        compared.append(pairs.count())
+        return confirmed(pairs, *rest)
+
+    monkeypatch.setattr(near_dedup, "_confirmed", counting)
+    got = near_duplicates(spark.createDataFrame(list(texts.items()), "doc_id long, text string")).collect()
+    assert {r.doc_id: (r.n_shingles, r.component_id, r.kept) for r in got} == _groups_by_all_pairs(texts)
+    assert sum(compared) < 30 * len(texts) and compared[-1] < 5 * len(texts), compared  # of 404,550 pairs
+
+
+def test_another_text_with_the_id_of_a_near_copy_stays(spark):
+    text = prose(31, 90)
+    docs = spark.createDataFrame([(1, text), (2, text), (2, prose(32, 90)), (None, text)], "doc_id long, text string")
+    assert sorted((r.doc_id or 0, r.text == text) for r in drop_near_duplicates(docs).collect()) == [(0, True), (1, True), (2, False)]
+
+
 def test_corpus_drops_copies_alike_in_four_fifths(spark, tmp_dir):
     words = [f"w{k}" for k in range(104)]
     # One changed word in the middle changes 5 of 100 shingles: two leave 90 of 110 (82%), three 85 of 115 (74%).
