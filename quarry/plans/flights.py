@@ -6,6 +6,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quarry.functions import percent, ratio_pct
+from quarry.session import work_root
+from quarry.sources.catalog import global_temp_view
 from quarry.tables import read_table
 
 
@@ -114,6 +116,72 @@ def flight_delay_by_departure_hour(flights: DataFrame) -> DataFrame:
         F.avg("departure_delay").alias("avg_departure_delay"))
 
 
+def airport_importance(flights: DataFrame, damping: float = 0.85,
+                       relative_error: float = 1e-6) -> DataFrame:
+    """Each airport's share of importance: an even part, and ``damping`` times
+    what the airports with flights to it pass on, in proportion to those
+    flights. Airports without departures pass theirs on to all alike.
+
+    Flights are counted per route first; the steps that follow read one row
+    per route. Every step brings the scores nearer to the solution by the
+    factor ``damping`` at least, so the last change bounds what is still
+    missing, and the steps end once that is less than ``relative_error`` of
+    the smallest score there can be.
+    """
+    work_root(flights.sparkSession)
+    counted = flights.groupBy("origin", "destination").agg(F.count(F.lit(1)).alias("flights")).checkpoint()
+    airports = (counted.select(F.explode(F.array("origin", "destination")).alias("airport"))
+                .where("airport IS NOT NULL").distinct())
+    n = airports.count()
+    routes = (counted.where("origin IS NOT NULL AND destination IS NOT NULL")
+              .withColumn("share", F.col("flights") / F.sum("flights").over(Window.partitionBy("origin")))
+              .select("origin", "destination", "share").checkpoint())
+    scores = airports.select("airport", F.lit(1.0 / max(n, 1)).alias("score"))
+    while n:
+        passed = routes.join(scores, F.col("origin") == F.col("airport")).select(
+            F.col("destination").alias("airport"), (damping * F.col("share") * F.col("score")).alias("passed"),
+            F.lit(0.0).alias("before"))
+        step = (passed.unionAll(scores.select("airport", F.lit(0.0), "score")).groupBy("airport")
+                .agg(F.sum("passed").alias("passed"), F.sum("before").alias("before")).checkpoint())
+        even = (1 - step.agg(F.sum("passed")).first()[0]) / n  # the rest, airports without departures included
+        scores = step.select("airport", (F.col("passed") + even).alias("score"))
+        change = step.agg(F.sum(F.abs(F.col("passed") + even - F.col("before")))).first()[0]
+        if change * damping / (1 - damping) <= relative_error * (1 - damping) / n:
+            break
+    return scores
+
+
+def airport_daily_traffic(flights: DataFrame) -> DataFrame:
+    """Per airport and date: departures, arrivals (on the flight's date),
+    cancelled departures and the mean delay of the others. A flight without a
+    departure delay was cancelled."""
+    flown = F.col("departure_delay").isNotNull()
+    sides = [flights.select(F.col(side).alias("airport"), "date", (flown & F.lit(leaves)).alias("left"),
+                            (flown & F.lit(not leaves)).alias("came"), (~flown & F.lit(leaves)).alias("cancelled"),
+                            F.when(F.lit(leaves), F.col("departure_delay")).alias("delay"))
+             for side, leaves in (("origin", True), ("destination", False))]
+    return (sides[0].unionAll(sides[1]).where("airport IS NOT NULL AND date IS NOT NULL")
+            .groupBy("airport", "date")
+            .agg(F.count_if("left").alias("departures"), F.count_if("came").alias("arrivals"),
+                 F.count_if("cancelled").alias("cancelled"), F.avg("delay").alias("avg_departure_delay")))
+
+
+def shared_traffic_job(flights: DataFrame, name: str = "flights", replace: bool = False) -> DataFrame:
+    """Publish the flights under ``name`` for every session of the application
+    and compute the daily traffic by that name in a session of its own.
+    Fails if the name is taken, unless ``replace`` is set."""
+    published = global_temp_view(flights, name, replace)
+    return airport_daily_traffic(flights.sparkSession.newSession().table(published))
+
+
+def run_airport_importance(spark: SparkSession, data_dir: str) -> DataFrame:
+    return airport_importance(read_table(spark, data_dir, "flights"))
+
+
+def run_airport_daily_traffic(spark: SparkSession, data_dir: str) -> DataFrame:
+    return shared_traffic_job(read_table(spark, data_dir, "flights"), "published_flights", replace=True)
+
+
 def run_flight_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     return flight_totals(read_table(spark, data_dir, "flights"),
                          read_table(spark, data_dir, "airlines"))

@@ -12,7 +12,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from quarry.functions import month_key, ratio_pct, us_day, us_timestamp
+from quarry.functions import epoch_seconds, month_key, ratio_pct, us_day, us_timestamp
 from quarry.operators.aggregates import group_collect_sorted
 from quarry.operators.ordering import top_k
 from quarry.session import new_work_dir
@@ -122,6 +122,90 @@ def incident_location_monthly_trend(incidents: DataFrame) -> DataFrame:
             .withColumn("change", F.col("incidents") - F.col("previous_incidents")))
 
 
+def near_repeat_incidents(incidents: DataFrame, distance: int = 1000, days: int = 14,
+                          crowd: int = 5000) -> DataFrame:
+    """For each current incident with whole-number coordinates, how many others
+    of its type happened within ``distance`` of it in the ``days`` before.
+
+    Incidents of one type, place and time are one point with a count. Points
+    meet through a grid of cells as wide as the distance and as long as the
+    period, so each looks into 18 cells only. Cells with more than ``crowd``
+    points are cut into parts, each compared on its own.
+    """
+    whole = r"^[+-]?[0-9]+$"
+    seconds = days * 86400
+    current = (incidents.groupBy("id")
+               .agg(F.max_by(F.struct("primary_type", "date", "x_coordinate", "y_coordinate"),
+                             us_timestamp("updated_on")).alias("v")).select("id", "v.*")
+               .where(F.col("x_coordinate").rlike(whole) & F.col("y_coordinate").rlike(whole))
+               .select("id", "primary_type", F.col("x_coordinate").cast("bigint").alias("x"),
+                       F.col("y_coordinate").cast("bigint").alias("y"),
+                       epoch_seconds(us_timestamp("date")).alias("at")))
+    place = ["primary_type", "x", "y", "at"]
+    points = current.where("at IS NOT NULL").groupBy(*place).agg(F.count(F.lit(1)).alias("incidents"))
+    cell = lambda value, width: F.floor(F.col(value) / width)
+    cells = [cell("x", distance).alias("cx"), cell("y", distance).alias("cy"), cell("at", seconds).alias("period")]
+    key = ["primary_type", "cx", "cy", "period"]
+    earlier = points.select("*", *cells)
+    parts = earlier.groupBy(*key).agg(F.ceil(F.count(F.lit(1)) / crowd).cast("int").alias("parts"))
+    earlier = earlier.join(parts, key).select(
+        *key, F.pmod(F.xxhash64("x", "y", "at"), "parts").cast("int").alias("part"), F.col("x").alias("x0"),
+        F.col("y").alias("y0"), F.col("at").alias("at0"), "incidents")
+    around = [F.explode(F.sequence(c - a, c + b)) for c, a, b in
+              zip((F.col("cx"), F.col("cy"), F.col("period")), (1, 1, 1), (1, 1, 0), strict=True)]
+    later = points.select(*place, *cells)
+    for name, near in zip(("cx", "cy", "period"), around, strict=True):
+        later = later.withColumn(name, near)
+    later = later.join(parts, key).withColumn("part", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
+    dx, dy, since = F.col("x") - F.col("x0"), F.col("y") - F.col("y0"), F.col("at") - F.col("at0")
+    near = (since > 0) & (since <= seconds) & (dx * dx + dy * dy <= distance * distance)
+    counted = (later.join(earlier, [*key, "part"]).where(near).groupBy(*place)
+               .agg(F.sum("incidents").alias("earlier_nearby")))
+    return (current.join(counted, place, "left")
+            .select("id", "primary_type", F.coalesce("earlier_nearby", F.lit(0)).alias("earlier_nearby")))
+
+
+HISTORY_DDL = ("id bigint, version int, valid_from string, valid_to string, primary_type string, "
+               "arrest string, bucket int")
+
+
+def incident_versions(rows: DataFrame) -> DataFrame:
+    """All versions of each incident with the period in which each was current.
+    Rows equal in id and time of update are one version."""
+    at = us_timestamp("valid_from")
+    versions = (rows.withColumn("at", at).withColumn("as_text", F.when(at.isNull(), F.col("valid_from")))
+                .groupBy("id", "at", "as_text")
+                .agg(F.min(F.struct("valid_from", "primary_type", "arrest")).alias("v")).select("*", "v.*"))
+    w = Window.partitionBy("id").orderBy("at", "as_text")
+    return versions.select("id", F.row_number().over(w).alias("version"), "valid_from",
+                           F.lead("valid_from").over(w).alias("valid_to"), "primary_type", "arrest")
+
+
+def merge_incident_versions(incidents: DataFrame, table_dir: str, buckets: int = 64) -> DataFrame:
+    """Add a batch to the version history kept under ``table_dir``; returns the history.
+
+    The table has a folder for each bucket of ids. Only buckets that the batch
+    touches are read, and they are replaced once their new rows are complete
+    in the work folder. The order of batches and repeated batches make no
+    difference: a late version takes its place between those already there.
+    """
+    spark = incidents.sparkSession
+    bucket = F.pmod(F.xxhash64("id"), F.lit(buckets)).cast("int").alias("bucket")
+    batch = incidents.select("id", F.col("updated_on").alias("valid_from"), "primary_type", "arrest")
+    touched = [r.bucket for r in batch.select(bucket).distinct().collect()]
+    try:
+        known = spark.read.schema(HISTORY_DDL).parquet(table_dir).where(F.col("bucket").isin(touched))
+        batch = known.select(*batch.columns).unionAll(batch)
+    except AnalysisException as missing:
+        if missing.getCondition() != "PATH_NOT_FOUND":
+            raise
+    merged = new_work_dir(spark, "incident_history")
+    incident_versions(batch).select("*", bucket).write.parquet(merged)
+    (spark.read.parquet(merged).hint("rebalance", "bucket").write.mode("overwrite")
+     .option("partitionOverwriteMode", "dynamic").partitionBy("bucket").parquet(table_dir))
+    return spark.read.schema(HISTORY_DDL).parquet(table_dir).drop("bucket")
+
+
 def upsert_incident_batch(current: DataFrame | None, batch: DataFrame) -> DataFrame:
     """The current-incidents table after merging ``batch``: per id the newer
     version wins, an older version never replaces a newer one, and merging a
@@ -204,6 +288,18 @@ def run_incident_location_monthly_trend(spark: SparkSession, data_dir: str) -> D
     return incident_location_monthly_trend(read_table(spark, data_dir, "crime_incidents"))
 
 
+def run_near_repeat_incidents(spark: SparkSession, data_dir: str) -> DataFrame:
+    return near_repeat_incidents(read_table(spark, data_dir, "crime_incidents"))
+
+
+def run_incident_version_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The whole incident table merged in two batches, later updates first."""
+    incidents = read_table(spark, data_dir, "crime_incidents")
+    table, odd_day = new_work_dir(spark, "incident_versions"), F.substring("updated_on", 4, 2).try_cast("int") % 2 == 1
+    merge_incident_versions(incidents.where(odd_day), table)
+    return merge_incident_versions(incidents.where(~F.coalesce(odd_day, F.lit(False))), table)
+
+
 def run_latest_incident_versions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The whole incident table applied in two batches, the second by a call of its
     own that goes on from the table the first one left."""

@@ -51,8 +51,24 @@ def parse_quote_lines(lines: DataFrame, col: str = "value") -> DataFrame:
         _field(6).try_cast("bigint").alias("volume"))
 
 
+_VALID_LINE = (r"\A[^,]+,[0-9]{8}(,[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)){4},[+-]?[0-9]+\z")
+
+
+def _valid_fields(lines: DataFrame, col: str = "value") -> DataFrame:
+    """The seven fields ``_f`` of every valid line. One pattern tells almost all
+    invalid lines, so the filter does not repeat the split for each field."""
+    stripped = F.regexp_replace(F.col(col), r"^[ \t\r]+|[ \t\r]+$", "")
+    day, volume = F.split_part(stripped, F.lit(","), F.lit(2)), F.split_part(stripped, F.lit(","), F.lit(7))
+    return (lines.filter(stripped.rlike(_VALID_LINE) & F.try_to_date(day, "yyyyMMdd").isNotNull()
+                         & volume.try_cast("bigint").isNotNull())
+            .select(F.split(stripped, ",", -1).alias("_f")))
+
+
 def valid_quotes(lines: DataFrame) -> DataFrame:
-    return parse_quote_lines(lines).filter(F.col("reason").isNull()).select(*QUOTE_COLUMNS)
+    """The typed fields of the lines that :func:`parse_quote_lines` gives no reason against."""
+    types = ["string", "string", "float", "float", "float", "float", "bigint"]
+    return _valid_fields(lines).select(*[_field(i).cast(t).alias(n) for i, (n, t) in
+                                         enumerate(zip(QUOTE_COLUMNS, types, strict=True))])
 
 
 def quotes_to_parquet_job(lines: DataFrame, out_dir: str, quarantine_dir: str,
@@ -106,6 +122,44 @@ def ticker_daily_change(lines: DataFrame) -> DataFrame:
             .withColumn("change_pct", change))
 
 
+def ticker_largest_fall(lines: DataFrame) -> DataFrame:
+    """Each ticker's largest fall in percent from a highest close to a later
+    one, with the dates of both (the earliest of equals), over valid lines with
+    a close above 0.
+
+    Closes are exact to six decimals. Lines are reduced to one row per ticker
+    and day first. The highest close so far is kept per year and carried over
+    from the years before, so no task holds all days of a ticker. Falls are
+    compared by 36 digits of what is left of the peak.
+    """
+    units = (_field(5).cast("decimal(18,6)") * 1000000).cast("decimal(18,0)")
+    daily = (_valid_fields(lines)
+             .groupBy(_field(0).alias("stockticker"), F.to_date(_field(1), "yyyyMMdd").alias("day"))
+             .agg(F.max(units).alias("close")).where("close > 0")
+             .select("*", F.year("day").alias("year"),
+                     F.struct("close", (-F.unix_date("day")).alias("earlier")).alias("top")))
+    before = Window.partitionBy("stockticker").orderBy("year").rowsBetween(Window.unboundedPreceding, -1)
+    years = (daily.groupBy("stockticker", "year").agg(F.max("top").alias("top"))
+             .select("stockticker", "year", F.max("top").over(before).alias("carried")))
+    so_far = F.max("top").over(Window.partitionBy("stockticker", "year").orderBy("day"))
+    peaks = (daily.withColumn("so_far", so_far).join(years, ["stockticker", "year"])
+             .select("stockticker", "day", "close", F.greatest("so_far", "carried").alias("peak"))
+             .select("*", F.col("peak.close").alias("high")))
+    digits = lambda left: f"({left} * 1000000000000000000BD)"
+    left = peaks.select("*", F.expr(f"{digits('close')} div high").alias("left"),
+                        F.expr(f"CAST({digits('close')} % high AS DECIMAL(18,0))").alias("rest"))
+    least = left.groupBy("stockticker").agg(F.min(F.struct(
+        "left", F.expr(f"{digits('rest')} div high").alias("more"), "day", "close", "peak")).alias("low"))
+    high = F.col("low.peak.close")
+    return least.select("stockticker", (100.0 * (high - F.col("low.close")).cast("double") / high.cast("double")).alias("fall_pct"),
+                        F.date_from_unix_date(-F.col("low.peak.earlier")).alias("peak_date"),
+                        F.col("low.day").alias("low_date"))
+
+
+def run_ticker_largest_fall(spark: SparkSession, data_dir: str) -> DataFrame:
+    return ticker_largest_fall(read_table(spark, data_dir, "quote_lines"))
+
+
 def run_quotes_to_parquet(spark: SparkSession, data_dir: str) -> DataFrame:
     work = new_work_dir(spark, "quotes")
     return quotes_to_parquet_job(read_table(spark, data_dir, "quote_lines"),

@@ -353,13 +353,13 @@ def large_orders(orders: DataFrame, items: DataFrame, customers: DataFrame,
                     F.col("customer_city").alias("city"), F.col("total").alias("price")))
 
 
-def customers_by_name(customers: DataFrame, pattern: str = "Rich") -> DataFrame:
+def customer_name_lines(customers: DataFrame, pattern: str = "Rich") -> DataFrame:
     """Lines ``fname<TAB>lname:city`` of customers whose first name contains
-    ``pattern`` (case-sensitive), ordered by city with NULL first."""
+    ``pattern`` (case-sensitive), beside their city."""
     picked = customers.filter(F.contains(F.col("customer_fname"), F.lit(pattern)))
     line = join_strict("customer_fname", F.lit("\t"), "customer_lname", F.lit(":"),
                        "customer_city")
-    return picked.orderBy(F.col("customer_city").asc_nulls_first()).select(line.alias("line"))
+    return picked.select(line.alias("line"), "customer_city")
 
 
 def customers_per_state(customers: DataFrame, prefix: str = "M") -> DataFrame:
@@ -620,3 +620,67 @@ def pending_orders_per_day(epoch_orders: DataFrame, status: str = "PENDING_PAYME
     return (picked.groupBy(date_from_epoch("order_date").alias("order_date"))
             .agg(F.count(F.lit(1)).alias("pending_orders"))
             .orderBy("order_date"))
+
+
+def products_bought_together(items: DataFrame) -> DataFrame:
+    """For every pair of products that some order holds: the orders with both,
+    their share of each product's orders, and the lift over chance.
+
+    Each order is reduced to its distinct products first, so an order with very
+    many lines makes no more pairs than the catalogue has. Pairs are counted
+    before they are shuffled.
+    """
+    held = (items.where("order_item_order_id IS NOT NULL")
+            .select(F.col("order_item_order_id").alias("order_id"), F.col("order_item_product_id").alias("product"))
+            .distinct())
+    n_orders = held.select(F.count_distinct("order_id")).scalar()
+    held = held.where("product IS NOT NULL").repartition("order_id")
+    per_product = held.groupBy("product").agg(F.count(F.lit(1)).alias("orders"))
+    pairs = (held.withColumnRenamed("product", "product_a").join(held.withColumnRenamed("product", "product_b"), "order_id")
+             .where("product_a < product_b").groupBy("product_a", "product_b")
+             .agg(F.count(F.lit(1)).alias("orders_together")))
+    side = lambda name: per_product.select(F.col("product").alias(f"product_{name}"), F.col("orders").alias(f"orders_{name}"))
+    together = F.col("orders_together").cast("double")
+    return (pairs.join(side("a"), "product_a").join(side("b"), "product_b")
+            .select("product_a", "product_b", "orders_together", (together / F.col("orders_a")).alias("a_with_b"),
+                    (together / F.col("orders_b")).alias("b_with_a"),
+                    (together * n_orders / (F.col("orders_a").cast("double") * F.col("orders_b"))).alias("lift")))
+
+
+def slow_moving_products(products: DataFrame, items: DataFrame, orders: DataFrame) -> DataFrame:
+    """Every product with the units, revenue and last date of its sales and the
+    days since, never-sold ones first. A sale is a distinct line whose order
+    exists; sales are summed per product before they meet the catalogue."""
+    lines = with_amount(distinct_lines(items, ["order_item_id", "order_item_order_id", "order_item_product_id",
+                                               "order_item_quantity", "order_item_subtotal"]))
+    dated = with_day(distinct_orders(orders, ["order_id", "order_date"]))
+    sales = (lines.join(dated, lines.order_item_order_id == dated.order_id)
+             .groupBy(F.col("order_item_product_id").alias("product_id"))
+             .agg(F.sum("order_item_quantity").alias("units"), money_sum("amount").alias("revenue"),
+                  F.max("day").alias("last_sold")))
+    latest = with_day(orders.select("order_date")).select(F.max("day")).scalar()
+    return (sales.join(products.select("product_id", "product_name").distinct(), "product_id", "right")
+            .select("product_id", "product_name", F.coalesce("units", F.lit(0)).cast("bigint").alias("units"),
+                    F.coalesce("revenue", F.lit(0)).cast("decimal(18,2)").alias("revenue"), "last_sold",
+                    F.datediff(latest, "last_sold").alias("idle_days"))
+            .orderBy(F.col("last_sold").asc_nulls_first()))
+
+
+def sales_lines(items: DataFrame, orders: DataFrame, customers: DataFrame, products: DataFrame) -> DataFrame:
+    """Every distinct order line with its order, customer and product, and the
+    ``reasons`` (none for a usable line) why it can't be loaded."""
+    lines = with_amount(distinct_lines(items, ITEM_COLUMNS))
+    dated = with_day(distinct_orders(orders)).withColumn("has_order", F.lit(True))
+    buyers = distinct_customers(customers, ["customer_id", "customer_state"]).withColumn("has_customer", F.lit(True))
+    known = products.select("product_id", "product_category_id").distinct().withColumn("has_product", F.lit(True))
+    joined = (lines.join(dated, lines.order_item_order_id == dated.order_id, "left")
+              .join(buyers, F.col("order_customer_id") == F.col("customer_id"), "left")
+              .join(known, F.col("order_item_product_id") == F.col("product_id"), "left"))
+    wrong = {"unknown order": F.col("has_order").isNull(), "unknown product": F.col("has_product").isNull(),
+             "unknown customer": F.col("has_order") & F.col("has_customer").isNull(),
+             "no valid date": F.col("has_order") & F.col("day").isNull()}
+    reasons = F.array_compact(F.array(*[F.when(test, reason) for reason, test in wrong.items()]))
+    return joined.select(
+        *ITEM_COLUMNS, "order_id", F.col("day").alias("order_date"), month_key("day").alias("month"), "order_status",
+        "customer_id", "customer_state", "product_id", "product_category_id",
+        F.col("order_item_quantity").alias("quantity"), "amount", reasons.alias("reasons"))

@@ -9,13 +9,15 @@ shared work folder.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from hashlib import sha256
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.operators.ordering import sort_within_files
 from quarry.plans import retail as R
-from quarry.plans.common import (CLOSED_STATUSES, CUSTOMERS_DDL, ITEMS_DDL, ORDER_COLUMNS,
-                                 ORDERS_DDL, PRODUCTS_DDL)
+from quarry.plans.common import (CLOSED_STATUSES, CUSTOMERS_DDL, ITEM_COLUMNS, ITEMS_DDL,
+                                 ORDER_COLUMNS, ORDERS_DDL, PRODUCTS_DDL)
 from quarry.session import new_work_dir
 from quarry.sources import catalog
 from quarry.sources.files import (read_delimited, read_format, read_lines_back, write_format,
@@ -24,6 +26,9 @@ from quarry.sources.sequence import read_sequence_file, write_sequence_file
 from quarry.tables import read_table, table_path
 
 CATEGORY_MAX_PRICE_DDL = "product_category_id int, max_price float"
+CITY_FILE_DDL = "customer_id bigint, customer_fname string, customer_city string"
+SALES_COLUMNS = ["order_item_id", "order_id", "order_date", "month", "order_status", "customer_id",
+                 "customer_state", "product_id", "product_category_id", "quantity", "amount"]
 
 
 def _read_back(spark: SparkSession, path: str, fmt: str, schema: str, **options) -> DataFrame:
@@ -140,12 +145,14 @@ def large_orders_job(spark: SparkSession, orders_tsv: str, items_tsv: str,
 
 def customers_by_name_job(customers: DataFrame, out_dir: str, pattern: str = "Rich"
                           ) -> DataFrame:
-    """Matching customers as plain text lines, ordered by city, which follows
-    each line's last colon."""
-    result = R.customers_by_name(customers, pattern)
-    write_lines(result, out_dir, F.col("line"), mode="overwrite")
-    return read_lines_back(customers.sparkSession, out_dir).orderBy(
-        F.substring_index("line", ":", -1).asc_nulls_first())
+    """Matching customers as plain text lines in ``lines``, ordered by city. The
+    cities are kept beside them as Parquet in ``rows``: a line is NULL if any
+    part of it is, so the returned rows can't be ordered by their text."""
+    by_city = F.col("customer_city").asc_nulls_first()
+    R.customer_name_lines(customers, pattern).write.mode("overwrite").parquet(f"{out_dir}/rows")
+    rows = customers.sparkSession.read.parquet(f"{out_dir}/rows")
+    write_lines(rows, f"{out_dir}/lines", F.col("line"), order=[by_city], mode="overwrite")
+    return rows.orderBy(by_city).select("line")
 
 
 def customers_per_state_job(customers: DataFrame, work_dir: str,
@@ -323,25 +330,65 @@ def daily_product_revenue_job(spark: SparkSession, orders_csv: str, items_csv: s
     Orders and lines are loaded into text tables and copied into ORC tables;
     products come from a delimited file beside them. The result is saved as a
     new table, which is returned ordered by date, then revenue descending, and
-    inserted into a declared result table. Both replace what an earlier run
-    left in ``work_dir``.
+    appended to the result table ``daily_revenue``. That table stays as it is
+    between runs: a run for the same statuses replaces its own rows in it, and
+    leaves those of all other runs.
     """
     orders = retail_text_tables_to_orc_job(spark, orders_csv, items_csv, work_dir, database)
     items = spark.table(f"{database}.order_items")
     products = read_delimited(spark, products_file, schema=PRODUCTS_DDL)
     result = R.daily_product_revenue(orders, items, products, statuses, ordered=False)
-    declared = f"{database}.daily_revenue"
-    catalog.create_format_table(spark, declared,
-                                "order_date date, product_name string, "
-                                "daily_revenue decimal(18,2)",
-                                f"{work_dir}/tables/daily_revenue", "orc")
     saved = f"{database}.daily_product_revenue"
     catalog.save_table(result, saved, f"{work_dir}/tables/daily_product_revenue", "parquet")
-    catalog.insert_into(spark.table(saved), declared, overwrite=True)
+    catalog.append_run(spark.table(saved), f"{database}.daily_revenue",
+                       "order_date date, product_name string, daily_revenue decimal(18,2)",
+                       f"{work_dir}/tables/daily_revenue",
+                       "statuses-" + sha256(repr(sorted(statuses)).encode()).hexdigest()[:16])
     return (spark.table(saved)
             .orderBy(F.col("order_date").asc(), F.col("daily_revenue").desc()))
 
 
+def sales_fact_load_job(items: DataFrame, orders: DataFrame, customers: DataFrame,
+                        products: DataFrame, work_dir: str, table: str = "sales_facts",
+                        quarantine: str = "sales_rejects") -> DataFrame:
+    """Load all order lines into catalog table ``table``, a folder per month, and
+    those that can't be used into ``quarantine`` with every reason. The joined
+    lines are written once for both. A rerun replaces both tables."""
+    spark = items.sparkSession
+    R.sales_lines(items, orders, customers, products).write.mode("overwrite").parquet(f"{work_dir}/joined")
+    joined = spark.read.parquet(f"{work_dir}/joined")
+    facts = joined.where(F.size("reasons") == 0).select(*SALES_COLUMNS)
+    catalog.save_table(facts, table, f"{work_dir}/{table}", partition_by=["month"])
+    catalog.save_table(joined.where(F.size("reasons") > 0).select(*ITEM_COLUMNS, "reasons"), quarantine,
+                       f"{work_dir}/{quarantine}")
+    return spark.table(table).select(*SALES_COLUMNS)
+
+
+def _city_folder(city: Column) -> Column:
+    """The name of a city's folder. ``in`` sets named cities and the empty name
+    apart from NULL; names too long for a folder are told apart by a checksum."""
+    name = F.when(F.octet_length(city) <= 60, city).otherwise(F.concat(F.lit("#"), F.sha2(city.cast("binary"), 256)))
+    return F.coalesce(F.concat(F.lit("in "), name), F.lit("none"))
+
+
+def customer_files_by_city_job(spark: SparkSession, customers_tsv: str, out_dir: str) -> DataFrame:
+    """Customer id, first name and city from a tab-delimited export of these three
+    as JSON Lines filed by city, replacing the whole target. Returns the export
+    read back; :func:`customers_of_city` reads one city alone."""
+    customers = read_delimited(spark, customers_tsv, schema=CITY_FILE_DDL, sep="\t", null_value=catalog.TEXT_NULL)
+    (customers.withColumn("folder", _city_folder(F.col("customer_city"))).hint("rebalance", "folder")
+     .write.mode("overwrite").option("partitionOverwriteMode", "static").option("ignoreNullFields", False)
+     .partitionBy("folder").json(out_dir))
+    return spark.read.schema(f"{CITY_FILE_DDL}, folder string").json(out_dir).drop("folder")
+
+
+def customers_of_city(spark: SparkSession, out_dir: str, city: str | None) -> DataFrame:
+    """The customers filed under exactly ``city`` (None: without one); no other folder is read."""
+    filed = spark.read.schema(f"{CITY_FILE_DDL}, folder string").json(out_dir)
+    wanted = F.lit(city).cast("string")
+    return filed.where((F.col("folder") == _city_folder(wanted)) & F.col("customer_city").eqNullSafe(wanted)).drop("folder")
+
+
 def convert_table_format_job(df: DataFrame, out_dir: str, fmt: str, codec: str | None = None,
                              files: int | None = None, mode: str = "errorifexists",
                              header: bool = False) -> DataFrame:
@@ -379,6 +426,21 @@ def _t(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return read_table(spark, data_dir, name)
 
 
+def run_products_bought_together(spark: SparkSession, data_dir: str) -> DataFrame:
+    return R.products_bought_together(_t(spark, data_dir, "shop_order_items"))
+
+
+def run_slow_moving_products(spark: SparkSession, data_dir: str) -> DataFrame:
+    return R.slow_moving_products(*(_t(spark, data_dir, t) for t in
+                                    ("shop_products", "shop_order_items", "shop_orders")))
+
+
+def run_sales_fact_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    return sales_fact_load_job(*(_t(spark, data_dir, t) for t in
+                                 ("shop_order_items", "shop_orders", "shop_customers", "shop_products")),
+                               new_work_dir(spark, "sales_facts"))
+
+
 def run_daily_revenue_by_product_id(spark: SparkSession, data_dir: str) -> DataFrame:
     return R.daily_revenue_by_product_id(_t(spark, data_dir, "shop_orders"),
                                          _t(spark, data_dir, "shop_order_items"))

@@ -16,7 +16,8 @@ PURE_RUNS = [getattr(m, n) for m in (retail_jobs, incidents, area_crime, flights
                  "pending_orders", "pending_orders_per_day", "orders_epoch_export",
                  "top_products_by_revenue", "orders_to_sequence_file", "customer_codes_xml",
                  "convert_table_format", "orders_sorted_within_files", "quotes_to_parquet",
-                 "latest_incident_versions", "player_rating_export"))]
+                 "latest_incident_versions", "player_rating_export", "incident_version_history",
+                 "sales_fact_load", "airport_importance"))]
 
 
 def _plan(df, capsys) -> str:
