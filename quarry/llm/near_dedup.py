@@ -7,9 +7,9 @@ there are chunks, then by the pigeonhole principle some chunk differs in one
 symbol at most; so every chunk is indexed once for each symbol left out, and
 all pairs under that distance meet in at least one key.
 
-Documents with equal shingle sets are one node. Within a key every node is
-first compared with the smallest one only, then, where several groups are left,
-with a few others in turn. Nodes that still share a key with another group are
+Documents with equal shingle sets are one node. Every node is first compared
+with the smallest ones that it shares keys with, then, where several groups are
+left in a key, with a few others in turn. Nodes that still share a key with another group are
 compared by their rarest shingles: two sets that are alike share one of so few
 of them that texts with a common passage seldom meet. All links are confirmed
 on the full shingle sets.
@@ -31,7 +31,8 @@ from quarry.llm.repeated_windows import Units
 from quarry.llm.stored import stored
 
 SYMBOLS = 64
-PIVOTS = 2           # nodes that the groups of a key are compared with before rare shingles are used
+PIVOTS = 2           # further turns of comparing groups by a few nodes before rare shingles are used
+PARTNERS = 3         # nodes that each is compared with in a turn
 COUNTERS = 1 << 20   # for how common shingles are; a shared counter only makes one look more common
 MOST_MISSED = 2e-5  # the chance that the signatures of a pair just alike enough differ too much
 _FACTORS = mix(np.arange(101, 101 + SYMBOLS, dtype=np.uint64)) | np.uint64(1)
@@ -166,7 +167,7 @@ def _grouped(docs: DataFrame, percent: int, size: int) -> DataFrame:
     shared = index.groupBy("key").agg(F.min("node").alias("least"), F.max("node").alias("most")).where("least < most")
     members = stored(index.join(shared.select("key", "least"), "key"))
     confirm = lambda pairs: _confirmed(pairs, nodes, docs, size, percent)
-    roots = components(confirm(members.where("node != least").select(F.col("least").alias("a"), F.col("node").alias("b")).distinct()))
+    roots = components(confirm(_first_partners(members.where("node != least").select("node", F.struct("least").alias("partner")), "least")))
     apart = _several_groups(_with_roots(members.select("key", "node"), roots), "key")
     for turn in range(PIVOTS + 1):
         apart = stored(apart)
@@ -207,10 +208,20 @@ def _between_groups(links: DataFrame, members: DataFrame) -> DataFrame:
 
 
 def _with_pivot(apart: DataFrame, turn: int) -> DataFrame:
-    """Pairs of one node of each key with those of other groups; another node each turn."""
+    """Each node with a few of other groups that it shares a key with; others each turn.
+
+    Every key names one node by a hash, and a node takes the first of those its keys name, so many take the same.
+    """
     pivots = apart.groupBy("key").agg(F.min(F.struct(F.xxhash64("node", F.lit(turn)), "node", "root")).alias("pivot"))
-    return (apart.join(pivots, "key").where("root != pivot.root")
-            .select(F.least("node", "pivot.node").alias("a"), F.greatest("node", "pivot.node").alias("b")).distinct())
+    return _first_partners(apart.join(pivots, "key").where("root != pivot.root").select("node", F.col("pivot").alias("partner")), "node")
+
+
+def _first_partners(pairs: DataFrame, name: str) -> DataFrame:
+    """The pairs of each ``node`` with its first partners; it has no more of them than keys."""
+    found = pairs.groupBy("node").agg(F.sort_array(F.collect_set("partner")).alias("partners"))
+    other = F.col(f"partner.{name}")
+    return (found.select("node", F.explode(F.slice("partners", 1, PARTNERS)).alias("partner"))
+            .select(F.least("node", other).alias("a"), F.greatest("node", other).alias("b")).distinct())
 
 
 def _by_rare_shingles(apart: DataFrame, nodes: DataFrame, docs: DataFrame, size: int, percent: int) -> DataFrame:
