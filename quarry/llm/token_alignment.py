@@ -17,9 +17,10 @@ from __future__ import annotations
 import json
 import os
 import re
+from collections import defaultdict
 from collections.abc import Callable, Iterator
 from hashlib import sha256
-from itertools import chain
+from itertools import chain, count, pairwise
 from pathlib import Path
 
 import numpy as np
@@ -93,14 +94,25 @@ class Encoders:
         apart = (rules.get("normalizer") is None and (rules.get("pre_tokenizer") or {}).get("type") == "ByteLevel"
                  and self._b.normalize("ﬁ Ａ  b") == f"{SPACE}ﬁ{SPACE}Ａ{SPACE * 2}b"
                  and not any(SPACE in p.lstrip(SPACE) for p, _ in pieces))
+        self._apart, self._widths = apart, np.diff(flat_bytes(self.bytes_a)[1])
         self.split: Callable[[str], list[str]] = re.compile(r"(?<=\S) (?=.)", re.S).split if apart else lambda text: [text]
 
     def encode(self, pieces: list[str]) -> tuple[tuple[np.ndarray, np.ndarray], tuple[np.ndarray, np.ndarray]]:
         """The ids of all pieces in a row, and how many each has, in either vocabulary."""
-        first = [e.ids for k in range(0, len(pieces), BATCH)  # an encoding holds much more than its ids
-                 for e in self._a.encode_batch_fast([" " + p for p in pieces[k:k + BATCH]], add_special_tokens=False)]
-        return tuple((np.fromiter(chain.from_iterable(ids), np.int64), np.array([len(i) for i in ids], np.int64))
-                     for ids in (first, self._b.encode(pieces, num_threads=1)))
+        ends = np.cumsum([len(p.encode()) + 1 for p in pieces], dtype=np.int64)
+        # Pieces stay apart when they are encoded in one text, unless white space at their edges would meet.
+        alone = [k for k, p in enumerate(pieces) if not self._apart or p[0].isspace() or p[-1].isspace()]
+        cuts = sorted({0, len(pieces), *range(0, len(pieces), BATCH), *alone, *(k + 1 for k in alone)})
+        first = []
+        for k in range(0, len(cuts) - 1, BATCH):
+            texts = [" " + " ".join(pieces[a:b]) for a, b in pairwise(cuts[k:k + BATCH + 1])]
+            first += [np.array(e.ids, np.int64) for e in self._a.encode_batch_fast(texts, add_special_tokens=False)]
+        ids = np.concatenate(first) if first else ends
+        widths = np.concatenate(([0], np.cumsum(self._widths[ids])))
+        n = (np.diff(np.searchsorted(widths, np.concatenate(([0], ends)), "right")) if self._apart
+             else np.array([len(i) for i in first], np.int64))
+        second = self._b.encode(pieces, num_threads=1)
+        return (ids, n), (np.fromiter(chain.from_iterable(second), np.int64), np.array([len(i) for i in second], np.int64))
 
 
 def _sums(values: np.ndarray, of: np.ndarray, n: int) -> np.ndarray:
@@ -176,8 +188,8 @@ class Aligned:
 
 def _shard(encoders: Encoders, docs: pa.RecordBatch, shard: int) -> pa.RecordBatch:
     """The documents' own counts, their pieces, and with the first one the links of the shard."""
-    known: dict[str, int] = {}
-    rows = [np.array([known.setdefault(p, len(known)) for p in encoders.split(text)], np.int64) if text else np.zeros(0, np.int64)
+    known: dict[str, int] = defaultdict(count().__next__)  # numbers each new piece
+    rows = [np.fromiter(map(known.__getitem__, encoders.split(text) if text else ()), np.int64)
             for text in docs.column(1).to_pylist()]
     found = Aligned(encoders, list(known))
     rows = [r if found.whole[r].all() else r[:0] for r in rows]
@@ -194,13 +206,13 @@ def _shard(encoders: Encoders, docs: pa.RecordBatch, shard: int) -> pa.RecordBat
         held = np.unique(np.repeat(doc, n_links) * len(found.pairs) + found.link_pair[ranges(first[piece], n_links)])
         n_docs += np.bincount(held % max(1, len(found.pairs)), minlength=len(found.pairs))
     digests = [sha256(b"".join([found.groups[k] for k in r.tolist()])[:-1]).hexdigest() if len(r) else "" for r in rows]
-    count = lambda values: pa.array(_within(offsets, values[pieces]))
+    total = lambda values: pa.array(_within(offsets, values[pieces]))
     only_first = lambda values: pa.ListArray.from_arrays(
         pa.array(np.concatenate(([0], np.full(len(rows), len(values)))), pa.int32()), values)
     pairs = pa.StructArray.from_arrays([pa.array(found.pairs >> 32, pa.int32()), pa.array(found.pairs & 0xFFFFFFFF, pa.int32()),
                                         pa.array(n_docs)], ["a", "b", "docs"])
-    columns = {"doc_id": docs.column(0), "n_a": count(found.n_a), "n_b": count(found.n_b), "n_groups": count(found.n_groups),
-               "n_links": count(found.n_links), "groups_sha256": pa.array(digests), "shard": pa.array(np.full(len(rows), shard)),
+    columns = {"doc_id": docs.column(0), "n_a": total(found.n_a), "n_b": total(found.n_b), "n_groups": total(found.n_groups),
+               "n_links": total(found.n_links), "groups_sha256": pa.array(digests), "shard": pa.array(np.full(len(rows), shard)),
                "pieces": pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(pieces, pa.int32())),
                "link_piece": only_first(pa.array(found.link_piece, pa.int32())),
                "link_pair": only_first(pa.array(found.link_pair, pa.int32())),
