@@ -34,6 +34,7 @@ SYMBOLS = 64
 PIVOTS = 2           # further turns of comparing groups by a few nodes before rare shingles are used
 PARTNERS = 3         # nodes that each is compared with in a turn
 COUNTERS = 1 << 20   # for how common shingles are; a shared counter only makes one look more common
+PARITIES = ("odd_0", "odd_1", "odd_2", "odd_3")
 MOST_MISSED = 2e-5  # the chance that the signatures of a pair just alike enough differ too much
 _FACTORS = mix(np.arange(101, 101 + SYMBOLS, dtype=np.uint64)) | np.uint64(1)
 
@@ -256,20 +257,40 @@ def _by_rare_shingles(apart: DataFrame, nodes: DataFrame, docs: DataFrame, size:
                 n = len(shingles)
                 first = n + (-percent * n) // 100 + 1
                 order = np.lexsort((shingles, common.value[shingles % np.uint64(COUNTERS)]))[:first]
+                of_node = [np.full(len(order), x) for x in (node, root, n, *parities(shingles))]
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(shingles[order].view(np.int64)), pa.array(np.full(len(order), node)), pa.array(np.full(len(order), root)),
-                     pa.array(np.full(len(order), n)), pa.array(n - np.arange(len(order)))], ["shingle", "node", "root", "n", "rest"])
+                    [pa.array(x) for x in (shingles[order].view(np.int64), n - np.arange(len(order)), *of_node)],
+                    ["shingle", "rest", "node", "root", "n", *PARITIES])
 
-    held = stored(_several_groups(texts.mapInArrow(rarest, "shingle long, node long, root long, n long, rest long"), "shingle"))
+    columns = ", ".join(f"{c} long" for c in ("shingle", "rest", "node", "root", "n", *PARITIES))
+    held = stored(_several_groups(texts.mapInArrow(rarest, columns), "shingle"))
+    return _meeting(held, percent).distinct()
+
+
+def parities(shingles: np.ndarray) -> np.ndarray:
+    """Whether each of 256 parts of the hash range holds an odd number of the shingles, as bits of four numbers.
+
+    Each shingle that only one of two sets has changes one bit, so sets differ in at least as many shingles as bits.
+    """
+    odd = np.bincount((shingles >> np.uint64(56)).astype(np.int64), minlength=256) & 1
+    return np.packbits(odd.astype(np.uint8)).view(np.int64)
+
+
+def _meeting(held: DataFrame, percent: int) -> DataFrame:
+    """Nodes ``a`` and ``b`` of different groups for each rare shingle they share, unless sizes,
+    places or parities show that they are not alike."""
     # Most nodes of a shingle may be of one group; only the others look for partners.
     main = (held.groupBy("shingle", "root").count().groupBy("shingle")
             .agg(F.max(F.struct("count", "root")).alias("main")).select("shingle", F.col("main.root").alias("main")))
     others = held.join(main, "shingle").where("root != main").select(
-        "shingle", F.col("node").alias("a"), F.col("root").alias("root_a"), F.col("n").alias("n_a"), F.col("rest").alias("rest_a"), "main")
-    alike = (100 + percent) * F.least("rest_a", "rest") >= percent * (F.col("n_a") + F.col("n"))
+        "shingle", F.col("node").alias("a"), F.col("root").alias("root_a"), F.col("n").alias("n_a"), F.col("rest").alias("rest_a"), "main",
+        *(F.col(c).alias(f"{c}_a") for c in PARITIES))
+    sizes = F.col("n_a") + F.col("n")
+    unlike = sum(F.bit_count(F.col(c).bitwiseXOR(F.col(f"{c}_a"))) for c in PARITIES)
+    alike = ((100 + percent) * F.least("rest_a", "rest") >= percent * sizes) & ((100 + percent) * unlike <= (100 - percent) * sizes)
     once = (F.col("root") == F.col("main")) | (F.col("a") < F.col("node"))
     return (others.withColumnRenamed("shingle", "same").join(held, (F.col("same") == F.col("shingle")) & (F.col("root") != F.col("root_a")) & once & alike)
-            .select(F.least("a", "node").alias("a"), F.greatest("a", "node").alias("b")).distinct())
+            .select(F.least("a", "node").alias("a"), F.greatest("a", "node").alias("b")))
 
 
 def drop_near_duplicates(docs: DataFrame, percent: int = 85, size: int = 5) -> DataFrame:

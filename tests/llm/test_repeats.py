@@ -6,7 +6,7 @@ import pytest
 
 from corpus_pipeline import without_near_duplicates
 from quarry.llm import near_dedup, repeated_windows, suffix_dedup
-from quarry.llm.near_dedup import chunks_for, drop_near_duplicates, near_duplicates
+from quarry.llm.near_dedup import chunks_for, drop_near_duplicates, near_duplicates, parities
 from quarry.llm.suffix_dedup import drop_repeated_bytes, repeated_bytes_report
 from quarry.llm.window_dedup import drop_repeated_words
 from tests.llm.helpers import DDL, WORD, odd_documents, prose, texts_of
@@ -147,3 +147,12 @@ def test_empty_tables(spark):
     none = spark.createDataFrame([], DDL)
     for run in (drop_repeated_bytes, drop_repeated_words, near_duplicates):
         assert run(none).count() == 0
+
+
+def test_parities_never_differ_in_more_bits_than_sets_in_shingles():
+    rng = np.random.default_rng(5)
+    for n in (0, 1, 40, 3000):
+        a = np.unique(rng.integers(0, 2 ** 64, n, np.uint64))
+        b = np.union1d(a[n // 8:], rng.integers(0, 2 ** 64, 7, np.uint64))
+        bits = sum(int(x).bit_count() for x in (parities(a) ^ parities(b)).view(np.uint64))
+        assert bits <= len(np.setxor1d(a, b)) and bits % 2 == len(np.setxor1d(a, b)) % 2
