@@ -151,6 +151,47 @@ def airport_importance(flights: DataFrame, damping: float = 0.85,
     return scores
 
 
+def shortest_routes(flights: DataFrame, tolerance: float = 1e-9) -> DataFrame:
+    """The least distance from every airport to every other that flights lead to,
+    and the fewest flights on a way of that distance.
+
+    Flights are reduced to one row per route. Each step lengthens the ways that
+    the last one improved by one route, until none gets shorter. The flights are
+    then counted along routes that lie on a shortest way; distances that differ by
+    less than ``tolerance`` of their size count as equal there.
+    """
+    work_root(flights.sparkSession)
+    routes = (flights.where((F.col("distance") >= 0) & (F.col("distance") < float("inf")) & (F.col("origin") != F.col("destination")))
+              .groupBy("origin", "destination").agg(F.min("distance").alias("distance")).checkpoint())
+    leg = routes.select(F.col("origin").alias("stop"), F.col("destination").alias("next"), F.col("distance").alias("leg"))
+    further = lambda ways: ways.withColumnRenamed("destination", "stop").join(leg, "stop").where("next != origin")
+    best, better = routes, routes
+    while not better.isEmpty():
+        longer = further(better).select("origin", F.col("next").alias("destination"), (F.col("distance") + F.col("leg")).alias("new"))
+        step = (longer.groupBy("origin", "destination").agg(F.min("new").alias("new"))
+                .join(best, ["origin", "destination"], "full")
+                .select("origin", "destination", F.least("distance", "new").alias("distance"),
+                        F.coalesce(F.col("new") < F.col("distance"), F.col("distance").isNull()).alias("better")).checkpoint())
+        best, better = step.drop("better"), step.where("better").drop("better")
+    shortest = best.withColumnRenamed("distance", "least")
+    on_way = F.col("distance") <= F.col("least") * (1 + tolerance)
+    reached = (routes.join(shortest, ["origin", "destination"]).where(on_way)
+               .select("origin", "destination", F.col("least").alias("distance"), F.lit(1).alias("flights")).checkpoint())
+    found, flown = reached, 1
+    while not reached.isEmpty():
+        flown += 1
+        reached = (further(reached).select("origin", F.col("next").alias("destination"), (F.col("distance") + F.col("leg")).alias("distance"))
+                   .join(shortest, ["origin", "destination"]).where(on_way)
+                   .select("origin", "destination", F.col("least").alias("distance")).distinct()
+                   .join(found, ["origin", "destination"], "left_anti").withColumn("flights", F.lit(flown)).checkpoint())
+        found = found.unionAll(reached)
+    return found
+
+
+def run_shortest_routes(spark: SparkSession, data_dir: str) -> DataFrame:
+    return shortest_routes(read_table(spark, data_dir, "flights"))
+
+
 def airport_daily_traffic(flights: DataFrame) -> DataFrame:
     """Per airport and date: departures, arrivals (on the flight's date),
     cancelled departures and the mean delay of the others. A flight without a

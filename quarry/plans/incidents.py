@@ -14,8 +14,9 @@ from pyspark.sql import functions as F
 
 from quarry.functions import epoch_seconds, month_key, ratio_pct, us_day, us_timestamp
 from quarry.operators.aggregates import group_collect_sorted
+from quarry.operators.graph import connected_groups
 from quarry.operators.ordering import top_k
-from quarry.session import new_work_dir
+from quarry.session import new_work_dir, work_root
 from quarry.sources.files import (drop_header_lines, parse_delimited, read_delimited,
                                   read_lines, write_format)
 from quarry.tables import read_table
@@ -89,6 +90,16 @@ def incident_arrest_rate_by_type(incidents: DataFrame) -> DataFrame:
     return per_type.withColumn("arrest_pct", ratio_pct(F.col("arrests"), F.col("incidents")))
 
 
+def incident_arrest_rate_by_district(incidents: DataFrame) -> DataFrame:
+    """Current incidents, arrests and arrest percentage per district and year, as stored."""
+    current = (incidents.groupBy("id")
+               .agg(F.max_by(F.struct("district", "year", "arrest"), us_timestamp("updated_on")).alias("_v"))
+               .select("_v.*"))
+    return (current.groupBy("district", "year")
+            .agg(F.count(F.lit(1)).alias("incidents"), F.count_if(F.col("arrest") == F.lit("true")).alias("arrests"))
+            .withColumn("arrest_pct", ratio_pct(F.col("arrests"), F.col("incidents"))))
+
+
 def incident_report_delay(incidents: DataFrame) -> DataFrame:
     """Per primary type of the current versions: incidents, and the mean and
     largest number of whole days from the incident's date to its latest
@@ -122,6 +133,19 @@ def incident_location_monthly_trend(incidents: DataFrame) -> DataFrame:
             .withColumn("change", F.col("incidents") - F.col("previous_incidents")))
 
 
+def placed_incidents(incidents: DataFrame) -> DataFrame:
+    """Current versions with whole-number coordinates: ``id``, ``primary_type``,
+    ``x``, ``y`` and ``at``, the incident's time in seconds (NULL if not valid)."""
+    whole = r"^[+-]?[0-9]+$"
+    return (incidents.groupBy("id")
+            .agg(F.max_by(F.struct("primary_type", "date", "x_coordinate", "y_coordinate"),
+                          us_timestamp("updated_on")).alias("v")).select("id", "v.*")
+            .where(F.col("x_coordinate").rlike(whole) & F.col("y_coordinate").rlike(whole))
+            .select("id", "primary_type", F.col("x_coordinate").cast("bigint").alias("x"),
+                    F.col("y_coordinate").cast("bigint").alias("y"),
+                    epoch_seconds(us_timestamp("date")).alias("at")))
+
+
 def near_repeat_incidents(incidents: DataFrame, distance: int = 1000, days: int = 14,
                           crowd: int = 5000) -> DataFrame:
     """For each current incident with whole-number coordinates, how many others
@@ -132,15 +156,8 @@ def near_repeat_incidents(incidents: DataFrame, distance: int = 1000, days: int
     period, so each looks into 18 cells only. Cells with more than ``crowd``
     points are cut into parts, each compared on its own.
     """
-    whole = r"^[+-]?[0-9]+$"
     seconds = days * 86400
-    current = (incidents.groupBy("id")
-               .agg(F.max_by(F.struct("primary_type", "date", "x_coordinate", "y_coordinate"),
-                             us_timestamp("updated_on")).alias("v")).select("id", "v.*")
-               .where(F.col("x_coordinate").rlike(whole) & F.col("y_coordinate").rlike(whole))
-               .select("id", "primary_type", F.col("x_coordinate").cast("bigint").alias("x"),
-                       F.col("y_coordinate").cast("bigint").alias("y"),
-                       epoch_seconds(us_timestamp("date")).alias("at")))
+    current = placed_incidents(incidents)
     place = ["primary_type", "x", "y", "at"]
     points = current.where("at IS NOT NULL").groupBy(*place).agg(F.count(F.lit(1)).alias("incidents"))
     cell = lambda value, width: F.floor(F.col(value) / width)
@@ -165,6 +182,49 @@ def near_repeat_incidents(incidents: DataFrame, distance: int = 1000, days: int
             .select("id", "primary_type", F.coalesce("earlier_nearby", F.lit(0)).alias("earlier_nearby")))
 
 
+def incident_series(incidents: DataFrame, distance: int = 1000, days: int = 14) -> DataFrame:
+    """Incidents joined into series: two of one type at most ``distance`` and
+    ``days`` apart are linked, and a series is all that links lead to. Returns
+    ``id``, ``primary_type``, ``series_id`` (the smallest id) and ``incidents``.
+
+    All incidents in a cell of the grid are linked with each other, so cells are
+    what gets joined. Two cells are linked if any two of their places are: each
+    place needs only its first and last time there, however many incidents it has.
+    Incidents without a valid date are a series each.
+    """
+    spark = incidents.sparkSession
+    work_root(spark)
+    seconds, side = days * 86400 + 1, max(1, int(distance / 2 ** 0.5))
+    reach = (distance - 1) // side + 1
+    cell = ["primary_type", "cx", "cy", "period"]
+    placed = placed_incidents(incidents).select(
+        "*", F.floor(F.col("x") / side).alias("cx"), F.floor(F.col("y") / side).alias("cy"),
+        F.floor(F.col("at") / seconds).alias("period")).checkpoint()
+    dated = placed.where("at IS NOT NULL")
+    cells = dated.groupBy(*cell).agg(F.min("id").alias("node"))
+    places = (dated.groupBy(*cell, "x", "y").agg(F.min("at").alias("first"), F.max("at").alias("last"))
+              .join(cells, cell).select("node", "x", "y", "first", "last").checkpoint())
+    around = range(-reach, reach + 1)
+    steps = [F.struct(*(F.lit(v).alias(c) for c, v in zip(("dx", "dy", "dp"), (x, y, p), strict=True)))
+             for p in (0, 1) for x in around for y in around if (p, x, y) > (0, 0, 0)]
+    met = cells if not steps else cells.select("*", F.explode(F.array(*steps)).alias("step")).select(
+        "primary_type", (F.col("cx") + F.col("step.dx")).alias("cx"), (F.col("cy") + F.col("step.dy")).alias("cy"),
+        (F.col("period") + F.col("step.dp")).alias("period"), F.col("node").alias("a")).join(
+        cells.withColumnRenamed("node", "b"), cell).select("a", "b")
+    of = lambda name: places.select(*(F.col(c).alias(n) for c, n in zip(
+        places.columns, (name, *(f"{c}_{name}" for c in places.columns[1:])), strict=True)))
+    dx, dy = F.col("x_a") - F.col("x_b"), F.col("y_a") - F.col("y_b")
+    links = (met.join(of("a"), "a").join(of("b"), "b")
+             .where((dx * dx + dy * dy <= distance * distance) & (F.col("first_b") - F.col("last_a") <= days * 86400))
+             .select("a", "b").distinct())
+    joined = cells.join(connected_groups(links), "node", "left").select(
+        *cell, F.coalesce("root", "node").alias("series_id"))
+    found = placed.join(joined, cell, "left").select(
+        "id", "primary_type", F.coalesce("series_id", "id").alias("series_id"))
+    sizes = found.groupBy("series_id").agg(F.count(F.lit(1)).alias("incidents"))
+    return found.join(sizes, "series_id").select("id", "primary_type", "series_id", "incidents")
+
+
 HISTORY_DDL = ("id bigint, version int, valid_from string, valid_to string, primary_type string, "
                "arrest string, bucket int")
 
@@ -280,6 +340,14 @@ def run_incident_arrest_rate_by_type(spark: SparkSession, data_dir: str) -> Data
     return incident_arrest_rate_by_type(read_table(spark, data_dir, "crime_incidents"))
 
 
+def run_incident_arrest_rate_by_district(spark: SparkSession, data_dir: str) -> DataFrame:
+    return incident_arrest_rate_by_district(read_table(spark, data_dir, "crime_incidents"))
+
+
+def run_incident_series(spark: SparkSession, data_dir: str) -> DataFrame:
+    return incident_series(read_table(spark, data_dir, "crime_incidents"))
+
+
 def run_incident_report_delay(spark: SparkSession, data_dir: str) -> DataFrame:
     return incident_report_delay(read_table(spark, data_dir, "crime_incidents"))
 

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+import numpy as np
 from pyspark.sql import DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -14,6 +15,8 @@ from quarry.sources.files import read_delimited, write_format
 from quarry.tables import read_table
 
 PLAYER_REQUIRED = ["player_api_id", "player_name", "birthday", "height", "weight"]
+SKILLS = ("finishing", "heading_accuracy", "short_passing", "shot_power", "acceleration",
+          "sprint_speed", "stamina")
 # Right-closed height bands in cm: (.., 175], (175, 183], (183, 195], above 195.
 HEIGHT_EDGES = (175.0, 183.0, 195.0)
 HEIGHT_BANDS = ("short", "medium_low", "medium_high", "tall")
@@ -53,6 +56,36 @@ def top_strikers(players: DataFrame, attributes: DataFrame, year: int = 2016,
             .orderBy(F.col("striker_grade").desc()))
 
 
+def expected_ratings(attributes: DataFrame, skills: Sequence[str] = SKILLS) -> DataFrame:
+    """Each attribute row that has all ``skills`` beside the overall rating that
+    they lead to expect: the least-squares fit over all rated rows.
+
+    One pass gathers the means and covariances, whose number depends on the skills
+    alone; the weights come from them. Skills that say the same share their weight.
+    """
+    rows = drop_nulls(attributes, list(skills))
+    names = [*skills, "overall_rating"]
+    pairs = [(a, b) for i, a in enumerate(names) for b in names[i:]]
+    fit = rows.where("overall_rating IS NOT NULL").agg(
+        *(F.avg(c).alias(c) for c in names), *(F.covar_pop(a, b).alias(f"{a}*{b}") for a, b in pairs)).first()
+    if fit["overall_rating"] is None:
+        expected = F.lit(None).cast("double")
+    else:
+        covariance = np.zeros((len(names), len(names)))
+        for a, b in pairs:
+            i, j = names.index(a), names.index(b)
+            covariance[i, j] = covariance[j, i] = fit[f"{a}*{b}"]
+        weights = np.linalg.pinv(covariance[:-1, :-1], hermitian=True) @ covariance[:-1, -1]
+        expected = F.lit(fit["overall_rating"])
+        for skill, weight in zip(skills, weights.tolist(), strict=True):
+            expected = expected + (F.col(skill) - fit[skill]) * weight
+    return rows.select("id", "player_api_id", "overall_rating", expected.alias("expected_rating"))
+
+
+def run_expected_player_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
+    return expected_ratings(read_table(spark, data_dir, "player_attributes"))
+
+
 def heading_by_height(players: DataFrame, attributes: DataFrame, threshold: float = 60
                       ) -> tuple[DataFrame, Observation]:
     """Attribute rows per height band and the share with heading accuracy

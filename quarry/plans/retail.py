@@ -101,6 +101,29 @@ def category_monthly_revenue(orders: DataFrame, items: DataFrame, products: Data
                  F.count_distinct("order_id").alias("orders")))
 
 
+def sales_cube(orders: DataFrame, items: DataFrame, customers: DataFrame, products: DataFrame,
+               statuses: Sequence[str] = CLOSED_STATUSES) -> DataFrame:
+    """Revenue, orders and customers by month, customer state and product
+    category, with every subtotal; NULL in a key column stands for all its values.
+
+    Lines are summed per order and category first, so the eight levels are made
+    from those rows and not from the lines.
+    """
+    dated = (with_month(distinct_orders(with_status(orders, statuses), ["order_id", "order_date", "order_customer_id"]))
+             .where("month IS NOT NULL"))
+    lines = with_amount(distinct_lines(items, ["order_item_id", "order_item_order_id", "order_item_product_id",
+                                               "order_item_subtotal"]))
+    category = products.select(F.col("product_id").alias("order_item_product_id"), "product_category_id").distinct()
+    per_order = (lines.join(dated, lines.order_item_order_id == dated.order_id).join(category, "order_item_product_id")
+                 .groupBy("order_id", "order_customer_id", "month", "product_category_id")
+                 .agg(money_sum("amount").alias("amount")))
+    states = distinct_customers(customers, ["customer_id", "customer_state"])
+    return (per_order.join(states, per_order.order_customer_id == states.customer_id)
+            .cube("month", "customer_state", "product_category_id")
+            .agg(money_sum("amount").alias("revenue"), F.count_distinct("order_id").alias("orders"),
+                 F.count_distinct("customer_id").alias("customers")))
+
+
 def product_share_in_category(items: DataFrame, products: DataFrame) -> DataFrame:
     """Each product's revenue (any order or status) and its share of its
     category's revenue. Lines are summed per product before the (broadcast)

@@ -499,6 +499,11 @@ def run_customer_order_reconciliation(spark: SparkSession, data_dir: str) -> Dat
                                            _t(spark, data_dir, "shop_orders"))
 
 
+def run_sales_cube(spark: SparkSession, data_dir: str) -> DataFrame:
+    return R.sales_cube(*(_t(spark, data_dir, name) for name in (
+        "shop_orders", "shop_order_items", "shop_customers", "shop_products")))
+
+
 def run_category_monthly_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     return R.category_monthly_revenue(_t(spark, data_dir, "shop_orders"),
                                       _t(spark, data_dir, "shop_order_items"),
