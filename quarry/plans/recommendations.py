@@ -14,6 +14,9 @@ from quarry.session import work_root
 from quarry.tables import read_table
 
 
+TASK_CUSTOMERS = 1000  # scored by one task
+
+
 def product_recommendations(orders: DataFrame, items: DataFrame, k: int = 5, block_cells: int = 4_000_000) -> DataFrame:
     """For every customer the ``k`` products not ordered yet whose buyers are most like
     those of the products ordered: ``customer_id``, ``position``, ``product_id``, ``score``.
@@ -35,7 +38,9 @@ def product_recommendations(orders: DataFrame, items: DataFrame, k: int = 5, blo
     products, n = (buyers.column(c).to_numpy() for c in ("product", "n"))
     both = (held.withColumnRenamed("product", "p").join(held.withColumnRenamed("product", "q"), "customer_id")
             .where("p != q").groupBy("p", "q").agg(F.count(F.lit(1)).alias("n")).checkpoint())
-    baskets = held.groupBy("customer_id").agg(F.sort_array(F.collect_list("product")).alias("products"))
+    # Baskets are small but costly to score, so their number and not their size sets the number of tasks.
+    tasks = held.select(F.ceil(F.count_distinct("customer_id") / TASK_CUSTOMERS)).first()[0]
+    baskets = held.repartition(max(1, tasks), "customer_id").groupBy("customer_id").agg(F.sort_array(F.collect_list("product")).alias("products"))
     schema = "customer_id long, product_id long, score double"
     found = spark.createDataFrame([], schema)
     width = max(1, block_cells // max(1, len(products)))
