@@ -24,6 +24,7 @@ from quarry.llm.arrays import flat_bytes, mix, words
 from quarry.session import work_root
 
 WORD = r"[^\x20\x09-\x0D]+"
+_TASK_SLOTS = 1 << 18  # that one task makes
 _BUCKETS = 4096  # parts of a source that are numbered side by side
 
 
@@ -114,6 +115,8 @@ def draw_slots(sources: DataFrame, block: int, shard_slots: int, most_uses: int,
     slots = F.least(most_uses * blocks, F.round(F.col("target") * blocks / F.col("source_size")).cast("long"))
     plan = (sources.where(F.col("source_size") > 0).select("source_no", blocks.alias("blocks"), slots.alias("slots"))
             .withColumn("shards", F.ceil(F.sum("slots").over(W.partitionBy()) / shard_slots)))
+    # The plan is tiny and its slots are not, so their number sets the number of tasks.
+    tasks = plan.select(F.ceil(F.sum("slots") / _TASK_SLOTS)).first()[0] or 1
 
     def draw(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for row in (r for b in batches for r in b.to_pylist()):
@@ -139,7 +142,7 @@ def draw_slots(sources: DataFrame, block: int, shard_slots: int, most_uses: int,
                 "source_no": np.full(len(slot), row["source_no"], np.int32), "block": found})
 
     return (plan.mapInArrow(draw, "source_no int, blocks long, shard long, first long, n long")
-            .repartition("shard", "source_no")
+            .repartition(tasks, "shard", "source_no")
             .mapInArrow(fill, "shard long, place long, source_no int, block long"))
 
 

@@ -188,13 +188,12 @@ def _by_batch(automaton: Automaton, texts: pa.Array) -> np.ndarray:
     return out
 
 
-def learn_lexicon(labelled: DataFrame, n_toxic: int, n_clean: int, most_words: int = 200,
-                  least_ratio: float = 30.0) -> Lexicon:
+def learn_lexicon(labelled: DataFrame, n_toxic: int, n_clean: int, least_ratio: float = 30.0) -> Lexicon:
     """Words and stems that toxic documents (``toxic`` 1) use at least ``least_ratio`` times as often.
 
     A stem stands for five or more such words that share its four to six
-    letters. The lexicon keeps the ``most_words`` most frequent of either. Words
-    that two or more other documents use are not taken for misspellings.
+    letters. One toxic document in 500, and three at least, must use a word, which bounds
+    the lexicon by what the documents hold and not by a rank. Words that two or more other documents use are not taken for misspellings.
     """
     words = F.array_distinct(F.regexp_extract_all(F.lower("text"), F.lit(r"(\p{L}+)"), F.lit(1)))
     used = (labelled.select("toxic", F.explode(words).alias("word")).where(F.length("word").between(3, 40))
@@ -206,7 +205,7 @@ def learn_lexicon(labelled: DataFrame, n_toxic: int, n_clean: int, most_words: i
                                                           lambda n: F.substring("word", F.lit(1), n))).alias("word"))
              .groupBy("word").agg(F.sum("bad").alias("bad"), F.sum("good").alias("good"),
                                   F.sum((F.col("bad") > 0).cast("int")).alias("words")).where(F.col("words") >= 5))
-    best = lambda rows: [r.word for r in rows.where(telling).orderBy(F.desc("bad"), "word").limit(most_words).collect()]
+    best = lambda rows: [r.word for r in rows.where(telling).orderBy(F.desc("bad"), "word").collect()]
     kept: list[str] = []
     for stem in sorted(best(stems), key=len):
         if not stem.startswith(tuple(kept)):
