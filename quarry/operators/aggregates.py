@@ -17,13 +17,6 @@ from quarry.functions.money import ratio_pct
 
 
 
-def group_count(df: DataFrame, keys: Sequence[str], name: str = "count",
-                col: str | None = None) -> DataFrame:
-    """Rows per key, or non-NULL values of ``col`` per key."""
-    counted = F.count(F.col(col)) if col else F.count(F.lit(1))
-    return df.groupBy(*keys).agg(counted.alias(name))
-
-
 def count_distinct(df: DataFrame, keys: Sequence[str], col: str, name: str) -> DataFrame:
     """Exact number of distinct non-NULL ``col`` values per key."""
     return df.groupBy(*keys).agg(F.count_distinct(col).alias(name))

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Mapping
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quarry.functions._cols import as_col
@@ -49,13 +49,6 @@ def filter_like(df: DataFrame, col: str, pattern: str, negate: bool = False) ->
     return df.filter(~cond if negate else cond)
 
 
-def contains_text(col, text: str) -> Column:
-    """Case-sensitive substring test; NULL for NULL input."""
-    return F.contains(as_col(col), F.lit(text))
-
-
-
-
 def drop_nulls(df: DataFrame, subset: Iterable[str] | None = None) -> DataFrame:
     """Rows with no NULL in ``subset`` (every column by default)."""
     return df.dropna(how="any", subset=list(subset) if subset else None)
@@ -64,7 +57,7 @@ def drop_nulls(df: DataFrame, subset: Iterable[str] | None = None) -> DataFrame:
 def sample_rows(df: DataFrame, fraction: float, seed: int) -> DataFrame:
     """Seeded Bernoulli sample of rows read from Parquet files: each row kept
     independently with probability ``fraction``. A hash of the seed, the
-    file's name and the row's place in it decides, so the same seed and files
+    file's path and the row's place in it decides, so the same seed and files
     give the same rows however the files are split into tasks."""
-    draw = F.xxhash64(F.lit(seed), "_metadata.file_name", "_metadata.row_index")
+    draw = F.xxhash64(F.lit(seed), "_metadata.file_path", "_metadata.row_index")
     return df.filter(F.pmod(draw, F.lit(1 << 32)) < F.lit(int(fraction * (1 << 32))))

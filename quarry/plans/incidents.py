@@ -8,6 +8,8 @@ Incidents arrive as text: dates as ``MM/dd/yyyy hh:mm:ss AM``, flags as
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -241,60 +243,50 @@ def incident_versions(rows: DataFrame) -> DataFrame:
                            F.lead("valid_from").over(w).alias("valid_to"), "primary_type", "arrest")
 
 
-def merge_incident_versions(incidents: DataFrame, table_dir: str, buckets: int = 64) -> DataFrame:
-    """Add a batch to the version history kept under ``table_dir``; returns the history.
+def _merge_into_buckets(batch: DataFrame, table_dir: str, ddl: str,
+                        merge: Callable[[DataFrame], DataFrame], buckets: int) -> DataFrame:
+    """Merge a batch with the known rows of its ids in the table under ``table_dir``;
+    returns the table.
 
     The table has a folder for each bucket of ids. Only buckets that the batch
     touches are read, and they are replaced once their new rows are complete
-    in the work folder. The order of batches and repeated batches make no
-    difference: a late version takes its place between those already there.
+    in the work folder. A table keeps the number of buckets it began with.
     """
-    spark = incidents.sparkSession
+    spark = batch.sparkSession
     bucket = F.pmod(F.xxhash64("id"), F.lit(buckets)).cast("int").alias("bucket")
-    batch = incidents.select("id", F.col("updated_on").alias("valid_from"), "primary_type", "arrest")
     touched = [r.bucket for r in batch.select(bucket).distinct().collect()]
     try:
-        known = spark.read.schema(HISTORY_DDL).parquet(table_dir).where(F.col("bucket").isin(touched))
+        known = spark.read.schema(ddl).parquet(table_dir).where(F.col("bucket").isin(touched))
         batch = known.select(*batch.columns).unionAll(batch)
     except AnalysisException as missing:
         if missing.getCondition() != "PATH_NOT_FOUND":
             raise
-    merged = new_work_dir(spark, "incident_history")
-    incident_versions(batch).select("*", bucket).write.parquet(merged)
-    (spark.read.parquet(merged).hint("rebalance", "bucket").write.mode("overwrite")
+    merged = new_work_dir(spark, "merged_incidents")
+    merge(batch).select("*", bucket).write.parquet(merged)
+    (spark.read.schema(ddl).parquet(merged).hint("rebalance", "bucket").write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic").partitionBy("bucket").parquet(table_dir))
-    return spark.read.schema(HISTORY_DDL).parquet(table_dir).drop("bucket")
+    return spark.read.schema(ddl).parquet(table_dir).drop("bucket")
 
 
-def upsert_incident_batch(current: DataFrame | None, batch: DataFrame) -> DataFrame:
-    """The current-incidents table after merging ``batch``: per id the newer
-    version wins, an older version never replaces a newer one, and merging a
-    batch twice changes nothing."""
-    batch = batch.select(*INCIDENT_COLUMNS)
-    merged = batch if current is None else current.select(*INCIDENT_COLUMNS).unionByName(batch)
-    return latest_versions(merged)
+def merge_incident_versions(incidents: DataFrame, table_dir: str, buckets: int = 64) -> DataFrame:
+    """Add a batch to the version history kept under ``table_dir``; returns the history.
 
+    The order of batches and repeated batches make no difference: a late
+    version takes its place between those already there.
+    """
+    batch = incidents.select("id", F.col("updated_on").alias("valid_from"), "primary_type", "arrest")
+    return _merge_into_buckets(batch, table_dir, HISTORY_DDL, incident_versions, buckets)
 
-def apply_incident_batches(spark: SparkSession, batches: list[DataFrame], table_dir: str
-                           ) -> DataFrame:
-    """Upsert each batch into the current-incidents table kept under ``table_dir``.
 
-    Each merge writes a new version folder (``version=1``...), so a version is
-    never overwritten while it is being read; the last one is the table, and a
-    later call goes on from it."""
-    try:
-        last = spark.read.parquet(table_dir).select(F.max("version")).first()[0] or 0
-    except AnalysisException as missing:
-        if missing.getCondition() != "PATH_NOT_FOUND":
-            raise
-        last = 0
-    path = f"{table_dir}/version={last}"
-    for batch in batches:
-        current = spark.read.parquet(path) if last else None
-        last += 1
-        path = f"{table_dir}/version={last}"
-        upsert_incident_batch(current, batch).write.mode("overwrite").parquet(path)
-    return spark.read.parquet(path)
+def upsert_incidents(incidents: DataFrame, table_dir: str, buckets: int = 64) -> DataFrame:
+    """Merge a batch into the current-incidents table kept under ``table_dir``;
+    returns the table.
+
+    Per id the newer version wins, an older version never replaces a newer
+    one, and merging a batch twice changes nothing.
+    """
+    return _merge_into_buckets(incidents.select(*INCIDENT_COLUMNS), table_dir,
+                               f"{INCIDENTS_DDL}, bucket int", latest_versions, buckets)
 
 
 # ---------------------------------------------------------------------------
@@ -369,10 +361,9 @@ def run_incident_version_history(spark: SparkSession, data_dir: str) -> DataFram
 
 
 def run_latest_incident_versions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The whole incident table applied in two batches, the second by a call of its
-    own that goes on from the table the first one left."""
+    """The whole incident table merged in two batches, each holding some versions of any incident."""
     incidents = read_table(spark, data_dir, "crime_incidents")
     half = F.pmod(F.xxhash64("id", "updated_on"), F.lit(2))
     table = new_work_dir(spark, "current_incidents")
-    apply_incident_batches(spark, [incidents.filter(half == 0)], table)
-    return apply_incident_batches(spark, [incidents.filter(half == 1)], table)
+    upsert_incidents(incidents.filter(half == 0), table)
+    return upsert_incidents(incidents.filter(half == 1), table)

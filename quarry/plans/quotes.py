@@ -54,14 +54,27 @@ def parse_quote_lines(lines: DataFrame, col: str = "value") -> DataFrame:
 _VALID_LINE = (r"\A[^,]+,[0-9]{8}(,[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)){4},[+-]?[0-9]+\z")
 
 
+def _stripped(col: str) -> Column:
+    return F.regexp_replace(F.col(col), r"^[ \t\r]+|[ \t\r]+$", "")
+
+
+def _is_valid(col: str) -> Column:
+    """Whether a line is valid. One pattern tells almost all invalid lines, so
+    the test does not repeat the split for each field."""
+    line = _stripped(col)
+    day, volume = F.split_part(line, F.lit(","), F.lit(2)), F.split_part(line, F.lit(","), F.lit(7))
+    return line.rlike(_VALID_LINE) & F.try_to_date(day, "yyyyMMdd").isNotNull() & volume.try_cast("bigint").isNotNull()
+
+
 def _valid_fields(lines: DataFrame, col: str = "value") -> DataFrame:
-    """The seven fields ``_f`` of every valid line. One pattern tells almost all
-    invalid lines, so the filter does not repeat the split for each field."""
-    stripped = F.regexp_replace(F.col(col), r"^[ \t\r]+|[ \t\r]+$", "")
-    day, volume = F.split_part(stripped, F.lit(","), F.lit(2)), F.split_part(stripped, F.lit(","), F.lit(7))
-    return (lines.filter(stripped.rlike(_VALID_LINE) & F.try_to_date(day, "yyyyMMdd").isNotNull()
-                         & volume.try_cast("bigint").isNotNull())
-            .select(F.split(stripped, ",", -1).alias("_f")))
+    """The seven fields ``_f`` of every valid line."""
+    return lines.filter(_is_valid(col)).select(F.split(_stripped(col), ",", -1).alias("_f"))
+
+
+def rejected_quotes(lines: DataFrame, col: str = "value") -> DataFrame:
+    """Every invalid ``line`` with the ``reason``, which is looked for in those lines only."""
+    invalid = lines.filter(~F.coalesce(_is_valid(col), F.lit(False)))
+    return parse_quote_lines(invalid, col).filter(F.col("reason").isNotNull()).select("line", "reason")
 
 
 def valid_quotes(lines: DataFrame) -> DataFrame:
@@ -74,16 +87,10 @@ def valid_quotes(lines: DataFrame) -> DataFrame:
 def quotes_to_parquet_job(lines: DataFrame, out_dir: str, quarantine_dir: str,
                           files: int = 4) -> DataFrame:
     """Valid quotes as ``files`` Parquet files and invalid lines with their
-    reason as JSON, both replacing earlier output. The parse is cached for
-    the two writes, so the lines are read once."""
-    parsed = parse_quote_lines(lines).persist()
-    try:
-        write_format(parsed.filter(F.col("reason").isNotNull()).select("line", "reason"),
-                     quarantine_dir, "json", mode="overwrite")
-        write_format(parsed.filter(F.col("reason").isNull()).select(*QUOTE_COLUMNS),
-                     out_dir, "parquet", files=files, mode="overwrite")
-    finally:
-        parsed.unpersist()
+    reason as JSON, both replacing earlier output. Each write reads the lines
+    anew: that costs less than keeping all of them in memory or on disk."""
+    write_format(rejected_quotes(lines), quarantine_dir, "json", mode="overwrite")
+    write_format(valid_quotes(lines), out_dir, "parquet", files=files, mode="overwrite")
     return lines.sparkSession.read.parquet(out_dir)
 
 

@@ -365,12 +365,16 @@ def customer_orders_in_year(orders: DataFrame, customers: DataFrame, status: str
 def large_orders(orders: DataFrame, items: DataFrame, customers: DataFrame,
                  amount: float = 200) -> DataFrame:
     """Orders whose distinct lines total more than ``amount``, with the
-    customer's names and city. Totals are computed per order before any join."""
+    customer's names and city. Totals are computed per order before any join.
+
+    The repeats of customers go in a shuffle of their own, so that both sides
+    of the last join are shuffled right before it and a customer with very
+    many orders can be split over tasks at run time.
+    """
     totals = _order_totals(items).filter(F.col("total") > F.lit(amount).cast("decimal(18,2)"))
     o = distinct_orders(orders, ["order_id", "order_customer_id"])
     big = totals.join(o, totals.order_item_order_id == o.order_id)
-    cust = distinct_customers(customers, ["customer_id", "customer_fname", "customer_lname",
-                                          "customer_city"])
+    cust = customers.select("customer_id", "customer_fname", "customer_lname", "customer_city").distinct()
     return (big.join(cust, big.order_customer_id == cust.customer_id)
             .select(F.col("customer_fname").alias("fname"), F.col("customer_lname").alias("lname"),
                     F.col("customer_city").alias("city"), F.col("total").alias("price")))

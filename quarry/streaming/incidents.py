@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from quarry.functions import month_key, us_day
 from quarry.plans.incidents import INCIDENTS_TEXT_DDL
-from quarry.streaming.keyed_table import batch_writer, read_current
+from quarry.streaming.keyed_table import batch_writer, updated_table
 
 
 def incident_month_counts(rows: DataFrame) -> DataFrame:
@@ -43,5 +43,5 @@ def run_incident_stream(spark: SparkSession, input_dir: str, checkpoint_dir: str
              .trigger(availableNow=True)
              .start())
     query.awaitTermination()
-    current = read_current(spark, table_dir, ["month", "type"], ["count"])
+    current = updated_table(spark, table_dir, ["month", "type"], ["count"])
     return current.select("month", "count", "type")

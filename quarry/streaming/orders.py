@@ -11,7 +11,7 @@ from quarry.plans.common import (CLOSED_STATUSES, ITEMS_DDL, ORDERS_DDL, distinc
                                  with_day, with_status)
 from quarry.functions import money_sum
 from quarry.session import work_root
-from quarry.streaming.keyed_table import batch_writer, read_current
+from quarry.streaming.keyed_table import batch_writer, updated_table
 
 
 def counted_orders(orders: DataFrame, statuses: Sequence[str] = CLOSED_STATUSES) -> DataFrame:
@@ -55,7 +55,7 @@ def run_order_line_stream(spark: SparkSession, input_dir: str, orders: DataFrame
              .trigger(availableNow=True)
              .start())
     query.awaitTermination()
-    return read_current(spark, table_dir, ["order_date", "product_id"], ["revenue"])
+    return updated_table(spark, table_dir, ["order_date", "product_id"], ["revenue"])
 
 
 def orders_per_day(orders: DataFrame) -> DataFrame:
@@ -89,4 +89,4 @@ def run_order_burst_stream(spark: SparkSession, input_dir: str, checkpoint_dir:
              .trigger(availableNow=True)
              .start())
     query.awaitTermination()
-    return order_bursts(read_current(spark, table_dir, ["order_customer_id", "order_date"], ["orders"]), least, days)
+    return order_bursts(updated_table(spark, table_dir, ["order_customer_id", "order_date"], ["orders"]), least, days)

@@ -20,6 +20,7 @@ from quarry.plans.common import (CUSTOMERS_DDL, ITEMS_DDL, ORDERS_DDL, PRODUCTS_
 from quarry.sources.files import write_format
 from quarry.sources.sequence import write_sequence_file
 from quarry.streaming.incidents import run_incident_stream
+from quarry.streaming.keyed_table import batch_writer, fold_updates, last_fold, read_current
 from quarry.streaming.orders import run_order_line_stream
 from quarry.tables import read_table
 from tests.helpers import data_dir, spark_rows
@@ -156,10 +157,10 @@ def test_latest_versions_any_batch_order(spark, tmp_dir):
     inc = read_table(spark, data_dir("odd"), "crime_incidents")
     a, b, c = inc.randomSplit([0.3, 0.3, 0.4], 3)
     expected = spark_rows(I.latest_versions(inc))
-    forward = I.apply_incident_batches(spark, [a, b, c], os.path.join(tmp_dir, "f"))
-    backward = I.apply_incident_batches(spark, [c, b, a, a], os.path.join(tmp_dir, "b"))
-    assert spark_rows(forward) == expected
-    assert spark_rows(backward) == expected
+    for name, batches in (("forward", [a, b, c]), ("backward", [c, b, a, a])):
+        for batch in batches:
+            current = I.upsert_incidents(batch, os.path.join(tmp_dir, name))
+        assert spark_rows(current) == expected
 
 
 def test_streams_resume_without_double_counting(spark, tmp_dir):
@@ -364,13 +365,32 @@ def test_flagship_rerun_in_the_same_folder_leaves_one_copy(spark, tmp_dir):
     assert spark.table("rerun_db.daily_revenue").count() == len(first)
 
 
-def test_incident_upsert_goes_on_from_its_table(spark, tmp_dir):
+def test_incident_upsert_rewrites_touched_buckets_only(spark, tmp_dir):
     incidents = read_table(spark, data_dir("odd"), "crime_incidents")
-    parts = incidents.randomSplit([0.5, 0.5], 5)
     table = os.path.join(tmp_dir, "current")
-    for batch in (parts[1], parts[0], parts[0]):
-        current = I.apply_incident_batches(spark, [batch], table)
-    assert spark_rows(current) == spark_rows(I.latest_versions(incidents))
+    expected = spark_rows(I.upsert_incidents(incidents, table))
+    assert expected == spark_rows(I.latest_versions(incidents))
+    files = lambda: {f"{folder}/{f}" for folder, _, names in os.walk(table) for f in names if f.endswith(".parquet")}
+    before = files()
+    one = spark.createDataFrame(incidents.limit(1).collect(), incidents.schema)
+    assert spark_rows(I.upsert_incidents(one, table)) == expected
+    assert len({os.path.dirname(f) for f in files() ^ before}) == 1
+    assert spark_rows(I.upsert_incidents(incidents.limit(0), table)) == expected
+    assert I.upsert_incidents(incidents.limit(0), os.path.join(tmp_dir, "empty")).count() == 0
+
+
+def test_folded_batches_are_not_read_again(spark, tmp_dir):
+    write, read = batch_writer(tmp_dir), lambda: {r.k: r.v for r in read_current(spark, tmp_dir, ["k"], ["v"]).collect()}
+    expected = {}
+    for batch in range(7):
+        rows = [(k, batch * 10 + k) for k in range(batch % 3, 5)]
+        write(spark.createDataFrame(rows, "k int, v int"), batch)
+        expected |= dict(rows)
+        fold_updates(spark, tmp_dir, ["k"], ["v"], after=3)
+        assert read() == expected
+    assert last_fold(spark, tmp_dir) == 5
+    paths = read_current(spark, tmp_dir, ["k"], ["v"]).inputFiles()
+    assert any("folded/5" in p for p in paths) and not any("folded/2" in p for p in paths)
 
 
 def test_sample_does_not_depend_on_file_splits(spark):

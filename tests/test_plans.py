@@ -64,3 +64,28 @@ def test_scans_read_only_needed_columns(spark, capsys):
     plan = _plan(R.customers_per_state(read_table(spark, d, "shop_customers")), capsys)
     assert "ReadSchema: struct<customer_id:bigint,customer_fname:string,customer_state:string>" \
         in plan
+
+
+def test_an_order_heavy_customer_is_split(spark, capsys):
+    """Made-up orders, nearly all of one customer."""
+    orders = spark.range(40000).selectExpr(
+        "id AS order_id", "'2014-01-01 00:00:00.0' AS order_date",
+        "IF(id % 50 = 0, id, 7) AS order_customer_id", "'COMPLETE' AS order_status")
+    items = spark.range(40000).selectExpr(
+        "id AS order_item_id", "id AS order_item_order_id", "1L AS order_item_product_id", "1 AS order_item_quantity",
+        "CAST(300 + pmod(xxhash64(id), 90000) AS float) AS order_item_subtotal", "CAST(300 AS float) AS order_item_product_price")
+    customers = spark.range(40000).selectExpr(
+        "id AS customer_id", "concat('name', id) AS customer_fname", "'x' AS customer_lname", "'y' AS customer_city")
+    settings = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.autoBroadcastJoinThreshold": "-1",
+                "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "20k",
+                "spark.sql.adaptive.advisoryPartitionSizeInBytes": "10k",
+                "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    for name, value in settings.items():
+        spark.conf.set(name, value)
+    try:
+        result = R.large_orders(orders, items, customers)
+        assert len(result.collect()) == 40000
+        assert "skew=true" in _plan(result, capsys)
+    finally:
+        for name in settings:
+            spark.conf.unset(name)
