@@ -8,10 +8,10 @@ Incidents arrive as text: dates as ``MM/dd/yyyy hh:mm:ss AM``, flags as
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quarry.functions import epoch_seconds, month_key, ratio_pct, us_day, us_timestamp
@@ -184,13 +184,34 @@ def near_repeat_incidents(incidents: DataFrame, distance: int = 1000, days: int
             .select("id", "primary_type", F.coalesce("earlier_nearby", F.lit(0)).alias("earlier_nearby")))
 
 
+CELL = ["primary_type", "cx", "cy", "period"]
+
+
+def cells_met(cells: DataFrame, steps: Sequence[tuple[int, int, int]]) -> DataFrame:
+    """Pairs ``a``, ``b`` of cells of one type that lie one of the ``steps``
+    (periods, columns, rows) apart, each with the columns of ``cells``.
+
+    Every cell becomes a row for each step, many more than Spark expects, so
+    the join must not send them to every task.
+    """
+    step = F.explode(F.array(*[F.struct(*(F.lit(v).alias(c) for c, v in zip(("dp", "dx", "dy"), s, strict=True)))
+                               for s in steps])).alias("step")
+    columns = F.struct(*[c for c in cells.columns if c not in CELL])
+    moved = cells.select(*CELL, columns.alias("a"), step).select(
+        "primary_type", (F.col("cx") + F.col("step.dx")).alias("cx"), (F.col("cy") + F.col("step.dy")).alias("cy"),
+        (F.col("period") + F.col("step.dp")).alias("period"), "a")
+    return moved.join(cells.select(*CELL, columns.alias("b")).hint("merge"), CELL).select("a", "b")
+
+
 def incident_series(incidents: DataFrame, distance: int = 1000, days: int = 14) -> DataFrame:
     """Incidents joined into series: two of one type at most ``distance`` and
     ``days`` apart are linked, and a series is all that links lead to. Returns
     ``id``, ``primary_type``, ``series_id`` (the smallest id) and ``incidents``.
 
     All incidents in a cell of the grid are linked with each other, so cells are
-    what gets joined. Two cells are linked if any two of their places are: each
+    what gets joined. Adjacent cells are joined first where one incident of each
+    are near, which settles most of a crowded area. Then any two cells within
+    reach that are still apart are linked if any two of their places are: each
     place needs only its first and last time there, however many incidents it has.
     Incidents without a valid date are a series each.
     """
@@ -198,30 +219,33 @@ def incident_series(incidents: DataFrame, distance: int = 1000, days: int = 14)
     work_root(spark)
     seconds, side = days * 86400 + 1, max(1, int(distance / 2 ** 0.5))
     reach = (distance - 1) // side + 1
-    cell = ["primary_type", "cx", "cy", "period"]
     placed = placed_incidents(incidents).select(
         "*", F.floor(F.col("x") / side).alias("cx"), F.floor(F.col("y") / side).alias("cy"),
         F.floor(F.col("at") / seconds).alias("period")).checkpoint()
     dated = placed.where("at IS NOT NULL")
-    cells = dated.groupBy(*cell).agg(F.min("id").alias("node"))
-    places = (dated.groupBy(*cell, "x", "y").agg(F.min("at").alias("first"), F.max("at").alias("last"))
-              .join(cells, cell).select("node", "x", "y", "first", "last").checkpoint())
     around = range(-reach, reach + 1)
-    steps = [F.struct(*(F.lit(v).alias(c) for c, v in zip(("dx", "dy", "dp"), (x, y, p), strict=True)))
-             for p in (0, 1) for x in around for y in around if (p, x, y) > (0, 0, 0)]
-    met = cells if not steps else cells.select("*", F.explode(F.array(*steps)).alias("step")).select(
-        "primary_type", (F.col("cx") + F.col("step.dx")).alias("cx"), (F.col("cy") + F.col("step.dy")).alias("cy"),
-        (F.col("period") + F.col("step.dp")).alias("period"), F.col("node").alias("a")).join(
-        cells.withColumnRenamed("node", "b"), cell).select("a", "b")
-    of = lambda name: places.select(*(F.col(c).alias(n) for c, n in zip(
-        places.columns, (name, *(f"{c}_{name}" for c in places.columns[1:])), strict=True)))
-    dx, dy = F.col("x_a") - F.col("x_b"), F.col("y_a") - F.col("y_b")
-    links = (met.join(of("a"), "a").join(of("b"), "b")
-             .where((dx * dx + dy * dy <= distance * distance) & (F.col("first_b") - F.col("last_a") <= days * 86400))
-             .select("a", "b").distinct())
-    joined = cells.join(connected_groups(links), "node", "left").select(
-        *cell, F.coalesce("root", "node").alias("series_id"))
-    found = placed.join(joined, cell, "left").select(
+    steps = [(p, x, y) for p in (0, 1) for x in around for y in around if (p, x, y) > (0, 0, 0)]
+
+    def near(a: str, b: str, since: Column) -> Column:
+        dx, dy = F.col(f"{a}.x") - F.col(f"{b}.x"), F.col(f"{a}.y") - F.col(f"{b}.y")
+        return (dx * dx + dy * dy <= distance * distance) & (since <= days * 86400)
+
+    cells = (dated.groupBy(*CELL).agg(F.min("id").alias("node"), F.min_by(F.struct("x", "y", "at"), "id").alias("v"))
+             .select(*CELL, "node", "v.*").checkpoint())
+    links = (cells_met(cells, [s for s in steps if sum(map(abs, s)) == 1])
+             .where(near("a", "b", F.col("b.at") - F.col("a.at"))).select(F.col("a.node").alias("a"), F.col("b.node").alias("b")))
+    cells = (cells.join(connected_groups(links).hint("merge"), "node", "left")
+             .select(*CELL, "node", F.coalesce("root", "node").alias("root")).checkpoint())
+    places = (dated.groupBy(*CELL, "x", "y").agg(F.min("at").alias("first"), F.max("at").alias("last"))
+              .join(cells.hint("merge"), CELL).select("node", F.struct("x", "y", "first", "last").alias("place")).checkpoint())
+    apart = cells_met(cells, steps).where("a.root != b.root").select(
+        F.col("a.node").alias("node_a"), F.col("b.node").alias("node_b"), F.col("a.root").alias("a"), F.col("b.root").alias("b"))
+    for name in ("a", "b"):
+        apart = apart.join(places.toDF(f"node_{name}", f"place_{name}").hint("merge"), f"node_{name}")
+    links = apart.where(near("place_a", "place_b", F.col("place_b.first") - F.col("place_a.last"))).select("a", "b").distinct()
+    roots = connected_groups(links).select(F.col("node").alias("root"), F.col("root").alias("series_id"))
+    joined = cells.join(roots.hint("merge"), "root", "left").select(*CELL, F.coalesce("series_id", "root").alias("series_id"))
+    found = placed.join(joined.hint("merge"), CELL, "left").select(
         "id", "primary_type", F.coalesce("series_id", "id").alias("series_id"))
     sizes = found.groupBy("series_id").agg(F.count(F.lit(1)).alias("incidents"))
     return found.join(sizes, "series_id").select("id", "primary_type", "series_id", "incidents")

@@ -9,7 +9,7 @@ import numpy as np
 
 from quarry.operators.graph import connected_groups
 from quarry.plans.flights import shortest_routes
-from quarry.plans.incidents import incident_series
+from quarry.plans.incidents import cells_met, incident_series
 from quarry.plans.players import SKILLS, expected_ratings
 from quarry.plans.recommendations import product_recommendations
 from quarry.streaming.orders import run_order_burst_stream
@@ -116,3 +116,10 @@ def test_late_orders_correct_earlier_alerts(spark, tmp_dir):
     land("b", [(6, 3), (5, 8)])
     assert run() == [(7, 5), (8, 5)]
     assert run() == [(7, 5), (8, 5)]
+
+
+def test_rows_made_for_each_step_are_not_broadcast(spark):
+    cells = spark.createDataFrame([("THEFT", x, 0, 0, x) for x in range(4)], "primary_type string, cx long, cy long, period long, node long")
+    met = cells_met(cells, [(0, 1, 0), (0, 2, 0)])
+    assert "Broadcast" not in met._jdf.queryExecution().executedPlan().toString()
+    assert sorted((r.a.node, r.b.node) for r in met.collect()) == [(0, 1), (0, 2), (1, 2), (1, 3), (2, 3)]
