@@ -154,31 +154,35 @@ def near_repeat_incidents(incidents: DataFrame, distance: int = 1000, days: int
     of its type happened within ``distance`` of it in the ``days`` before.
 
     Incidents of one type, place and time are one point with a count. Points
-    meet through a grid of cells as wide as the distance and as long as the
-    period, so each looks into 18 cells only. Cells with more than ``crowd``
-    points are cut into parts, each compared on its own.
+    meet through a grid of cells twice as wide as the distance and as long as the
+    period, so each looks into at most 8 cells (and 10 more only for a point on
+    an edge). Cells with more than ``crowd`` points are cut into parts, each
+    compared on its own; they are few, so each task gets the list of them.
     """
-    seconds = days * 86400
+    seconds, width = days * 86400, max(1, 2 * distance)
     current = placed_incidents(incidents)
     place = ["primary_type", "x", "y", "at"]
     points = current.where("at IS NOT NULL").groupBy(*place).agg(F.count(F.lit(1)).alias("incidents"))
-    cell = lambda value, width: F.floor(F.col(value) / width)
-    cells = [cell("x", distance).alias("cx"), cell("y", distance).alias("cy"), cell("at", seconds).alias("period")]
+    cell = lambda value, size: F.floor(value / size)
     key = ["primary_type", "cx", "cy", "period"]
-    earlier = points.select("*", *cells)
-    parts = earlier.groupBy(*key).agg(F.ceil(F.count(F.lit(1)) / crowd).cast("int").alias("parts"))
-    earlier = earlier.join(parts, key).select(
-        *key, F.pmod(F.xxhash64("x", "y", "at"), "parts").cast("int").alias("part"), F.col("x").alias("x0"),
+    earlier = points.select("*", cell(F.col("x"), width).alias("cx"), cell(F.col("y"), width).alias("cy"),
+                            cell(F.col("at"), seconds).alias("period"))
+    crowded = F.broadcast(earlier.groupBy(*key).agg(F.ceil(F.count(F.lit(1)) / crowd).cast("int").alias("parts"))
+                          .where("parts > 1"))
+    parts = F.coalesce("parts", F.lit(1))
+    earlier = earlier.join(crowded, key, "left").select(
+        *key, F.pmod(F.xxhash64("x", "y", "at"), parts).cast("int").alias("part"), F.col("x").alias("x0"),
         F.col("y").alias("y0"), F.col("at").alias("at0"), "incidents")
-    around = [F.explode(F.sequence(c - a, c + b)) for c, a, b in
-              zip((F.col("cx"), F.col("cy"), F.col("period")), (1, 1, 1), (1, 1, 0), strict=True)]
-    later = points.select(*place, *cells)
-    for name, near in zip(("cx", "cy", "period"), around, strict=True):
-        later = later.withColumn(name, near)
-    later = later.join(parts, key).withColumn("part", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
+    later = points.select(*place)
+    for name, value, size, before, after in (("cx", "x", width, distance, distance), ("cy", "y", width, distance, distance),
+                                             ("period", "at", seconds, seconds, 0)):
+        later = later.withColumn(name, F.explode(F.sequence(
+            cell(F.col(value) - before, size), cell(F.col(value) + after, size))))
+    later = later.join(crowded, key, "left").withColumn("part", F.explode(F.sequence(F.lit(0), parts - 1))).drop("parts")
     dx, dy, since = F.col("x") - F.col("x0"), F.col("y") - F.col("y0"), F.col("at") - F.col("at0")
     near = (since > 0) & (since <= seconds) & (dx * dx + dy * dy <= distance * distance)
-    counted = (later.join(earlier, [*key, "part"]).where(near).groupBy(*place)
+    # Spark doesn't foresee how many rows the cells make of a point, so it must not send them to every task.
+    counted = (later.join(earlier.hint("merge"), [*key, "part"]).where(near).groupBy(*place)
                .agg(F.sum("incidents").alias("earlier_nearby")))
     return (current.join(counted, place, "left")
             .select("id", "primary_type", F.coalesce("earlier_nearby", F.lit(0)).alias("earlier_nearby")))

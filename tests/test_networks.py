@@ -9,7 +9,7 @@ import numpy as np
 
 from quarry.operators.graph import connected_groups
 from quarry.plans.flights import shortest_routes
-from quarry.plans.incidents import cells_met, incident_series
+from quarry.plans.incidents import cells_met, incident_series, near_repeat_incidents
 from quarry.plans.players import SKILLS, expected_ratings
 from quarry.plans.recommendations import product_recommendations
 from quarry.streaming.orders import run_order_burst_stream
@@ -123,3 +123,24 @@ def test_rows_made_for_each_step_are_not_broadcast(spark):
     met = cells_met(cells, [(0, 1, 0), (0, 2, 0)])
     assert "Broadcast" not in met._jdf.queryExecution().executedPlan().toString()
     assert sorted((r.a.node, r.b.node) for r in met.collect()) == [(0, 1), (0, 2), (1, 2), (1, 3), (2, 3)]
+
+
+def test_near_repeats_look_into_few_cells(spark):
+    rng = random.Random(5)
+    start = dt.datetime(2016, 12, 20)
+    rows = [(i, rng.choice(["THEFT", "ARSON"]), rng.randrange(-3000, 6000), rng.randrange(-2000, 4000),
+             start + dt.timedelta(hours=rng.randrange(60 * 24))) for i in range(300)]
+    # Just within both limits, and just beyond each; all on edges of the grid.
+    rows += [(900, "FRAUD", 0, 0, start), (901, "FRAUD", 1000, 0, start + dt.timedelta(days=14)),
+             (902, "FRAUD", 2001, 0, start + dt.timedelta(days=14)), (903, "FRAUD", 0, 0, start - dt.timedelta(days=14, seconds=1))]
+    expected = {a[0]: sum(a[1] == b[1] and dt.timedelta(0) < a[4] - b[4] <= dt.timedelta(days=14)
+                          and (a[2] - b[2]) ** 2 + (a[3] - b[3]) ** 2 <= 1000 ** 2 for b in rows) for a in rows}
+    us = "%m/%d/%Y %I:%M:%S %p"
+    table = spark.createDataFrame([(i, kind, str(x), str(y), at.strftime(us), "01/01/2018 01:00:00 AM") for i, kind, x, y, at in rows],
+                                  "id long, primary_type string, x_coordinate string, y_coordinate string, date string, updated_on string")
+    for crowd in (5000, 3):
+        got = near_repeat_incidents(table, crowd=crowd)
+        assert {r.id: r.earlier_nearby for r in got.collect()} == expected
+    # Only the points that look into cells are dealt anew after they became several rows, and only once.
+    plan = got._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("Join Inner") == 1
