@@ -36,11 +36,14 @@ def product_recommendations(orders: DataFrame, items: DataFrame, k: int = 5, blo
             .select("customer_id", "product").distinct().checkpoint())
     buyers = held.groupBy("product").agg(F.count(F.lit(1)).alias("n")).orderBy("product").toArrow()
     products, n = (buyers.column(c).to_numpy() for c in ("product", "n"))
-    both = (held.withColumnRenamed("product", "p").join(held.withColumnRenamed("product", "q"), "customer_id")
-            .where("p != q").groupBy("p", "q").agg(F.count(F.lit(1)).alias("n")).checkpoint())
+    gathered = F.sort_array(F.collect_list("product")).alias("products")
+    pairs = (held.groupBy("customer_id").agg(gathered)
+             .mapInArrow(_pairs(spark.sparkContext.broadcast(products)), "p long, q long, n long")
+             .groupBy("p", "q").agg(F.sum("n").alias("n")))
+    both = pairs.unionAll(pairs.select(F.col("q").alias("p"), F.col("p").alias("q"), "n")).checkpoint()
     # Baskets are small but costly to score, so their number and not their size sets the number of tasks.
     tasks = held.select(F.ceil(F.count_distinct("customer_id") / TASK_CUSTOMERS)).first()[0]
-    baskets = held.repartition(max(1, tasks), "customer_id").groupBy("customer_id").agg(F.sort_array(F.collect_list("product")).alias("products"))
+    baskets = held.repartition(max(1, tasks), "customer_id").groupBy("customer_id").agg(gathered)
     schema = "customer_id long, product_id long, score double"
     found = spark.createDataFrame([], schema)
     width = max(1, block_cells // max(1, len(products)))
@@ -56,19 +59,62 @@ def product_recommendations(orders: DataFrame, items: DataFrame, k: int = 5, blo
             .select("customer_id", "position", "product_id", "score"))
 
 
-def _best(block, k: int):
-    """A function that finds each customer's ``k`` best products among the columns of a block."""
+def _pairs(catalogue, most: int = 1 << 21):
+    """A function that counts in how many baskets of a task products ``p`` < ``q`` are together.
+
+    About ``most`` pairs are made at a time, and their counts are passed on once there are
+    more than ``most`` different ones, so large baskets and catalogues take no more memory.
+    """
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        products = catalogue.value
+        result = lambda: pa.RecordBatch.from_pydict(
+            {"p": products[codes // len(products)], "q": products[codes % len(products)], "n": n})
+        codes = n = np.zeros(0, np.int64)
+        for batch in batches:
+            items = np.searchsorted(products, batch.column(1).flatten().to_numpy())
+            ends, at = np.cumsum(batch.column(1).value_lengths().to_numpy()), np.arange(len(items))
+            partners = ends[np.searchsorted(ends, at, "right")] - at - 1  # those that follow in the same basket
+            before = np.concatenate(([0], np.cumsum(partners)))
+            first = 0
+            while first < len(items):
+                last = max(first + 1, int(np.searchsorted(before, before[first] + most, "right")) - 1)
+                left = np.repeat(at[first:last], partners[first:last])
+                right = left + 1 + np.arange(before[first], before[last]) - before[left]
+                new, times = np.unique(items[left] * len(products) + items[right], return_counts=True)
+                codes, n = np.concatenate((codes, new)), np.concatenate((n, times))
+                order = np.argsort(codes, kind="stable")
+                starts = np.flatnonzero(np.diff(codes[order], prepend=-1))
+                codes, n = codes[order][starts], np.add.reduceat(n[order], starts) if len(starts) else n
+                if len(n) > most:
+                    yield result()
+                    codes = n = np.zeros(0, np.int64)
+                first = last
+        if len(n):
+            yield result()
+    return count
+
+
+def _best(block, k: int, cells: int = 1 << 17):
+    """A function that finds each customer's ``k`` best products among the columns of a
+    block, for as many customers at a time as have about ``cells`` scores."""
     def best(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         products, columns, alike = block.value
-        for batch in batches:
-            for customer, basket in zip(batch.column(0).to_pylist(), batch.column(1), strict=True):
-                ordered = basket.values.to_numpy()
-                score = alike[np.searchsorted(products, ordered)].sum(axis=0)
-                score[np.isin(columns, ordered)] = 0
-                some = np.flatnonzero(score > 0)
-                some = some[np.lexsort((some, -np.floor(score[some] * 1e6 + 0.5)))[:k]]
-                yield pa.RecordBatch.from_pydict({
-                    "customer_id": np.full(len(some), customer, np.int64), "product_id": columns[some], "score": score[some]})
+        width, some = len(columns), max(1, cells // len(columns))
+        for batch in (b.slice(i, some) for b in batches for i in range(0, b.num_rows, some)):
+            baskets = batch.column(1)
+            ordered, sizes = baskets.flatten().to_numpy(), baskets.value_lengths().to_numpy()
+            places, ends = np.searchsorted(products, ordered), np.cumsum(sizes)
+            score = np.stack([alike[places[a:b]].sum(axis=0) for a, b in zip((ends - sizes).tolist(), ends.tolist(), strict=True)])
+            at = np.minimum(np.searchsorted(columns, ordered), width - 1)
+            own = columns[at] == ordered
+            score[np.repeat(np.arange(len(sizes)), sizes)[own], at[own]] = 0
+            # One number for each score and, among equal ones, the place of its product.
+            rank = np.where(score > 0, np.floor(score * 1e6 + 0.5).astype(np.int64) * width + np.arange(width)[::-1], -1)
+            top = np.argpartition(rank, width - k, axis=1)[:, width - k:] if k < width else np.tile(np.arange(width), (len(sizes), 1))
+            customer, place = np.nonzero(np.take_along_axis(rank, top, 1) >= 0)
+            found = top[customer, place]
+            yield pa.RecordBatch.from_pydict({"customer_id": batch.column(0).take(pa.array(customer)), "product_id": columns[found],
+                                              "score": score[customer, found]})
     return best
 
 

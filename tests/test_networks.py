@@ -4,14 +4,17 @@ from __future__ import annotations
 
 import datetime as dt
 import random
+from collections import Counter
+from itertools import combinations
 
 import numpy as np
+import pyarrow as pa
 
 from quarry.operators.graph import connected_groups
 from quarry.plans.flights import shortest_routes
 from quarry.plans.incidents import cells_met, incident_series, near_repeat_incidents
 from quarry.plans.players import SKILLS, expected_ratings
-from quarry.plans.recommendations import product_recommendations
+from quarry.plans.recommendations import _pairs, product_recommendations
 from quarry.streaming.orders import run_order_burst_stream
 
 
@@ -144,3 +147,17 @@ def test_near_repeats_look_into_few_cells(spark):
     # Only the points that look into cells are dealt anew after they became several rows, and only once.
     plan = got._jdf.queryExecution().optimizedPlan().toString()
     assert plan.count("Join Inner") == 1
+
+
+def test_pairs_of_products_are_counted_within_baskets(spark):
+    # Large baskets are counted in several steps.
+    baskets = [sorted(random.Random(i).sample(range(10, 60), 5 + i)) for i in range(20)]
+    batch = pa.RecordBatch.from_pydict({"customer_id": list(range(20)), "products": baskets})
+    expected = Counter(pair for b in baskets for pair in combinations(b, 2))
+    catalogue = spark.sparkContext.broadcast(np.arange(10, 60))
+    for most in (1, 100, 1 << 21):
+        got = Counter()
+        for part in _pairs(catalogue, most)([batch]):
+            for p, q, n in zip(*(c.to_pylist() for c in part.columns), strict=True):
+                got[p, q] += n
+        assert got == expected
