@@ -3,6 +3,8 @@ filters where they belong."""
 
 from __future__ import annotations
 
+from itertools import product
+
 import pytest
 
 from quarry.plans import area_crime, flights, incidents, players, quotes, retail_jobs
@@ -89,3 +91,21 @@ def test_an_order_heavy_customer_is_split(spark, capsys):
     finally:
         for name in settings:
             spark.conf.unset(name)
+
+
+def test_sales_cube_makes_totals_from_totals(spark):
+    orders = spark.createDataFrame([(1, "2014-01-05", 7, "CLOSED"), (2, "2014-02-05", 7, "CLOSED"), (3, "2014-02-06", 8, "COMPLETE")],
+                                   "order_id long, order_date string, order_customer_id long, order_status string")
+    items = spark.createDataFrame([(1, 1, 1, 1.0), (2, 1, 2, 2.0), (3, 2, 1, 4.0), (4, 3, 2, 8.0)],
+                                  "order_item_id long, order_item_order_id long, order_item_product_id long, order_item_subtotal float")
+    customers = spark.createDataFrame([(7, "TX"), (8, "TX")], "customer_id long, customer_state string")
+    products = spark.createDataFrame([(1, 10), (2, None)], "product_id long, product_category_id int")
+    cube = R.sales_cube(orders, items, customers, products)
+    lines = [(1, 7, (201401, "TX", 10), 1), (1, 7, (201401, "TX", None), 2), (2, 7, (201402, "TX", 10), 4), (3, 8, (201402, "TX", None), 8)]
+    levels = {}
+    for order, customer, key, amount in lines:
+        for kept in product((True, False), repeat=3):  # a missing category is not the total of all
+            levels.setdefault((kept, tuple(k if keep else None for k, keep in zip(key, kept, strict=True))), []).append((amount, order, customer))
+    expected = [(*key, sum(r[0] for r in rows), len({r[1] for r in rows}), len({r[2] for r in rows})) for (_, key), rows in levels.items()]
+    assert sorted(map(str, expected)) == sorted(str((*r[:3], int(r.revenue), r.orders, r.customers)) for r in cube.collect())
+    assert "distinct" not in cube._jdf.queryExecution().optimizedPlan().toString()
