@@ -6,7 +6,7 @@ filter over the whole window, and a logistic output, trained by Adam.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 
@@ -42,7 +42,7 @@ class CharNetwork:
         view = np.lib.stride_tricks.sliding_window_view(kinds, self.span, axis=1)
         return view.transpose(0, 1, 3, 2).reshape(len(windows), -1, self.span * N_KINDS)
 
-    def _logits(self, windows: np.ndarray) -> np.ndarray:
+    def logits(self, windows: np.ndarray) -> np.ndarray:
         if not len(windows):
             return np.zeros(0)
         parts = [np.maximum((self._pieces(w) @ self.filters + self.shift).max(axis=1), 0) @ self.weights
@@ -51,7 +51,7 @@ class CharNetwork:
 
     def probability(self, windows: np.ndarray) -> np.ndarray:
         """The calibrated probability that each window shows a secret."""
-        return 1 / (1 + np.exp(-np.clip(self.slope * self._logits(windows) + self.intercept, -30, 30)))
+        return 1 / (1 + np.exp(-np.clip(self.slope * self.logits(windows) + self.intercept, -30, 30)))
 
     def fit(self, windows: np.ndarray, labels: np.ndarray, passes: int = 12, rate: float = 0.01,
             batch: int = 64, seed: int = 7) -> None:
@@ -76,15 +76,25 @@ class CharNetwork:
                     s += 0.001 * (g * g - s)
                     v -= rate * (m / (1 - 0.9 ** step)) / (np.sqrt(s / (1 - 0.999 ** step)) + 1e-8)
 
-    def calibrate(self, windows: np.ndarray, labels: np.ndarray, least_recall: float) -> None:
+    def averaged(self, networks: list[CharNetwork], sizes: list[int]) -> CharNetwork:
+        """The mean of networks that went on from this one, weighted by the number of windows each has seen."""
+        mean = lambda name: np.average([getattr(n, name) for n in networks], axis=0, weights=sizes)
+        return replace(self, **{name: mean(name) for name in ("filters", "shift", "weights", "bias")})
+
+    def calibrate(self, logits: np.ndarray, labels: np.ndarray, times: np.ndarray, least_recall: float) -> None:
         """Fit the probabilities to held-out labels, then take the highest threshold that
-        still finds ``least_recall`` of the held-out secrets."""
-        logits = self._logits(windows)
-        a, b = 1.0, 0.0
-        target = np.where(labels > 0, (labels.sum() + 1) / (labels.sum() + 2), 1 / ((1 - labels).sum() + 2))
+        still finds ``least_recall`` of the held-out secrets. ``times`` says how many
+        windows have each logit and label."""
+        a, b, total, secrets = 1.0, 0.0, times.sum(), times[labels > 0].sum()
+        target = np.where(labels > 0, (secrets + 1) / (secrets + 2), 1 / (total - secrets + 2))
         for _ in range(500):
-            error = 1 / (1 + np.exp(-np.clip(a * logits + b, -30, 30))) - target
-            a, b = max(a - 0.05 * float((error * logits).mean()), 1e-3), b - 0.05 * float(error.mean())
+            error = (1 / (1 + np.exp(-np.clip(a * logits + b, -30, 30))) - target) * times / total
+            a, b = max(a - 0.05 * float((error * logits).sum()), 1e-3), b - 0.05 * float(error.sum())
         self.slope, self.intercept = a, b
-        found = np.sort(self.probability(windows[labels > 0]))
-        self.threshold = float(found[int((1 - least_recall) * len(found))]) if len(found) else 1.0
+        order = np.argsort(logits[labels > 0])
+        found, below = logits[labels > 0][order], np.cumsum(times[labels > 0][order])
+        if len(found):
+            least = found[np.searchsorted(below, int((1 - least_recall) * secrets), "right")]
+            self.threshold = float(1 / (1 + np.exp(-np.clip(a * least + b, -30, 30))))
+        else:
+            self.threshold = 1.0

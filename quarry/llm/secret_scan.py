@@ -11,8 +11,10 @@ highest that keeps the required recall.
 
 from __future__ import annotations
 
+import pickle
 import re
 from collections.abc import Iterator
+from dataclasses import replace
 
 import numpy as np
 import pyarrow as pa
@@ -21,7 +23,6 @@ from pyspark.sql import functions as F
 
 from quarry.llm.arrays import byte_table, flat_bytes, runs, slices
 from quarry.llm.char_network import CharNetwork
-from quarry.llm.samples import rows_per_class
 from quarry.session import work_root
 
 KINDS = ("assign", "access", "hex", "learned")
@@ -35,6 +36,7 @@ _DIGIT = byte_table(b"0123456789")
 _HEX = byte_table(b"0123456789abcdef")
 _TOKEN = byte_table(b"ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/_=-")
 _BEFORE, _WIDTH = 24, 64
+BLOCK_ROWS = 8192  # windows that a network learns from in one go
 
 FINDING = "doc_id {kind}, row_key string, kind int, start long, end long, found boolean, window binary"
 
@@ -104,24 +106,63 @@ def _candidates(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 ["doc_id", "row_key", "kind", "start", "end", "found", "window"])
 
 
-def train_network(findings: DataFrame, most: int = 4000, least_recall: float = 0.98) -> CharNetwork | None:
-    """A network fitted on at most ``most`` findings and as many other candidates.
+def training_blocks(findings: DataFrame) -> DataFrame:
+    """All findings and other candidates in blocks of about ``BLOCK_ROWS``: ``held`` (a
+    fifth of them, held out) and ``rows``, in an order that doesn't depend on the input's."""
+    key = F.concat_ws(":", "row_key", "kind", "start")
+    keyed = findings.select(F.struct(key.alias("key"), "found", "window").alias("row"), F.xxhash64(key).alias("hash"))
+    blocks = max(1, -(-findings.count() // BLOCK_ROWS))
+    return (keyed.groupBy((F.pmod("hash", F.lit(5)) == 0).alias("held"), F.pmod(F.floor(F.col("hash") / 5), F.lit(blocks)).alias("block"))
+            .agg(F.sort_array(F.collect_set("row")).alias("rows")).select("held", "rows"))
 
-    A fifth of them is held out for the calibration and the threshold. Without
-    both findings and other candidates there is nothing to learn.
+
+def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """The windows and labels of each block."""
+    for batch in batches:
+        for i in range(batch.num_rows):
+            _, found, windows = batch.column(batch.schema.get_field_index("rows")).slice(i, 1).flatten().flatten()
+            yield flat_bytes(windows)[0].reshape(-1, _WIDTH), found.cast(pa.int8()).to_numpy(zero_copy_only=False).astype(float)
+
+
+def train_network(findings: DataFrame, least_recall: float = 0.98, passes: int = 12) -> CharNetwork | None:
+    """A network fitted on all findings and all other candidates.
+
+    Each pass goes over every block of them, blocks apart from each other, and
+    the next one starts from the mean of what they learned. A fifth is held out for
+    the calibration and the threshold, which take the number of windows with each
+    logit, rounded down to thousandths. Without both findings and other
+    candidates there is nothing to learn.
     """
-    keyed = findings.withColumn("key", F.concat_ws(":", "row_key", "kind", "start"))
-    rows = rows_per_class(keyed, "key", "found", most).select("key", "found", "window").orderBy("key").collect()
-    labels = np.array([float(r.found) for r in rows])
-    if not 0 < labels.sum() < len(labels):
+    work_root(findings.sparkSession)
+    blocks = training_blocks(findings).checkpoint()
+    sizes = {(r.held, r.found): r["count"] for r in
+             blocks.select("held", F.explode("rows.found").alias("found")).groupBy("held", "found").count().collect()}
+    if len({found for _, found in sizes}) < 2:
         return None
-    windows = np.frombuffer(b"".join(r.window for r in rows), np.uint8).reshape(-1, _WIDTH)
-    held = np.random.default_rng(11).random(len(rows)) < 0.2
+    fitted = blocks.where("NOT held") if (False, True) in sizes and (False, False) in sizes else blocks
+    judged = blocks.where("held") if (True, True) in sizes else blocks
     network = CharNetwork.new()
-    network.fit(windows[~held], labels[~held])
-    if not 0 < labels[held].sum():
-        held[:] = True
-    network.calibrate(windows[held], labels[held], least_recall)
+    together = passes if fitted.count() == 1 else 1  # a single block needs no means
+
+    def fit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        learned, seen = [], []
+        for windows, labels in _blocks(batches):
+            learned.append(replace(network, **{n: getattr(network, n).copy() for n in ("filters", "shift", "weights", "bias")}))
+            learned[-1].fit(windows, labels, together, seed=done)
+            seen.append(len(labels))
+        if seen:
+            yield pa.RecordBatch.from_pydict({"network": [pickle.dumps(network.averaged(learned, seen))], "seen": [sum(seen)]})
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for windows, labels in _blocks(batches):
+            yield pa.RecordBatch.from_pydict({"logit": np.floor(network.logits(windows) * 1000).astype(np.int64), "found": labels})
+
+    for done in range(0, passes, together):
+        parts = fitted.mapInArrow(fit, "network binary, seen long").collect()
+        network = network.averaged([pickle.loads(r.network) for r in parts], [r.seen for r in parts])
+    logits = judged.mapInArrow(count, "logit long, found double").groupBy("logit", "found").count().orderBy("logit", "found").toArrow()
+    network.calibrate(logits.column("logit").to_numpy() / 1000, logits.column("found").to_numpy(), logits.column("count").to_numpy(),
+                      least_recall)
     return network
 
 
