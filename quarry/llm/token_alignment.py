@@ -164,6 +164,20 @@ class Aligned:
         self.pairs, self.link_pair = np.unique(codes, return_inverse=True)
         self.link_piece, self.link_times = owner[np.repeat(group, repeat)], np.repeat(times, repeat) * times_b[partners]
 
+    @classmethod
+    def in_parts(cls, encoders: Encoders, pieces: list[str], size: int = 1 << 15) -> Aligned:
+        """The same for any number of pieces, ``size`` at a time, so that only the results of all are held at once."""
+        parts = [cls(encoders, pieces[k:k + size]) for k in range(0, max(1, len(pieces)), size)]
+        whole = cls.__new__(cls)
+        whole.pieces, whole.groups = pieces, list(chain.from_iterable(p.groups for p in parts))
+        for name in ("whole", "n_a", "n_b", "n_groups", "n_links", "link_times"):
+            setattr(whole, name, np.concatenate([getattr(p, name) for p in parts]))
+        whole.link_piece = np.concatenate([p.link_piece + k * size for k, p in enumerate(parts)])
+        whole.pairs, place = np.unique(np.concatenate([p.pairs for p in parts]), return_inverse=True)
+        first = np.cumsum([0] + [len(p.pairs) for p in parts])
+        whole.link_pair = np.concatenate([place[p.link_pair + k] for k, p in zip(first[:-1], parts, strict=True)])
+        return whole
+
     @staticmethod
     def _counted(groups: np.ndarray, ids: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         both, times = np.unique((groups << 32) | ids, return_counts=True)
@@ -191,14 +205,14 @@ def _shard(encoders: Encoders, docs: pa.RecordBatch, shard: int) -> pa.RecordBat
     known: dict[str, int] = defaultdict(count().__next__)  # numbers each new piece
     rows = [np.fromiter(map(known.__getitem__, encoders.split(text) if text else ()), np.int64)
             for text in docs.column(1).to_pylist()]
-    found = Aligned(encoders, list(known))
+    found = Aligned.in_parts(encoders, list(known))
     rows = [r if found.whole[r].all() else r[:0] for r in rows]
     offsets = np.concatenate(([0], np.cumsum([len(r) for r in rows])))
     pieces = np.concatenate(rows)
     # Links are sorted by piece, since groups are; a document links a pair once, however often it holds it.
     first = np.searchsorted(found.link_piece, np.arange(len(known) + 1))
     n_docs = np.zeros(len(found.pairs), np.int64)
-    for low, high in slices(offsets, 1 << 18):
+    for low, high in slices(offsets, 1 << 16):
         own = np.unique(np.repeat(np.arange(high - low), np.diff(offsets[low:high + 1])) * len(known)
                         + pieces[offsets[low]:offsets[high]])
         doc, piece = np.divmod(own, max(1, len(known)))

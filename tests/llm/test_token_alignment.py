@@ -80,3 +80,11 @@ def test_common_ends():
 
 def test_no_documents(spark, vocabularies):
     assert align_tokens(spark.createDataFrame([], DDL), *vocabularies).count() == 0
+
+
+def test_pieces_aligned_in_parts_give_the_same_links(vocabularies):
+    encoders = token_alignment.Encoders(*(open(path, "rb").read() for path in vocabularies))
+    pieces = sorted(set(f"{prose(1, 60)} naïve 日本 a\tb <s> ﬁ".split()))
+    whole, parts = token_alignment.Aligned(encoders, pieces), token_alignment.Aligned.in_parts(encoders, pieces, 7)
+    for name in ("whole", "n_a", "n_b", "n_groups", "n_links", "groups", "pairs", "link_pair", "link_piece", "link_times"):
+        assert np.array_equal(getattr(whole, name), getattr(parts, name)), name
