@@ -37,8 +37,9 @@ SHARD_BYTES = 4 << 20
 BATCH = 4096  # pieces encoded at a time
 
 COUNTS = "n_a long, n_b long, n_groups long, n_links long, groups_sha256 string"
-#: The first document of a shard carries the shard's links: the piece, the pair of ids and how often the piece holds it.
-SHARD = ("shard long, pieces array<int>, link_piece array<int>, link_pair array<int>, link_times array<long>,"
+#: The first document of a shard carries the shard's links: how many each piece has, the pairs of ids, and which of them
+#: a piece holds ``repeats`` times instead of once.
+SHARD = ("shard long, pieces array<int>, piece_links array<int>, link_pair array<int>, repeated array<int>, repeats array<long>,"
          " pairs array<struct<a: int, b: int, docs: long>>")
 
 
@@ -225,12 +226,14 @@ def _shard(encoders: Encoders, docs: pa.RecordBatch, shard: int) -> pa.RecordBat
         pa.array(np.concatenate(([0], np.full(len(rows), len(values)))), pa.int32()), values)
     pairs = pa.StructArray.from_arrays([pa.array(found.pairs >> 32, pa.int32()), pa.array(found.pairs & 0xFFFFFFFF, pa.int32()),
                                         pa.array(n_docs)], ["a", "b", "docs"])
+    repeated = np.flatnonzero(found.link_times > 1)
     columns = {"doc_id": docs.column(0), "n_a": total(found.n_a), "n_b": total(found.n_b), "n_groups": total(found.n_groups),
                "n_links": total(found.n_links), "groups_sha256": pa.array(digests), "shard": pa.array(np.full(len(rows), shard)),
                "pieces": pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(pieces, pa.int32())),
-               "link_piece": only_first(pa.array(found.link_piece, pa.int32())),
+               "piece_links": only_first(pa.array(np.diff(first), pa.int32())),
                "link_pair": only_first(pa.array(found.link_pair, pa.int32())),
-               "link_times": only_first(pa.array(found.link_times)), "pairs": only_first(pairs)}
+               "repeated": only_first(pa.array(repeated, pa.int32())),
+               "repeats": only_first(pa.array(found.link_times[repeated])), "pairs": only_first(pairs)}
     return pa.RecordBatch.from_arrays(list(columns.values()), list(columns))
 
 
@@ -240,13 +243,13 @@ def _scored(shard: pa.Table, found: pa.Table) -> pa.Table:
     n, best = np.zeros((2, found.num_rows), np.int64)
     at = found.column("at").to_numpy()
     n[at], best[at] = found.column("n").to_numpy(), found.column("best").to_numpy()
-    piece, pair, times = flat("link_piece"), flat("link_pair"), flat("link_times")
-    pieces = flat("pieces")
+    links, pair, pieces = flat("piece_links"), flat("link_pair"), flat("pieces")
+    piece, times = np.repeat(np.arange(len(links)), links), np.ones(len(pair), np.int64)
+    times[flat("repeated")] = flat("repeats")
     offsets = np.concatenate(([0], np.cumsum(shard.column("pieces").combine_chunks().value_lengths().to_numpy())))
-    size = int(max(piece.max(initial=-1), pieces.max(initial=-1))) + 1
     out = shard.select(["doc_id", "n_a", "n_b", "n_groups", "n_links"])
     for name, values in (("n_best", best), ("count_sum", n)):
-        out = out.append_column(name, pa.array(_within(offsets, _sums(values[pair] * times, piece, size)[pieces])))
+        out = out.append_column(name, pa.array(_within(offsets, _sums(values[pair] * times, piece, len(links))[pieces])))
     return out.append_column("groups_sha256", shard.column("groups_sha256"))
 
 
