@@ -155,9 +155,9 @@ def near_repeat_incidents(incidents: DataFrame, distance: int = 1000, days: int
 
     Incidents of one type, place and time are one point with a count. Points
     meet through a grid of cells twice as wide as the distance and as long as the
-    period, so each looks into at most 8 cells (and 10 more only for a point on
-    an edge). Cells with more than ``crowd`` points are cut into parts, each
-    compared on its own; they are few, so each task gets the list of them.
+    period, so each looks into 8 cells only. Cells with more than ``crowd`` points
+    are cut into parts, each compared on its own; they are few, so each task gets
+    the list of them.
     """
     seconds, width = days * 86400, max(1, 2 * distance)
     current = placed_incidents(incidents)
